@@ -197,12 +197,7 @@ POST_SCHEMA = (
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 UTC text (trailing Z and fractional seconds allowed) as a timestamp."""
-    t = F.regexp_replace(text, "Z$", "")
-    return F.coalesce(
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSS")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSS")),
-        F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss")),
-    )
+    return text.try_cast("timestamp")
 
 
 def decode_post_messages(messages: DataFrame) -> DataFrame:
