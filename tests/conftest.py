@@ -53,3 +53,8 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf1() -> str:
+    return os.path.join(data_dir(), "sf0.1")
