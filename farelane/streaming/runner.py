@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from farelane.sources.sinks import latest_per_key, write_batch
 
@@ -91,6 +92,14 @@ def drain_batches(
     _await(q, timeout)
 
 
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet folder, or an empty table of ``schema`` when nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def read_append(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return spark.read.parquet(paths.output)
 
