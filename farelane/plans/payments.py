@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from farelane.functions import korean_amount
 from farelane.session import new_work_dir
 from farelane.sources.messages import decode_payment_messages, method_is, payee_is
-from farelane.sources.sinks import append_new_keys, publish
-from farelane.sources.tables import read_table
+from farelane.sources.sinks import append_new_keys, publish, write_batch_once
+from farelane.sources.tables import read_table, stream_table
+from farelane.streaming.runner import StreamPaths, drain_batches
 
 FRAUD_TOPIC = "fraud_payments"
 LEGIT_TOPIC = "legit_payments"
@@ -164,6 +165,87 @@ def fraud_alert_outbox(spark: SparkSession, root: str, channel: str = DEFAULT_CH
     return spark.read.parquet(path)
 
 
+def screen(payments: DataFrame) -> DataFrame:
+    """Route by the method-or-payee rule, attach reasons and the consumer's status."""
+    routed = route_by_method_or_payee(payments)
+    fraud = F.col("route") == FRAUD_TOPIC
+    return routed.withColumn(
+        "reasons", F.when(fraud, fraud_reason_list()).otherwise(F.array().cast("array<string>"))
+    ).withColumn("status", F.when(fraud, F.lit("alerted")).otherwise(F.lit("accepted")))
+
+
+def screening_batches(folder: str, channel: str = DEFAULT_CHANNEL):
+    """foreachBatch handler of the screening stream.
+
+    Each batch writes its quarantine, routed topic payloads, alert outbox
+    rows and screening results into folders keyed by batch id; a batch
+    replayed after a restart finds them committed and writes nothing, so
+    every message is handled exactly once.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        good, bad = decode_payment_messages(batch)
+        write_batch_once(bad, f"{folder}/quarantine", batch_id)
+        screened = screen(good).persist()
+        write_batch_once(
+            screened.select(F.col("route").alias("topic"), F.col("value").cast("string").alias("value")),
+            f"{folder}/topics",
+            batch_id,
+        )
+        write_batch_once(
+            alert_rows(screened.where(F.col("route") == FRAUD_TOPIC), channel), f"{folder}/outbox", batch_id
+        )
+        write_batch_once(
+            screened.select("partition", "offset", "route", "reasons", "status"), f"{folder}/screened", batch_id
+        )
+        screened.unpersist()
+        batch.unpersist()
+
+    return handle
+
+
+SCREENED_SCHEMA = "partition int, offset bigint, route string, reasons array<string>, status string"
+
+
+def payment_screening_end_to_end(
+    spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Continuous screening of the payment stream; resumable from its checkpoint."""
+    folder = folder or new_work_dir(spark, "payment_screening")
+    paths = StreamPaths.under(folder)
+    stream = stream_table(spark, root, "payments", max_files)
+    drain_batches(stream, paths, "append", screening_batches(folder))
+    return spark.read.schema(SCREENED_SCHEMA).parquet(f"{folder}/screened").select(
+        "partition", "offset", "route", "reasons", "status"
+    )
+
+
+def multi_sink_batches(folder: str):
+    """One read of each batch feeds two sinks, each with its own filter."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        good, _ = decode_payment_messages(batch)
+        routed = route_by_method_or_payee(good).select("partition", "offset", "route").persist()
+        write_batch_once(routed.where(F.col("route") == FRAUD_TOPIC).drop("route"), f"{folder}/fraud", batch_id)
+        write_batch_once(routed.where(F.col("route") != FRAUD_TOPIC).drop("route"), f"{folder}/legit", batch_id)
+        routed.unpersist()
+        batch.unpersist()
+
+    return handle
+
+
+def payment_multi_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    folder = folder or new_work_dir(spark, "payment_multi_sink")
+    paths = StreamPaths.under(folder)
+    drain_batches(stream_table(spark, root, "payments"), paths, "append", multi_sink_batches(folder))
+    schema = "partition int, offset bigint"
+    fraud = spark.read.schema(schema).parquet(f"{folder}/fraud").select(F.lit("fraud").alias("sink"), "partition", "offset")
+    legit = spark.read.schema(schema).parquet(f"{folder}/legit").select(F.lit("legit").alias("sink"), "partition", "offset")
+    return fraud.unionByName(legit)
+
+
 def payment_dialect_union(spark: SparkSession, root: str) -> DataFrame:
     """Dialect A rows followed by dialect B rows, mapped to common columns."""
     p = decoded_payments(spark, root)
@@ -292,6 +374,20 @@ SELECT "partition", "offset", method, payee, amount,
 FROM decoded WHERE is_bitcoin OR to_stranger
 """
 
+PAYMENT_SCREENING_END_TO_END_SQL = _DECODED + """
+SELECT "partition", "offset",
+       CASE WHEN is_bitcoin OR to_stranger THEN 'fraud_payments' ELSE 'legit_payments' END AS route,
+       list_filter([CASE WHEN is_bitcoin THEN 'bitcoin' END,
+                    CASE WHEN to_stranger THEN 'stranger_payee' END], lambda x: x IS NOT NULL) AS reasons,
+       CASE WHEN is_bitcoin OR to_stranger THEN 'alerted' ELSE 'accepted' END AS status
+FROM decoded
+"""
+
+PAYMENT_MULTI_SINK_SQL = _DECODED + """
+SELECT CASE WHEN is_bitcoin OR to_stranger THEN 'fraud' ELSE 'legit' END AS sink, "partition", "offset"
+FROM decoded
+"""
+
 PAYMENT_DIALECT_UNION_SQL = _DECODED + """
 SELECT dialect, method, payee, amount, local_date FROM decoded
 """

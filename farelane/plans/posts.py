@@ -6,11 +6,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions import local_time_text, words_whitespace
 from farelane.operators.relational import ranked_top_k_per_group
+from farelane.operators.running import running_sum
 from farelane.session import new_work_dir
 from farelane.sources.messages import decode_post_messages
 from farelane.sources.sinks import publish
@@ -191,6 +193,96 @@ def trending_words_per_window(spark: SparkSession, root: str, k: int = 5) -> Dat
     return top_words(window_word_counts(distinct), k)
 
 
+# --------------------------------------------------- cumulative trending words
+#
+# Counts only grow, so the top k since the start, stated at window W, lies
+# among the words updated in W (with their new totals) and the top k stated
+# at the window before. Merging "top k of a union" is associative, so the
+# standings are computed hierarchically: each window contributes its k best
+# updated words; windows are grouped into hourly blocks; a fold over the
+# blocks' summaries (k rows per hour of event time) gives each block's
+# starting standing, and every block then folds its own windows in parallel.
+
+BLOCK = "1 hour"
+
+
+def _merge_top(rows: list[tuple[str, int]], k: int) -> list[tuple[str, int]]:
+    best: dict[str, int] = {}
+    for word, count in rows:
+        if count > best.get(word, -1):
+            best[word] = count
+    return sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+
+
+def cumulative_word_totals(window_counts: DataFrame) -> DataFrame:
+    """Each word's total over this and all earlier windows, for the windows where it occurs."""
+    chunk = F.floor(F.unix_seconds("w_start") / F.lit(3600)).cast("long")
+    return running_sum(window_counts, ["word"], ["w_start"], "count", "total", chunk).withColumn(
+        "total", F.col("total").cast("long")
+    )
+
+
+def cumulative_top_words(window_counts: DataFrame, windows: DataFrame, k: int = 5) -> DataFrame:
+    totals = cumulative_word_totals(window_counts)
+    updated_top = ranked_top_k_per_group(
+        totals, ["w_start"], [F.col("total").desc(), F.col("word").asc()], k
+    ).select("w_start", "word", "total")
+    block = F.date_trunc("hour", F.col("w_start")).alias("block")
+    cands = updated_top.select(block, "w_start", "word", "total")
+
+    block_summary = cands.groupBy("block").applyInPandas(
+        lambda pdf: _summarise_block(pdf, k), "block timestamp, word string, total long"
+    )
+    starts = block_summary.groupBy(F.lit(0).alias("_all")).applyInPandas(
+        lambda pdf: _block_starts(pdf, k), "block timestamp, word string, total long"
+    )
+    wins = windows.select(block, "w_start", "w_end").distinct()
+    feed = (
+        cands.select("block", "w_start", F.lit(None).cast("timestamp").alias("w_end"), "word", "total", F.lit(1).alias("kind"))
+        .unionByName(starts.select("block", F.lit(None).cast("timestamp").alias("w_start"), F.lit(None).cast("timestamp").alias("w_end"), "word", "total", F.lit(0).alias("kind")))
+        .unionByName(wins.select("block", "w_start", "w_end", F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("total"), F.lit(2).alias("kind")))
+    )
+    return feed.groupBy("block").applyInPandas(
+        lambda pdf: _fold_block(pdf, k), "w_start timestamp, w_end timestamp, rank int, word string, count long"
+    )
+
+
+def _summarise_block(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    top = _merge_top(list(zip(pdf["word"], pdf["total"])), k)
+    return pd.DataFrame({"block": [pdf["block"].iloc[0]] * len(top), "word": [w for w, _ in top], "total": [c for _, c in top]})
+
+
+def _block_starts(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    # Standing at the start of every block: merge of all earlier blocks' summaries.
+    out_b, out_w, out_c = [], [], []
+    standing: list[tuple[str, int]] = []
+    for b, grp in pdf.sort_values("block").groupby("block", sort=True):
+        for w, c in standing:
+            out_b.append(b)
+            out_w.append(w)
+            out_c.append(c)
+        standing = _merge_top(standing + list(zip(grp["word"], grp["total"])), k)
+    return pd.DataFrame({"block": out_b, "word": out_w, "total": out_c})
+
+
+def _fold_block(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    standing = _merge_top(list(zip(pdf.loc[pdf.kind == 0, "word"], pdf.loc[pdf.kind == 0, "total"])), k)
+    cands = pdf[pdf.kind == 1]
+    by_window = {w: list(zip(g["word"], g["total"])) for w, g in cands.groupby("w_start")}
+    rows = []
+    for _, win in pdf[pdf.kind == 2].sort_values("w_start").iterrows():
+        standing = _merge_top(standing + by_window.get(win["w_start"], []), k)
+        for rank, (word, count) in enumerate(standing, 1):
+            rows.append((win["w_start"], win["w_end"], rank, word, count))
+    return pd.DataFrame(rows, columns=["w_start", "w_end", "rank", "word", "count"])
+
+
+def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """Top words since the job began, stated at the end of each 10 s window."""
+    distinct = _distinct_text_table(spark, root, None, "trending_cumulative")
+    return cumulative_top_words(window_word_counts(distinct), distinct, k)
+
+
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     """All-time counts of single-space tokens over the post stream.
 

@@ -63,6 +63,21 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True when a committed folder for ``batch_id`` already exists below ``path``."""
+    return _exists(spark, f"{path}/batch_id={batch_id}")
+
+
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Like :func:`write_batch`, but a batch already committed is not written again.
+
+    Spark's file commit makes a batch folder appear only when its write
+    succeeded, so a replayed batch that finds its folder skips the write.
+    """
+    if not batch_written(df.sparkSession, path, batch_id):
+        write_batch(df, path, batch_id)
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batch folders written by :func:`write_batch`, with a ``batch_id`` column."""
     reader = spark.read
