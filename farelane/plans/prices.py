@@ -113,10 +113,36 @@ def price_windows(
 ) -> DataFrame:
     """Stream the ticks through a windowed sum and return every window of the run."""
     folder = folder or new_work_dir(spark, f"price_{kind}")
-    paths = StreamPaths.under(folder)
-    stream = valid_ticks(stream_table(spark, root, "price_ticks")).withWatermark("ts", DELAY)
-    watermark = _run_windows(window_sums(stream, window_spec(kind, size, slide)), paths, timeout)
-    return finish_windows(spark, read_table(spark, root, "price_ticks"), paths, kind, size, slide, watermark)
+    return windows_from_stream(
+        spark,
+        stream_table(spark, root, "price_ticks"),
+        read_table(spark, root, "price_ticks"),
+        StreamPaths.under(folder),
+        kind,
+        size,
+        slide,
+        timeout,
+    )
+
+
+def windows_from_stream(
+    spark: SparkSession,
+    stream: DataFrame,
+    ticks: DataFrame,
+    paths: StreamPaths,
+    kind: str = "tumbling",
+    size: str = "5 seconds",
+    slide: str | None = None,
+    timeout: int = DEFAULT_TIMEOUT,
+) -> DataFrame:
+    """Drain a tick stream through the windowed sum, resuming from ``paths.checkpoint``.
+
+    ``ticks`` is the same input as a table; it is read only to close the
+    windows still open when the available input ends.
+    """
+    watermarked = valid_ticks(stream).withWatermark("ts", DELAY)
+    watermark = _run_windows(window_sums(watermarked, window_spec(kind, size, slide)), paths, timeout)
+    return finish_windows(spark, ticks, paths, kind, size, slide, watermark)
 
 
 def finish_windows(

@@ -9,7 +9,9 @@ from farelane.functions import payment_label, ratio, weekday_name, weekday_order
 from farelane.operators.cleaning import DEFAULT_END, DEFAULT_START, clean_trips
 from farelane.operators.relational import broadcast_bounded, column_profile, ranked_top_k
 from farelane.session import new_work_dir
+from farelane.sources.files import stream_trip_csv
 from farelane.sources.tables import read_table
+from farelane.streaming.runner import StreamPaths, drain_batches, read_updates
 
 TRIP_COLUMNS = [
     "VendorID",
@@ -292,6 +294,23 @@ def trip_sample(
     return read_table(spark, root, "trips").sample(with_replacement, fraction, seed)
 
 
+def csv_stream_monthly_counts(spark: SparkSession, source: str, folder: str, max_files: int | None = 2) -> DataFrame:
+    """Trips per month over trip CSV files arriving in ``source``, as a resumable stream.
+
+    The file source records which files it has read in the checkpoint, so a
+    restarted job picks up only new files; counts are kept in the
+    aggregation state and emitted as updates.
+    """
+    paths = StreamPaths.under(folder)
+    counts = (
+        stream_trip_csv(spark, source, header=True, max_files=max_files)
+        .groupBy(F.date_trunc("month", "tpep_pickup_datetime").alias("month"))
+        .agg(F.count(F.lit(1)).alias("trips"))
+    )
+    drain_batches(counts, paths, "update")
+    return read_updates(spark, paths, ["month"]).select("month", "trips")
+
+
 # ------------------------------------------------------------- oracle SQL
 # DuckDB statements over views named after the tables. Instants are turned
 # into UTC wall-clock time with timezone('UTC', ...) before any date part.
