@@ -33,6 +33,30 @@ def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+_ROW_BITS = 33
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Rank every row 1..n by ``order`` without gathering the table in one task.
+
+    The sort range-partitions the rows; each row's id holds its partition
+    and its position inside it. After a checkpoint fixes the ids, a table
+    of per-partition counts (one row per partition) gives each partition's
+    offset, and the rank is offset + position + 1.
+    """
+    ordered = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright(F.col("_id"), _ROW_BITS)
+    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    position = F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (
+        ordered.join(F.broadcast(offsets), part == F.col("_part"))
+        .withColumn(rank_col, (F.col("_offset") + position + 1).cast("int"))
+        .drop("_id", "_part", "_n", "_offset")
+    )
+
+
 def ranked_top_k_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank_col: str = "rank"
 ) -> DataFrame:

@@ -246,6 +246,20 @@ def payment_multi_sink(spark: SparkSession, root: str, folder: str | None = None
     return fraud.unionByName(legit)
 
 
+def payment_daily_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per Seoul local date and method (upper-cased, trimmed): payments, amount and flagged share.
+
+    A daily view of how payment methods shift and how many payments the
+    method-or-payee rule flags.
+    """
+    routed = route_by_method_or_payee(decoded_payments(spark, root))
+    return routed.groupBy("local_date", F.upper(F.trim("method")).alias("method")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum("amount").alias("amount"),
+        F.count_if(F.col("route") == FRAUD_TOPIC).alias("flagged"),
+    )
+
+
 def payment_dialect_union(spark: SparkSession, root: str) -> DataFrame:
     """Dialect A rows followed by dialect B rows, mapped to common columns."""
     p = decoded_payments(spark, root)
@@ -388,6 +402,12 @@ SELECT CASE WHEN is_bitcoin OR to_stranger THEN 'fraud' ELSE 'legit' END AS sink
 FROM decoded
 """
 
+PAYMENT_DAILY_METHOD_MIX_SQL = _DECODED + """
+SELECT local_date, upper(trim(method)) AS method, count(*) AS payments, sum(amount) AS amount,
+       count(*) FILTER (WHERE is_bitcoin OR to_stranger) AS flagged
+FROM decoded GROUP BY 1, 2
+"""
+
 PAYMENT_DIALECT_UNION_SQL = _DECODED + """
 SELECT dialect, method, payee, amount, local_date FROM decoded
 """

@@ -215,6 +215,54 @@ def stream_running_price_totals(spark: SparkSession, root: str) -> DataFrame:
     return read_append(spark, paths).select("name", "ts", "price", "running_total")
 
 
+_EXPIRING_STATE = "total double, last_us long"
+
+
+def _accumulate_expiring(ttl_us: int):
+    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        # An idle name's state times out once the watermark passes its last
+        # tick plus the ttl; its next tick then starts a new total.
+        if state.hasTimedOut:
+            state.remove()
+            return
+        total, last_us = state.get if state.exists else (0.0, None)
+        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "price"], kind="stable")
+        stamps = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
+        prices = pdf["price"].astype("float64").to_numpy()
+        out = []
+        for us, price in zip(stamps, prices):
+            if last_us is None or us - last_us > ttl_us:
+                total = 0.0
+            total += float(price)
+            last_us = int(us)
+            out.append(total)
+        state.update((total, last_us))
+        expiry_ms = last_us // 1000 + ttl_us // 1000 + 1
+        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
+        yield pd.DataFrame({"name": pdf["name"], "ts": pdf["ts"], "price": pdf["price"], "running_total": out})
+
+    return fn
+
+
+def stream_expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float = 1.0) -> DataFrame:
+    """Keyed streaming totals whose per-name state expires after ``ttl_seconds`` of event time."""
+    paths = StreamPaths.under(new_work_dir(spark, "stream_expiring_totals"))
+    ticks = (
+        valid_ticks(stream_table(spark, root, "price_ticks"))
+        .select("name", "ts", "price")
+        .withWatermark("ts", DELAY)
+    )
+    totals = ticks.groupBy("name").applyInPandasWithState(
+        _accumulate_expiring(int(round(ttl_seconds * 1_000_000))),
+        _TOTALS_SCHEMA,
+        _EXPIRING_STATE,
+        "append",
+        GroupStateTimeout.EventTimeTimeout,
+    )
+    drain_append(totals, paths)
+    return read_append(spark, paths).select("name", "ts", "price", "running_total")
+
+
 # ------------------------------------------------------------- oracle SQL
 
 _TICKS = "(SELECT * FROM price_ticks WHERE name IS NOT NULL AND price IS NOT NULL)"

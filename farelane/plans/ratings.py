@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.relational import broadcast_bounded
 from farelane.plans.classifiers import hash_split
 from farelane.session import checkpoint_root
 from farelane.sources.tables import read_table, table_path
@@ -91,6 +92,28 @@ def rating_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rating_by_genre_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean rating and count per genre and calendar month (UTC) of the rating.
+
+    Genres come from the catalogue's "A|B" lists; ratings of movies missing
+    from the catalogue are left out. The catalogue does not grow with the
+    ratings, but it is joined with a size check rather than assumed small.
+    """
+    genres = broadcast_bounded(
+        read_table(spark, root, "movies").select(
+            "movieId", F.explode(F.split("genres", r"\|")).alias("genre")
+        )
+    )
+    ratings = read_table(spark, root, "ratings").select(
+        "movieId", "rating", F.date_trunc("month", F.timestamp_seconds("timestamp")).alias("month")
+    )
+    return (
+        ratings.join(genres, "movieId", "inner")
+        .groupBy("genre", "month")
+        .agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    )
+
+
 def movie_rating_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of the fitted model (unseen users and movies dropped).
 
@@ -156,6 +179,14 @@ def recommendations_with_titles(
 
 # ------------------------------------------------------------- oracle SQL
 
+RATING_BY_GENRE_MONTH_SQL = """
+WITH g AS (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movies)
+SELECT g.genre, timezone('UTC', date_trunc('month', timezone('UTC', to_timestamp(r.timestamp)))) AS month,
+       count(*) AS ratings, avg(r.rating) AS mean_rating
+FROM ratings r JOIN g ON r.movieId = g.movieId
+GROUP BY 1, 2
+"""
+
 RATING_SUMMARY_SQL = """
 SELECT count(*) AS rows, avg(rating) AS mean, stddev_samp(rating) AS stddev,
        min(rating) AS min_rating, max(rating) AS max_rating

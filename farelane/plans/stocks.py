@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions import digits_to_long, ratio
-from farelane.operators.relational import ranked_top_k
+from farelane.operators.relational import global_rank
 from farelane.sources.tables import read_table
 
 
@@ -43,17 +43,21 @@ def stocks_country_summary(
 
 
 def stocks_above_reference_price(
-    spark: SparkSession, root: str, ref_name: str = "Bairklion", currency: str = "USD", op: str = ">"
+    spark: SparkSession, root: str, ref_name: str | None = None, currency: str = "USD", op: str = ">"
 ) -> DataFrame:
     """Stocks in ``currency`` priced above (or at least at) a named company's price.
 
     The reference price is one scalar; it is joined back as a broadcast
-    one-row side, so a missing reference name yields no rows.
+    one-row side, so a missing reference name yields no rows. Without
+    ``ref_name`` the alphabetically first listed company is the reference.
     """
     if op not in (">", ">="):
         raise ValueError("op must be '>' or '>='")
     stocks = read_table(spark, root, "stocks")
-    ref = stocks.where(F.col("name") == ref_name).select(F.col("price").alias("_ref_price"))
+    if ref_name is None:
+        ref = stocks.orderBy("name").limit(1).select(F.col("price").alias("_ref_price"))
+    else:
+        ref = stocks.where(F.col("name") == ref_name).select(F.col("price").alias("_ref_price"))
     cond = F.col("price") > F.col("_ref_price") if op == ">" else F.col("price") >= F.col("_ref_price")
     return (
         stocks.where(F.col("currency") == currency)
@@ -88,8 +92,7 @@ def stocks_ranked(spark: SparkSession, root: str, order_by: str = "price") -> Da
         order = [F.col("name_length").desc(), F.col("name").asc()]
     else:
         raise ValueError("order_by must be 'price' or 'name_length'")
-    n = stocks.count()
-    return ranked_top_k(stocks, order, max(n, 1)).select("rank", "name", "price", "name_length")
+    return global_rank(stocks, order).select("rank", "name", "price", "name_length")
 
 
 def ticker_number(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +119,7 @@ FROM stocks WHERE country IN ('Korea')
 
 STOCKS_ABOVE_REFERENCE_PRICE_SQL = """
 SELECT s.name, s.price, s.currency
-FROM stocks s JOIN (SELECT price AS ref FROM stocks WHERE name = 'Bairklion') r ON s.price > r.ref
+FROM stocks s JOIN (SELECT price AS ref FROM stocks ORDER BY name LIMIT 1) r ON s.price > r.ref
 WHERE s.currency = 'USD'
 """
 

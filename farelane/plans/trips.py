@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from farelane.functions import payment_label, ratio, weekday_name, weekday_order
 from farelane.operators.cleaning import DEFAULT_END, DEFAULT_START, clean_trips
-from farelane.operators.relational import broadcast_bounded, column_profile, ranked_top_k
+from farelane.operators.relational import (
+    broadcast_bounded,
+    column_profile,
+    ranked_top_k,
+    ranked_top_k_per_group,
+)
 from farelane.session import new_work_dir
 from farelane.sources.files import stream_trip_csv
 from farelane.sources.tables import read_table
@@ -294,6 +299,29 @@ def trip_sample(
     return read_table(spark, root, "trips").sample(with_replacement, fraction, seed)
 
 
+def zone_pair_top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k busiest (pickup, drop-off) location pairs of each pickup month, with revenue.
+
+    Pair counts are aggregated first (partial aggregation keeps hot pairs
+    cheap); the ranking window then runs per month over at most one row per
+    location pair.
+    """
+    pairs = (
+        clean_trips(read_table(spark, root, "trips"))
+        .groupBy(
+            F.date_trunc("month", "tpep_pickup_datetime").alias("month"), "PULocationID", "DOLocationID"
+        )
+        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
+    )
+    ranked = ranked_top_k_per_group(
+        pairs,
+        ["month"],
+        [F.col("trips").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()],
+        k,
+    )
+    return ranked.select("month", "rank", "PULocationID", "DOLocationID", "trips", "revenue")
+
+
 def csv_stream_monthly_counts(spark: SparkSession, source: str, folder: str, max_files: int | None = 2) -> DataFrame:
     """Trips per month over trip CSV files arriving in ``source``, as a resumable stream.
 
@@ -430,6 +458,19 @@ FROM trips t JOIN zones z ON t.PULocationID = z.LocationID
 WHERE t.trip_distance >= 10 AND z.service_zone = 'Airports'
 """
 
+ZONE_PAIR_TOP_ROUTES_SQL = f"""
+WITH p AS (
+  SELECT timezone('UTC', date_trunc('month', timezone('UTC', tpep_pickup_datetime))) AS month,
+         PULocationID, DOLocationID, count(*) AS trips, sum(total_amount) AS revenue
+  FROM trips WHERE {_ANALYSIS_CLEAN} GROUP BY 1, 2, 3
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY trips DESC, PULocationID, DOLocationID)
+                 AS INTEGER) AS rank
+  FROM p
+)
+SELECT month, rank, PULocationID, DOLocationID, trips, revenue FROM r WHERE rank <= 10
+"""
+
 DISTINCT_TRIP_CODES_SQL = """
 SELECT DISTINCT VendorID, RatecodeID, payment_type FROM trips
 """

@@ -28,6 +28,12 @@ def read_trip_csv(spark: SparkSession, path: str, header: bool = False) -> DataF
     return _csv_reader(spark, header).csv(path)
 
 
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files with a header and inferred types (costs one extra pass over the files)."""
+    use_utc(spark)
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
+
+
 def read_trip_csv_lenient(spark: SparkSession, path: str) -> DataFrame:
     """Trip CSV read without skipping a header: unparsable fields become null.
 

@@ -59,3 +59,9 @@ def test_reset_after_gap(spark):
     out = running_sum_with_reset(df, ["name"], ["ts", "price"], "ts", "price", 1.0, "t", chunk)
     got = [r.t for r in out.orderBy("ts").collect()]
     assert got == [1.0, 3.0, 4.0, 12.0, 16.0, 48.0]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_streaming_expiring_totals_match_batch(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    assert_same(PR.stream_expiring_running_totals(spark, root), root, PR.EXPIRING_RUNNING_TOTALS_SQL)
