@@ -16,6 +16,17 @@ from farelane.functions.scalar import words_whitespace
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "value"]
 
+
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add ``parsed`` as column ``name``, evaluated once per row.
+
+    Filters on a parsed payload would otherwise be pushed below the
+    projection with the parse copied into them, parsing each message several
+    times; a one-element ``explode`` is a generator the optimizer does not
+    push predicates through, so every payload is parsed exactly once.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
 # --------------------------------------------------------------------- trips
 
 # The 18 trip fields in message (and table) order, with their types.
@@ -65,8 +76,10 @@ def trip_fields(messages: DataFrame) -> DataFrame:
     csv = F.split(text, ",", -1)
     arr = F.from_json(text, "array<string>")
     fields = F.when(F.col("topic") == CSV_TOPIC, csv).when(F.col("topic") == ARRAY_TOPIC, arr)
-    ok = (F.size(fields) == len(TRIP_FIELDS)) & (F.get(fields, 0) != "VendorID")
-    return messages.withColumn("_fields", F.when(ok, fields))
+    parsed = with_parsed(messages, "_all", fields)
+    all_fields = F.col("_all")
+    ok = (F.size(all_fields) == len(TRIP_FIELDS)) & (F.get(all_fields, 0) != "VendorID")
+    return parsed.withColumn("_fields", F.when(ok, all_fields)).drop("_all")
 
 
 def decode_trip_fields(df: DataFrame) -> DataFrame:
@@ -139,7 +152,7 @@ def decode_payment_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     a_method = F.element_at(m, DIALECT_A["method"])
     b_method = F.element_at(m, DIALECT_B["method"])
     dialect = F.when(a_method.isNotNull(), F.lit("A")).when(b_method.isNotNull(), F.lit("B"))
-    tagged = messages.withColumn("_m", F.when(F.col("value").isNotNull(), _payment_map(F.col("value"))))
+    tagged = with_parsed(messages, "_m", F.when(F.col("value").isNotNull(), _payment_map(F.col("value"))))
     tagged = tagged.withColumn("dialect", F.when(m.isNotNull(), dialect))
 
     def pick(field: str) -> Column:
@@ -206,7 +219,7 @@ def decode_post_messages(messages: DataFrame) -> DataFrame:
     Adds ``data`` (the parsed object) and ``created_ts``; messages without
     data (control messages, broken JSON) are left out.
     """
-    parsed = messages.withColumn("_p", F.from_json(F.col("value").cast("string"), POST_SCHEMA))
+    parsed = with_parsed(messages, "_p", F.from_json(F.col("value").cast("string"), POST_SCHEMA))
     return (
         parsed.where(
             F.col("_p.data").isNotNull()
