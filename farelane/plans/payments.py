@@ -408,6 +408,36 @@ SELECT local_date, upper(trim(method)) AS method, count(*) AS payments, sum(amou
 FROM decoded GROUP BY 1, 2
 """
 
+FRAUD_TRIAGE_SQL = _DECODED + """
+SELECT "partition", "offset", payee, amount,
+       CASE WHEN to_stranger THEN 'alert' ELSE 'processed' END AS outcome,
+       CASE WHEN to_stranger
+            THEN 'ALERT: bitcoin payment of ' || coalesce(CAST(amount AS VARCHAR), 'null')
+                 || ' to stranger ' || coalesce(payee, 'null')
+            ELSE 'processed bitcoin payment of ' || coalesce(CAST(amount AS VARCHAR), 'null')
+                 || ' to ' || coalesce(payee, 'null') END AS message
+FROM decoded WHERE is_bitcoin
+"""
+
+LEGIT_DISPATCH_SQL = _DECODED + """
+, o AS (
+  SELECT *, CASE WHEN upper(trim(method)) = 'VISA' THEN 'visa'
+                 WHEN upper(trim(method)) = 'MASTERCARD' THEN 'mastercard'
+                 ELSE 'unable_to_process' END AS outcome
+  FROM decoded WHERE NOT is_bitcoin
+)
+SELECT "partition", "offset", method, payee, amount, outcome,
+       CASE outcome
+         WHEN 'visa' THEN 'processing VISA payment of ' || coalesce(CAST(amount AS VARCHAR), 'null')
+                          || ' to ' || coalesce(payee, 'null')
+         WHEN 'mastercard' THEN 'processing MASTERCARD payment of ' || coalesce(CAST(amount AS VARCHAR), 'null')
+                          || ' to ' || coalesce(payee, 'null')
+         ELSE 'ALERT: unable to process payment method ' || coalesce(method, 'null') || ' (amount '
+              || coalesce(CAST(amount AS VARCHAR), 'null') || ' to ' || coalesce(payee, 'null') || ')'
+       END AS message
+FROM o
+"""
+
 PAYMENT_DIALECT_UNION_SQL = _DECODED + """
 SELECT dialect, method, payee, amount, local_date FROM decoded
 """

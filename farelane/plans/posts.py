@@ -324,6 +324,72 @@ WITH raw AS (
 )
 """
 
+# Unicode white space (as Python's str.split and Java's (?U)\s see it) for DuckDB's RE2.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+
+_KO_WINDOWS = _DECODED_POSTS + """
+, ko AS (
+  SELECT time_bucket(INTERVAL 10 SECOND, created_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w_start, text
+  FROM posts_decoded WHERE lang = 'ko'
+), distinct_texts AS (
+  SELECT DISTINCT w_start, text FROM ko
+), window_words AS (
+  SELECT w_start, word, count(*) AS c
+  FROM (SELECT w_start, unnest(list_filter(regexp_split_to_array(text, '""" + _WS + """'), lambda x: x <> ''))
+               AS word FROM distinct_texts)
+  GROUP BY 1, 2
+)
+"""
+
+WINDOW_DISTINCT_POSTS_SQL = _KO_WINDOWS + """
+SELECT w_start, w_start + INTERVAL 10 SECOND AS w_end, text, count(*) AS copies FROM ko GROUP BY 1, 3
+"""
+
+TRENDING_WORDS_PER_WINDOW_SQL = _KO_WINDOWS + """
+, ranked AS (
+  SELECT w_start, word, c, row_number() OVER (PARTITION BY w_start ORDER BY c DESC, word) AS rank
+  FROM window_words
+)
+SELECT w_start, w_start + INTERVAL 10 SECOND AS w_end, CAST(rank AS INTEGER) AS rank, word, c AS count
+FROM ranked WHERE rank <= 5
+"""
+
+TRENDING_WORDS_CUMULATIVE_SQL = _KO_WINDOWS + """
+, wins AS (SELECT DISTINCT w_start FROM distinct_texts)
+, cum AS (
+  SELECT w.w_start, x.word, sum(x.c) AS c
+  FROM wins w JOIN window_words x ON x.w_start <= w.w_start GROUP BY 1, 2
+), ranked AS (
+  SELECT w_start, word, c, row_number() OVER (PARTITION BY w_start ORDER BY c DESC, word) AS rank FROM cum
+)
+SELECT w_start, w_start + INTERVAL 10 SECOND AS w_end, CAST(rank AS INTEGER) AS rank, word,
+       CAST(c AS BIGINT) AS count
+FROM ranked WHERE rank <= 5
+"""
+
+POSTS_MATCHING_RULES_SQL = """
+WITH raw AS (
+  SELECT "offset", decode(value) AS v FROM posts
+), j AS (
+  SELECT "offset", CASE WHEN json_valid(v) THEN v ELSE '{}' END AS v FROM raw
+), d AS (
+  SELECT "offset", v ->> '$.data.text' AS text,
+         coalesce(json_array_length(v, '$.data.attachments.media_keys'), 0) > 0 AS has_image,
+         coalesce(list_contains(json_extract_string(v, '$.data.referenced_tweets[*].type'), 'retweeted'), false)
+           AS reposted
+  FROM j
+  WHERE json_type(v, '$.data') = 'OBJECT' AND json_type(v, '$.data.text') = 'VARCHAR'
+    AND json_type(v, '$.data.created_at') = 'VARCHAR'
+), w AS (
+  SELECT *, list_transform(list_filter(regexp_split_to_array(text, '""" + _WS + """'), lambda x: x <> ''),
+                           lambda x: lower(x)) AS words
+  FROM d
+)
+SELECT "offset", 'retweet_keyword' AS tag, text FROM w WHERE list_contains(words, 'rt')
+UNION ALL SELECT "offset", 'original_with_image', text FROM w WHERE has_image AND NOT reposted
+UNION ALL SELECT "offset", 'text_only', text FROM w WHERE NOT has_image
+"""
+
 POSTS_IN_LANGUAGE_SQL = _DECODED_POSTS + """
 SELECT "offset", text, created_ts FROM posts_decoded WHERE lang = 'ko'
 """

@@ -274,17 +274,13 @@ def distinct_trip_codes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "trips").select("VendorID", "RatecodeID", "payment_type").distinct()
 
 
+PREVIEW_ORDER = ["tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "total_amount"]
+
+
 def first_trips_preview(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
-    order = [
-        F.col(c).asc()
-        for c in (
-            "tpep_pickup_datetime",
-            "tpep_dropoff_datetime",
-            "PULocationID",
-            "DOLocationID",
-            "total_amount",
-        )
-    ]
+    """The first n trips by pickup time; remaining columns break ties so reruns agree."""
+    rest = [c for c in TRIP_COLUMNS if c not in PREVIEW_ORDER]
+    order = [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER + rest]
     top = ranked_top_k(read_table(spark, root, "trips"), order, n)
     return top.select("rank", *TRIP_COLUMNS)
 
@@ -471,6 +467,17 @@ WITH p AS (
 SELECT month, rank, PULocationID, DOLocationID, trips, revenue FROM r WHERE rank <= 10
 """
 
+FIRST_TRIPS_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY tpep_pickup_datetime NULLS FIRST, tpep_dropoff_datetime NULLS FIRST,
+         PULocationID NULLS FIRST, DOLocationID NULLS FIRST, total_amount NULLS FIRST, VendorID NULLS FIRST,
+         passenger_count NULLS FIRST, trip_distance NULLS FIRST, RatecodeID NULLS FIRST,
+         store_and_fwd_flag NULLS FIRST, payment_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST,
+         mta_tax NULLS FIRST, tip_amount NULLS FIRST, tolls_amount NULLS FIRST,
+         improvement_surcharge NULLS FIRST, congestion_surcharge NULLS FIRST) AS INTEGER) AS rank, *
+FROM trips
+ORDER BY rank LIMIT 20
+"""
+
 DISTINCT_TRIP_CODES_SQL = """
 SELECT DISTINCT VendorID, RatecodeID, payment_type FROM trips
 """
