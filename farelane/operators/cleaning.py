@@ -65,6 +65,7 @@ def pickup_in_range(start: str, end: str, col: str = "tpep_pickup_datetime") ->
 def clean_condition(
     profile: str = "analysis", start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> Column:
+    """The filter of one cleaning profile plus, unless the profile is serving, the pickup-date range."""
     if profile not in PROFILES:
         raise ValueError(f"unknown cleaning profile {profile!r}; choose from {sorted(PROFILES)}")
     p = PROFILES[profile]

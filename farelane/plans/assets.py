@@ -33,6 +33,7 @@ def asset_candidates(responses: DataFrame, first_only: bool = False) -> DataFram
 
 
 def complete(candidates: DataFrame) -> DataFrame:
+    """Candidates carrying every required field (token id, name and image URL; an empty URL counts)."""
     cond = F.lit(True)
     for c in REQUIRED:
         cond = cond & F.col(c).isNotNull()
@@ -40,6 +41,7 @@ def complete(candidates: DataFrame) -> DataFrame:
 
 
 def incomplete(candidates: DataFrame) -> DataFrame:
+    """Candidates missing a required field; they go to the rejects table."""
     cond = F.lit(False)
     for c in REQUIRED:
         cond = cond | F.col(c).isNull()

@@ -34,6 +34,7 @@ def text_classifier(reg: float = 0.001, iterations: int = 30) -> Pipeline:
 
 
 def class_one_probability(col: str = "probability") -> Column:
+    """Probability of class 1 from a classifier's probability vector, as a plain double."""
     return vector_to_array(F.col(col))[1]
 
 

@@ -91,6 +91,7 @@ def feature_stages(categorical: list[str], numeric: list[str]) -> list:
 
 
 def feature_columns(hour_as: str = "number") -> tuple[list[str], list[str]]:
+    """Categorical and numeric fare features; the hour is a number or one more one-hot block."""
     if hour_as == "number":
         return list(CATEGORICAL), list(NUMERIC)
     if hour_as == "category":
@@ -101,6 +102,7 @@ def feature_columns(hour_as: str = "number") -> tuple[list[str], list[str]]:
 def fare_pipeline(
     hour_as: str = "number", reg: float = 0.0, alpha: float = 0.0, iterations: int = 100
 ) -> Pipeline:
+    """Fare features followed by linear regression (elastic net when reg and alpha are set)."""
     categorical, numeric = feature_columns(hour_as)
     lr = LinearRegression(
         featuresCol="features", labelCol=LABEL, regParam=reg, elasticNetParam=alpha, maxIter=iterations
@@ -154,6 +156,7 @@ class FareWorkspace:
 
 
 def fare_workspace(spark: SparkSession, root: str) -> FareWorkspace:
+    """The hand-off folders for the fare jobs of one input, below the checkpoint root."""
     src = table_path(root, "trips")
     stamp = f"{os.path.abspath(src)}:{os.path.getmtime(src)}" if os.path.exists(src) else src
     return FareWorkspace(f"{checkpoint_root(spark)}/fares-{hashlib.sha1(stamp.encode()).hexdigest()[:16]}")
@@ -220,6 +223,7 @@ def fare_quotes(model: PipelineModel, distances: DataFrame) -> DataFrame:
 
 
 def distance_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The saved distance-only model, fitted first if no earlier run saved one."""
     ws = fare_workspace(spark, root)
     try:
         return PipelineModel.load(ws.distance_model)
@@ -311,6 +315,7 @@ SERVING_FEATURES = ["pickup_hour", "trip_distance"]
 
 
 def serving_rows(trips: DataFrame) -> DataFrame:
+    """Cheap trips for the serving model: pickup hour, distance, label and a repeatable held-out flag."""
     cleaned = clean_trips(trips, "serving")
     return cleaned.select(
         F.hour("tpep_pickup_datetime").alias("pickup_hour"),
@@ -321,6 +326,7 @@ def serving_rows(trips: DataFrame) -> DataFrame:
 
 
 def serving_pipeline() -> Pipeline:
+    """Least squares of the fare on pickup hour and distance."""
     return Pipeline(
         stages=[
             VectorAssembler(inputCols=SERVING_FEATURES, outputCol="features", handleInvalid="keep"),
@@ -350,6 +356,7 @@ def fare_serving_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serving_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The saved serving model, fitted first if no earlier run saved one."""
     ws = fare_workspace(spark, root)
     try:
         return PipelineModel.load(ws.serving_model)

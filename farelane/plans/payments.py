@@ -101,6 +101,7 @@ def alert_rows(flagged: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:
 
 
 def decoded_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Decodable payments of the payments table (undecodable ones left out)."""
     good, _ = decode_payment_messages(read_table(spark, root, "payments"))
     return good
 
@@ -124,26 +125,31 @@ def _route_and_publish(spark: SparkSession, routed: DataFrame, job: str) -> Data
 
 
 def payment_routing_by_method(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment's route by method alone; payloads are published to the routed topics."""
     return _route_and_publish(spark, route_by_method(decoded_payments(spark, root)), "routes_by_method")
 
 
 def payment_routing_by_method_or_payee(spark: SparkSession, root: str) -> DataFrame:
+    """Each payment's route by method or payee; payloads are published to the routed topics."""
     return _route_and_publish(
         spark, route_by_method_or_payee(decoded_payments(spark, root)), "routes_by_method_or_payee"
     )
 
 
 def fraud_triage(spark: SparkSession, root: str) -> DataFrame:
+    """Bitcoin payments with an alert for strangers and a processed note otherwise."""
     fraud = route_by_method(decoded_payments(spark, root)).where(F.col("route") == FRAUD_TOPIC)
     return triage(fraud).select("partition", "offset", "payee", "amount", "outcome", "message")
 
 
 def legit_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """Payments routed legit by method, dispatched by card network or flagged as unprocessable."""
     legit = route_by_method(decoded_payments(spark, root)).where(F.col("route") == LEGIT_TOPIC)
     return dispatch(legit).select("partition", "offset", "method", "payee", "amount", "outcome", "message")
 
 
 def flagged_with_reasons(payments: DataFrame) -> DataFrame:
+    """Payments flagged by the method-or-payee rule, with every rule that fired."""
     return (
         route_by_method_or_payee(payments)
         .where(F.col("route") == FRAUD_TOPIC)
@@ -152,6 +158,7 @@ def flagged_with_reasons(payments: DataFrame) -> DataFrame:
 
 
 def fraud_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged payments and their reasons, bitcoin first, then unregistered payee."""
     return flagged_with_reasons(decoded_payments(spark, root)).select(
         "partition", "offset", "method", "payee", "amount", "reasons"
     )
@@ -237,6 +244,7 @@ def multi_sink_batches(folder: str):
 
 
 def payment_multi_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Fraud and legit routes of the payment stream written to two folders from one read."""
     folder = folder or new_work_dir(spark, "payment_multi_sink")
     paths = StreamPaths.under(folder)
     drain_batches(stream_table(spark, root, "payments"), paths, "append", multi_sink_batches(folder))
@@ -270,6 +278,7 @@ def payment_dialect_union(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_amount_korean(spark: SparkSession, root: str, suffix: str = "") -> DataFrame:
+    """Payment amounts spelled in Sino-Korean numerals for alert texts."""
     return decoded_payments(spark, root).select(
         "partition", "offset", "amount", korean_amount("amount", suffix).alias("amount_korean")
     )
@@ -314,6 +323,7 @@ def increment_json_field(value: Column, field: str | None = None, by: int | floa
 def payment_amount_json_increment(
     spark: SparkSession, root: str, field: str | None = None, by: int | float = 1
 ) -> DataFrame:
+    """Payment payloads with one numeric field increased, every other key kept."""
     return read_table(spark, root, "payments").select(
         "partition", "offset", increment_json_field(F.col("value"), field, by).alias("value")
     )

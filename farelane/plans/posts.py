@@ -53,14 +53,17 @@ DEFAULT_RULES = (
 
 
 def posts_of(messages: DataFrame) -> DataFrame:
+    """Decodable posts of a message table or stream."""
     return decode_post_messages(messages)
 
 
 def in_language(posts: DataFrame, lang: str) -> DataFrame:
+    """Posts whose language tag equals ``lang``; posts without a tag are dropped."""
     return posts.where(F.col("data.lang") == lang)
 
 
 def rule_condition(rule: PostRule) -> Column:
+    """Column test of one rule: keyword as a whole word (any case), image presence, no repost."""
     cond = F.lit(True)
     if rule.keyword is not None:
         kw = rule.keyword.lower()
@@ -83,11 +86,13 @@ def tag_by_rules(posts: DataFrame, rules: Sequence[PostRule]) -> DataFrame:
 
 
 def with_window(posts: DataFrame, size: str = WINDOW, slide: str | None = None) -> DataFrame:
+    """Add the event-time window (tumbling, or sliding with ``slide``) of each post as ``w``."""
     w = F.window("created_ts", size, slide) if slide else F.window("created_ts", size)
     return posts.withColumn("w", w)
 
 
 def distinct_texts_per_window(posts: DataFrame) -> DataFrame:
+    """One row per (window, exact text) with the number of copies that arrived."""
     return posts.groupBy(
         F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), F.col("data.text").alias("text")
     ).agg(F.count(F.lit(1)).alias("copies"))
@@ -103,6 +108,7 @@ def window_word_counts(distinct_texts: DataFrame) -> DataFrame:
 
 
 def top_words(counts: DataFrame, k: int = 5) -> DataFrame:
+    """The k highest counts per window, ties by word, ranked 1..k."""
     ranked = ranked_top_k_per_group(
         counts, ["w_start"], [F.col("count").desc(), F.col("word").asc()], k
     )
@@ -127,11 +133,13 @@ def posts_in_language(spark: SparkSession, root: str, lang: str = "ko") -> DataF
 def posts_matching_rules(
     spark: SparkSession, root: str, rules: Sequence[PostRule] = DEFAULT_RULES
 ) -> DataFrame:
+    """Posts tagged by every caller rule they satisfy (one row per post and rule)."""
     posts = posts_of(read_table(spark, root, "posts"))
     return tag_by_rules(posts, rules).select("offset", "tag", F.col("data.text").alias("text"))
 
 
 def posts_local_time(spark: SparkSession, root: str, zone: str = "Asia/Seoul") -> DataFrame:
+    """Each post's creation time as local date and time text in ``zone``."""
     posts = posts_of(read_table(spark, root, "posts"))
     return posts.select(
         "offset",
@@ -184,6 +192,7 @@ def _distinct_text_table(spark: SparkSession, root: str, slide: str | None, job:
 
 
 def window_distinct_posts(spark: SparkSession, root: str, slide: str | None = None) -> DataFrame:
+    """Distinct ko post texts per 10 s window with their copy counts, kept by a stream."""
     return _distinct_text_table(spark, root, slide, "window_distinct_posts")
 
 
@@ -223,6 +232,7 @@ def cumulative_word_totals(window_counts: DataFrame) -> DataFrame:
 
 
 def cumulative_top_words(window_counts: DataFrame, windows: DataFrame, k: int = 5) -> DataFrame:
+    """Top k words since the start, stated for every window (see the section comment above)."""
     totals = cumulative_word_totals(window_counts)
     updated_top = ranked_top_k_per_group(
         totals, ["w_start"], [F.col("total").desc(), F.col("word").asc()], k

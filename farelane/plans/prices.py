@@ -32,6 +32,7 @@ WINDOW_COLUMNS = ["name", "w_start", "w_end", "total", "ticks"]
 
 
 def valid_ticks(ticks: DataFrame) -> DataFrame:
+    """Ticks with both a name and a price."""
     return ticks.where(F.col("name").isNotNull() & F.col("price").isNotNull())
 
 
@@ -45,6 +46,7 @@ def window_sums(ticks: DataFrame, window: F.Column) -> DataFrame:
 
 
 def window_spec(kind: str, size: str, slide: str | None = None) -> F.Column:
+    """The window column of a tumbling, sliding or session window on ``ts``."""
     if kind == "tumbling":
         return F.window("ts", size)
     if kind == "sliding":
@@ -154,6 +156,7 @@ def finish_windows(
     slide: str | None,
     watermark: str | None,
 ) -> DataFrame:
+    """Windows emitted by the stream plus those still open when the input ended."""
     emitted = read_parquet_or_empty(
         spark, paths.output, "name string, w_start timestamp, w_end timestamp, total double, ticks bigint"
     )
@@ -162,26 +165,31 @@ def finish_windows(
 
 
 def tumbling_price_sums(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
+    """Price sums per name in fixed event-time windows, with a 3 s watermark."""
     return price_windows(spark, root, "tumbling", size)
 
 
 def sliding_price_sums(
     spark: SparkSession, root: str, size: str = "5 seconds", slide: str = "2 seconds"
 ) -> DataFrame:
+    """Price sums per name in overlapping event-time windows (size, then slide)."""
     return price_windows(spark, root, "sliding", size, slide)
 
 
 def session_price_sums(spark: SparkSession, root: str, gap: str = "5 seconds") -> DataFrame:
+    """Price sums per name per burst of activity separated by more than ``gap``."""
     return price_windows(spark, root, "session", gap)
 
 
 def running_price_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each tick with its name's running total, by time then price (balanced for hot names)."""
     ticks = valid_ticks(read_table(spark, root, "price_ticks")).select("name", "ts", "price")
     out = running_sum(ticks, ["name"], ["ts", "price"], "price", "running_total", minute_chunk("ts"))
     return out.select("name", "ts", "price", "running_total")
 
 
 def expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float = 1.0) -> DataFrame:
+    """Running totals that restart after more than ``ttl_seconds`` without a tick (balanced for hot names)."""
     ticks = valid_ticks(read_table(spark, root, "price_ticks")).select("name", "ts", "price")
     out = running_sum_with_reset(
         ticks, ["name"], ["ts", "price"], "ts", "price", ttl_seconds, "running_total", minute_chunk("ts")

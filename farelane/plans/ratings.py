@@ -30,6 +30,7 @@ def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def rating_estimator(rank: int = ALS_RANK) -> ALS:
+    """Explicit-feedback ALS: 5 iterations, regularisation 0.1; unseen users and items are dropped."""
     return ALS(
         rank=rank,
         maxIter=ALS_ITERATIONS,
@@ -67,6 +68,7 @@ def fitted_rating_model(spark: SparkSession, root: str) -> tuple[ALSModel, DataF
 
 
 def rmse(df: DataFrame) -> float:
+    """Root mean squared error of ``prediction`` against ``rating``."""
     return RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(df)
 
 
@@ -83,6 +85,7 @@ def _explode_recs(recs: DataFrame, owner: str, items_col: str, item: str) -> Dat
 
 
 def rating_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, mean, sample deviation, minimum and maximum of all ratings."""
     return read_table(spark, root, "ratings").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg("rating").alias("mean"),
@@ -131,6 +134,7 @@ def movie_rating_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_movies_per_user(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k best-scored training movies of every training user (rated movies included)."""
     model, _, _ = fitted_rating_model(spark, root)
     return _explode_recs(model.recommendForAllUsers(k), "userId", "recommendations", "movieId").select(
         F.col("userId").cast("long"), "rank", "score", "movieId"
@@ -138,6 +142,7 @@ def top_movies_per_user(spark: SparkSession, root: str, k: int = 3) -> DataFrame
 
 
 def top_users_per_movie(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k training users with the highest predicted rating for every training movie."""
     model, _, _ = fitted_rating_model(spark, root)
     return _explode_recs(model.recommendForAllItems(k), "movieId", "recommendations", "userId").select(
         F.col("movieId").cast("long"), "rank", "score", "userId"
@@ -153,6 +158,7 @@ def most_active_users(ratings: DataFrame, n: int = 5) -> DataFrame:
 def recommendations_for_chosen_users(
     spark: SparkSession, root: str, users: Sequence[int] | None = None, k: int = 5
 ) -> DataFrame:
+    """Best k movies for the given users (default: the most active ones); unknown users give no rows."""
     model, train, _ = fitted_rating_model(spark, root)
     if users is None:
         chosen = most_active_users(train)

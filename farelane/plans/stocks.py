@@ -24,12 +24,14 @@ def stocks_name_pattern(
 
 
 def stocks_price_between(spark: SparkSession, root: str, lo: int = 1000, hi: int = 10000) -> DataFrame:
+    """Stocks priced within ``[lo, hi]``, both ends included."""
     return read_table(spark, root, "stocks").where(F.col("price").between(lo, hi)).select("name", "price")
 
 
 def stocks_country_summary(
     spark: SparkSession, root: str, countries: Sequence[str] = ("Korea",)
 ) -> DataFrame:
+    """Sum, mean and counts of prices over the listed countries (currencies added as plain numbers)."""
     return (
         read_table(spark, root, "stocks")
         .where(F.col("country").isin(list(countries)))
@@ -67,6 +69,7 @@ def stocks_above_reference_price(
 
 
 def stock_earnings_left_join(spark: SparkSession, root: str) -> DataFrame:
+    """Every stock with its same-named earnings rows, padded with nulls when there are none."""
     stocks = read_table(spark, root, "stocks")
     earnings = read_table(spark, root, "earnings").select(
         F.col("name").alias("_e_name"), "eps", F.col("currency").alias("eps_currency")
@@ -77,6 +80,7 @@ def stock_earnings_left_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_earnings_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Price over earnings per share for exactly matching names; null for zero or missing eps."""
     stocks = read_table(spark, root, "stocks")
     earnings = read_table(spark, root, "earnings").select(F.col("name").alias("_e_name"), "eps")
     return stocks.join(earnings, stocks.name == earnings._e_name, "inner").select(
@@ -85,6 +89,7 @@ def price_earnings_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stocks_ranked(spark: SparkSession, root: str, order_by: str = "price") -> DataFrame:
+    """All stocks ranked by price ascending or by name length descending, ties by name."""
     stocks = read_table(spark, root, "stocks").withColumn("name_length", F.length("name"))
     if order_by == "price":
         order = [F.col("price").asc(), F.col("name").asc()]
@@ -96,6 +101,7 @@ def stocks_ranked(spark: SparkSession, root: str, order_by: str = "price") -> Da
 
 
 def ticker_number(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's ASCII digits read as a number (0 when there are none)."""
     return read_table(spark, root, "stocks").select(
         "name", "ticker", digits_to_long("ticker").alias("ticker_number")
     )

@@ -111,6 +111,7 @@ def stream_distinct_trip_codes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_message_encoding(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
+    """Trip rows as message payloads (CSV lines or JSON arrays of strings)."""
     return encode_trip_messages(read_table(spark, root, "trips"), fmt)
 
 

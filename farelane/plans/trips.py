@@ -75,6 +75,7 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def daily_counts(trips: DataFrame) -> DataFrame:
+    """Trips per pickup date (UTC); days without trips are absent."""
     return trips.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips")
     )
@@ -100,6 +101,7 @@ def weekday_medians(daily: DataFrame) -> DataFrame:
 
 
 def monthly_counts(trips: DataFrame) -> DataFrame:
+    """Trips per pickup month (UTC), each month as its first instant."""
     return (
         trips.groupBy(F.date_trunc("month", "tpep_pickup_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"))
@@ -137,6 +139,7 @@ def trip_cleaning(
 
 
 def trip_data_profile(spark: SparkSession, root: str, cutoff: str = "2020-12-31") -> DataFrame:
+    """Statistics of total, distance and passengers, and how many pickups precede ``cutoff``."""
     early = F.count_if(F.to_date("tpep_pickup_datetime") < F.to_date(F.lit(cutoff)))
     return column_profile(
         read_table(spark, root, "trips"),
@@ -146,6 +149,7 @@ def trip_data_profile(spark: SparkSession, root: str, cutoff: str = "2020-12-31"
 
 
 def monthly_trip_counts(spark: SparkSession, root: str, profile: str | None = None) -> DataFrame:
+    """Trips per pickup month over raw trips, or over one cleaning profile's trips."""
     trips = read_table(spark, root, "trips")
     if profile is not None:
         trips = clean_trips(trips, profile)
@@ -153,10 +157,12 @@ def monthly_trip_counts(spark: SparkSession, root: str, profile: str | None = No
 
 
 def daily_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Analysis-cleaned trips per pickup date."""
     return daily_counts(clean_trips(read_table(spark, root, "trips"))).orderBy("pickup_date")
 
 
 def weekday_median_daily_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Median daily trips per weekday, Sunday first: the headline view of weekly demand."""
     return weekday_medians(daily_counts(clean_trips(read_table(spark, root, "trips"))))
 
 
@@ -185,6 +191,7 @@ def fare_stats_by_payment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_per_passenger(spark: SparkSession, root: str, minimum: float | None = None) -> DataFrame:
+    """Total over passengers per trip (null for 0 or null passengers), optionally at least ``minimum``."""
     trips = read_table(spark, root, "trips").select(
         "tpep_pickup_datetime",
         "PULocationID",
@@ -198,6 +205,7 @@ def price_per_passenger(spark: SparkSession, root: str, minimum: float | None =
 
 
 def borough_flow_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Trips, revenue and mean distance between pickup and drop-off boroughs of cleaned trips."""
     trips = clean_trips(read_table(spark, root, "trips"))
     boroughs = broadcast_bounded(zone_borough(read_table(spark, root, "zones")))
     pu = boroughs.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pickup_borough"))
@@ -215,6 +223,7 @@ def borough_flow_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def busiest_pickup_zones(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k pickup locations with most trips, ranked (ties by smaller id)."""
     counts = (
         read_table(spark, root, "trips")
         .groupBy("PULocationID")
@@ -225,6 +234,7 @@ def busiest_pickup_zones(spark: SparkSession, root: str, k: int = 10) -> DataFra
 
 
 def zone_hourly_trip_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned trips and mean total per pickup location and hour, for demand planning."""
     return (
         clean_trips(read_table(spark, root, "trips"))
         .groupBy("PULocationID", F.hour("tpep_pickup_datetime").alias("pickup_hour"))
@@ -271,6 +281,7 @@ def trip_filtered_join(
 
 
 def distinct_trip_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (vendor, rate code, payment type) combinations, null counting as a value."""
     return read_table(spark, root, "trips").select("VendorID", "RatecodeID", "payment_type").distinct()
 
 
@@ -292,6 +303,7 @@ def trip_sample(
     with_replacement: bool = False,
     seed: int = 42,
 ) -> DataFrame:
+    """A seeded Bernoulli (or with-replacement) sample of trips for cheap tuning and inspection."""
     return read_table(spark, root, "trips").sample(with_replacement, fraction, seed)
 
 

@@ -233,4 +233,5 @@ def decode_post_messages(messages: DataFrame) -> DataFrame:
 
 
 def post_words(text: Column) -> Column:
+    """Whitespace-separated words of a post text (Unicode white space separates)."""
     return words_whitespace(text)

@@ -8,6 +8,7 @@ from farelane.session import use_utc
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of table ``name`` below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -101,6 +101,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
 
 
 def read_append(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Everything an append-mode stream has written so far."""
     return spark.read.parquet(paths.output)
 
 
