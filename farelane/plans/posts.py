@@ -208,11 +208,11 @@ def trending_words_per_window(spark: SparkSession, root: str, k: int = 5) -> Dat
 # among the words updated in W (with their new totals) and the top k stated
 # at the window before. Merging "top k of a union" is associative, so the
 # standings are computed hierarchically: each window contributes its k best
-# updated words; windows are grouped into hourly blocks; a fold over the
-# blocks' summaries (k rows per hour of event time) gives each block's
+# updated words; windows are grouped into daily blocks; a fold over the
+# blocks' summaries (k rows per day of event time) gives each block's
 # starting standing, and every block then folds its own windows in parallel.
 
-BLOCK = "1 hour"
+BLOCK_SECONDS = 86_400
 
 
 def _merge_top(rows: list[tuple[str, int]], k: int) -> list[tuple[str, int]]:
@@ -223,34 +223,46 @@ def _merge_top(rows: list[tuple[str, int]], k: int) -> list[tuple[str, int]]:
     return sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
 
 
-def cumulative_word_totals(window_counts: DataFrame) -> DataFrame:
+def cumulative_word_totals(window_counts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Each word's total over this and all earlier windows, for the windows where it occurs."""
-    chunk = F.floor(F.unix_seconds("w_start") / F.lit(3600)).cast("long")
+    chunk = F.floor(F.unix_seconds("w_start") / F.lit(block_seconds)).cast("long")
     return running_sum(window_counts, ["word"], ["w_start"], "count", "total", chunk).withColumn(
         "total", F.col("total").cast("long")
     )
 
 
-def cumulative_top_words(window_counts: DataFrame, windows: DataFrame, k: int = 5) -> DataFrame:
+def cumulative_top_words(
+    window_counts: DataFrame, windows: DataFrame, k: int = 5, block_seconds: int = BLOCK_SECONDS
+) -> DataFrame:
     """Top k words since the start, stated for every window (see the section comment above)."""
-    totals = cumulative_word_totals(window_counts)
+    totals = cumulative_word_totals(window_counts, block_seconds)
     updated_top = ranked_top_k_per_group(
         totals, ["w_start"], [F.col("total").desc(), F.col("word").asc()], k
     ).select("w_start", "word", "total")
-    block = F.date_trunc("hour", F.col("w_start")).alias("block")
+    block = F.floor(F.unix_seconds("w_start") / F.lit(block_seconds)).cast("long").alias("block")
     cands = updated_top.select(block, "w_start", "word", "total")
 
     block_summary = cands.groupBy("block").applyInPandas(
-        lambda pdf: _summarise_block(pdf, k), "block timestamp, word string, total long"
+        lambda pdf: _summarise_block(pdf, k), "block long, word string, total long"
     )
     starts = block_summary.groupBy(F.lit(0).alias("_all")).applyInPandas(
-        lambda pdf: _block_starts(pdf, k), "block timestamp, word string, total long"
+        lambda pdf: _block_starts(pdf, k), "block long, word string, total long"
     )
-    wins = windows.select(block, "w_start", "w_end").distinct()
+    no_ts = F.lit(None).cast("timestamp")
     feed = (
-        cands.select("block", "w_start", F.lit(None).cast("timestamp").alias("w_end"), "word", "total", F.lit(1).alias("kind"))
-        .unionByName(starts.select("block", F.lit(None).cast("timestamp").alias("w_start"), F.lit(None).cast("timestamp").alias("w_end"), "word", "total", F.lit(0).alias("kind")))
-        .unionByName(wins.select("block", "w_start", "w_end", F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("total"), F.lit(2).alias("kind")))
+        cands.select("block", "w_start", no_ts.alias("w_end"), "word", "total", F.lit(1).alias("kind"))
+        .unionByName(
+            starts.select("block", no_ts.alias("w_start"), no_ts.alias("w_end"), "word", "total", F.lit(0).alias("kind"))
+        )
+        .unionByName(
+            windows.select(block, "w_start", "w_end")
+            .distinct()
+            .select(
+                "block", "w_start", "w_end",
+                F.lit(None).cast("string").alias("word"), F.lit(None).cast("long").alias("total"),
+                F.lit(2).alias("kind"),
+            )
+        )
     )
     return feed.groupBy("block").applyInPandas(
         lambda pdf: _fold_block(pdf, k), "w_start timestamp, w_end timestamp, rank int, word string, count long"
@@ -258,12 +270,13 @@ def cumulative_top_words(window_counts: DataFrame, windows: DataFrame, k: int =
 
 
 def _summarise_block(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+    """The block's k best candidates (the block's contribution to later standings)."""
     top = _merge_top(list(zip(pdf["word"], pdf["total"])), k)
     return pd.DataFrame({"block": [pdf["block"].iloc[0]] * len(top), "word": [w for w, _ in top], "total": [c for _, c in top]})
 
 
 def _block_starts(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    # Standing at the start of every block: merge of all earlier blocks' summaries.
+    """Standing at the start of every block: the merge of all earlier blocks' summaries."""
     out_b, out_w, out_c = [], [], []
     standing: list[tuple[str, int]] = []
     for b, grp in pdf.sort_values("block").groupby("block", sort=True):
@@ -276,15 +289,27 @@ def _block_starts(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def _fold_block(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-    standing = _merge_top(list(zip(pdf.loc[pdf.kind == 0, "word"], pdf.loc[pdf.kind == 0, "total"])), k)
-    cands = pdf[pdf.kind == 1]
-    by_window = {w: list(zip(g["word"], g["total"])) for w, g in cands.groupby("w_start")}
-    rows = []
-    for _, win in pdf[pdf.kind == 2].sort_values("w_start").iterrows():
-        standing = _merge_top(standing + by_window.get(win["w_start"], []), k)
+    """Fold the block's windows in time order, starting from the block's incoming standing."""
+    kind = pdf["kind"].to_numpy()
+    start = pdf[kind == 0]
+    standing = _merge_top(list(zip(start["word"], start["total"])), k)
+    by_window: dict = {}
+    cands = pdf[kind == 1]
+    for w, word, total in zip(cands["w_start"], cands["word"], cands["total"]):
+        by_window.setdefault(w, []).append((word, total))
+    wins = pdf[kind == 2].sort_values("w_start")
+    out_s, out_e, out_r, out_w, out_c = [], [], [], [], []
+    for w_start, w_end in zip(wins["w_start"], wins["w_end"]):
+        fresh = by_window.get(w_start)
+        if fresh:
+            standing = _merge_top(standing + fresh, k)
         for rank, (word, count) in enumerate(standing, 1):
-            rows.append((win["w_start"], win["w_end"], rank, word, count))
-    return pd.DataFrame(rows, columns=["w_start", "w_end", "rank", "word", "count"])
+            out_s.append(w_start)
+            out_e.append(w_end)
+            out_r.append(rank)
+            out_w.append(word)
+            out_c.append(count)
+    return pd.DataFrame({"w_start": out_s, "w_end": out_e, "rank": out_r, "word": out_w, "count": out_c})
 
 
 def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
