@@ -116,13 +116,3 @@ def column_profile(
         ]
     )
     return wide.select(F.inline(rows))
-
-
-def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
-    """Each row gets the sum of ``value`` over its key's rows up to and including itself."""
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return df.withColumn(out, F.sum(F.col(value).cast("double")).over(w))
