@@ -325,8 +325,14 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
     aggregation state lives in the checkpoint, so a restart does not count a
     message twice.
     """
-    paths = StreamPaths.under(new_work_dir(spark, "stream_word_count"))
-    posts = posts_of(stream_table(spark, root, "posts"))
+    return word_counts_restated(stream_table(spark, root, "posts"), new_work_dir(spark, "stream_word_count"))
+
+
+def word_counts_restated(messages: DataFrame, folder: str) -> DataFrame:
+    """Drain a post-message stream into all-time token counts (complete mode), resumable from ``folder``."""
+    spark = messages.sparkSession
+    paths = StreamPaths.under(folder)
+    posts = posts_of(messages)
     counts = (
         posts.select(F.explode(F.split(F.col("data.text"), " ", -1)).alias("word"))
         .groupBy("word")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farelane.operators.relational import broadcast_bounded
 from farelane.session import new_work_dir
 from farelane.sources.messages import ARRAY_TOPIC, TRIP_FIELD_NAMES, decode_trip_messages, encode_trip_messages
-from farelane.sources.sinks import write_batch
+from farelane.sources.sinks import write_batch_once
 from farelane.sources.tables import read_table, stream_table
 from farelane.streaming.runner import StreamPaths, drain_append, drain_batches, read_append, read_updates
 
@@ -31,29 +31,41 @@ def unique_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
 def ingest_batches(trips_path: str, quarantine_path: str):
     """foreachBatch handler writing decoded trips and quarantined envelopes.
 
-    Both outputs are keyed by batch id and overwritten on replay, so a
-    restarted job adds each message exactly once.
+    Both outputs are keyed by batch id and a replayed batch finds them
+    committed, so a restarted job adds each message exactly once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, bad = decode_trip_messages(batch)
-        write_batch(good, trips_path, batch_id)
-        write_batch(bad, quarantine_path, batch_id)
+        write_batch_once(good, trips_path, batch_id)
+        write_batch_once(bad, quarantine_path, batch_id)
         batch.unpersist()
 
     return handle
 
 
-def trip_feed_ingest(spark: SparkSession, root: str, dedup_delay: str | None = None) -> DataFrame:
-    """Decode both trip topics into a trip table, quarantining bad messages."""
-    folder = new_work_dir(spark, "trip_feed_ingest")
+def ingest_trip_messages(messages: DataFrame, folder: str, dedup_delay: str | None = None) -> DataFrame:
+    """Drain a trip-message stream into ``folder``/trips and ``folder``/quarantine.
+
+    Started again on the same folder, the job resumes from its checkpoint:
+    source progress and the de-duplication state are restored and replayed
+    batches find their output committed.
+    """
+    spark = messages.sparkSession
     paths = StreamPaths.under(folder)
-    stream = unique_messages(stream_table(spark, root, "trip_feed"), dedup_delay)
+    stream = unique_messages(messages, dedup_delay)
     drain_batches(stream, paths, "append", ingest_batches(f"{folder}/trips", f"{folder}/quarantine"))
     return spark.read.parquet(f"{folder}/trips").select(*MESSAGE_KEY, *TRIP_FIELD_NAMES)
 
 
+def trip_feed_ingest(spark: SparkSession, root: str, dedup_delay: str | None = None) -> DataFrame:
+    """Decode both trip topics into a trip table, quarantining bad messages."""
+    return ingest_trip_messages(
+        stream_table(spark, root, "trip_feed"), new_work_dir(spark, "trip_feed_ingest"), dedup_delay
+    )
+
+
 def _array_trips(spark: SparkSession, root: str) -> DataFrame:
     feed = stream_table(spark, root, "trip_feed").where(F.col("topic") == ARRAY_TOPIC)
     good, _ = decode_trip_messages(unique_messages(feed))
@@ -90,24 +102,31 @@ def trip_stream_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
     return read_append(spark, paths).select("tpep_pickup_datetime", "PULocationID", "total_amount", "pickup_zone")
 
 
-def stream_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Running revenue and trip count per pickup location, emitted as updates."""
-    paths = StreamPaths.under(new_work_dir(spark, "stream_zone_revenue"))
-    totals = (
-        stream_table(spark, root, "trips")
-        .groupBy("PULocationID")
-        .agg(F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips"))
+def zone_revenue_updates(trips: DataFrame, folder: str) -> DataFrame:
+    """Drain a trip stream into running revenue per pickup location (update mode)."""
+    paths = StreamPaths.under(folder)
+    totals = trips.groupBy("PULocationID").agg(
+        F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips")
     )
     drain_batches(totals, paths, "update")
-    return read_updates(spark, paths, ["PULocationID"]).select("PULocationID", "revenue", "trips")
+    return read_updates(trips.sparkSession, paths, ["PULocationID"]).select("PULocationID", "revenue", "trips")
+
+
+def stream_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Running revenue and trip count per pickup location, emitted as updates."""
+    return zone_revenue_updates(stream_table(spark, root, "trips"), new_work_dir(spark, "stream_zone_revenue"))
+
+
+def first_seen_codes(trips: DataFrame, folder: str) -> DataFrame:
+    """Drain a trip stream, emitting each (VendorID, payment_type) pair once."""
+    paths = StreamPaths.under(folder)
+    drain_append(trips.select("VendorID", "payment_type").dropDuplicates(), paths)
+    return read_append(trips.sparkSession, paths)
 
 
 def stream_distinct_trip_codes(spark: SparkSession, root: str) -> DataFrame:
     """Each (VendorID, payment_type) pair once, the first time it appears."""
-    paths = StreamPaths.under(new_work_dir(spark, "stream_distinct_trip_codes"))
-    pairs = stream_table(spark, root, "trips").select("VendorID", "payment_type").dropDuplicates()
-    drain_append(pairs, paths)
-    return read_append(spark, paths)
+    return first_seen_codes(stream_table(spark, root, "trips"), new_work_dir(spark, "stream_distinct_trip_codes"))
 
 
 def trip_message_encoding(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
