@@ -45,8 +45,11 @@ def running_sum(
     totals = rows.groupBy(*keys, _CHUNK).agg(F.sum(v).alias("_chunk_sum"))
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_chunk_sum").over(before), F.lit(0.0)))
+    # The rows are already partitioned and sorted by (key, chunk) for the
+    # window, so a merge join moves only the per-chunk table; it grows with
+    # keys x chunks, so it is never broadcast on an estimate.
     return (
-        rows.join(offsets.select(*keys, _CHUNK, "_offset"), [*keys, _CHUNK], "inner")
+        rows.join(offsets.select(*keys, _CHUNK, "_offset").hint("merge"), [*keys, _CHUNK], "inner")
         .withColumn(out, F.col("_offset") + F.col("_in_chunk"))
         .drop(_CHUNK, "_in_chunk", "_offset")
     )
@@ -79,7 +82,9 @@ def running_sum_with_reset(
     prev_chunk = Window.partitionBy(*keys).orderBy(_CHUNK)
     per_chunk = per_chunk.withColumn("_carry_prev_us", F.lag("_last_us").over(prev_chunk))
 
-    rows = rows.join(per_chunk.select(*keys, _CHUNK, "_carry_prev_us"), [*keys, _CHUNK], "inner")
+    rows = rows.join(
+        per_chunk.select(*keys, _CHUNK, "_carry_prev_us").hint("merge"), [*keys, _CHUNK], "inner"
+    )
     prev_us = F.coalesce(F.col("_prev_us"), F.col("_carry_prev_us"))
     restart = prev_us.isNull() | ((F.unix_micros(F.col(ts)) - prev_us) > gap_us)
     rows = rows.withColumn("_base", F.when(restart, F.col("_s") - F.col(value).cast("double")))
@@ -94,7 +99,9 @@ def running_sum_with_reset(
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     all_chunks = per_chunk.select(*keys, _CHUNK).join(chunk_base, [*keys, _CHUNK], "left")
     all_chunks = all_chunks.withColumn("_carry_base", F.last("_chunk_base", ignorenulls=True).over(before))
-    rows = rows.join(all_chunks.select(*keys, _CHUNK, "_carry_base"), [*keys, _CHUNK], "inner")
+    rows = rows.join(
+        all_chunks.select(*keys, _CHUNK, "_carry_base").hint("merge"), [*keys, _CHUNK], "inner"
+    )
     base = F.coalesce(F.col("_base_in_chunk"), F.col("_carry_base"), F.lit(0.0))
     return rows.withColumn(out, F.col("_s") - base).drop(
         _CHUNK, "_s", "_prev_us", "_carry_prev_us", "_base", "_base_in_chunk", "_carry_base"
