@@ -183,22 +183,30 @@ def _ko_post_stream(spark: SparkSession, root: str) -> DataFrame:
     return posts.withWatermark("created_ts", DELAY)
 
 
-def _distinct_text_table(spark: SparkSession, root: str, slide: str | None, job: str) -> DataFrame:
-    """Stream ko posts into a (window, text) -> copies table kept current by updates."""
-    paths = StreamPaths.under(new_work_dir(spark, job))
+def _distinct_text_table(
+    spark: SparkSession, root: str, slide: str | None, job: str, folder: str | None = None
+) -> DataFrame:
+    """Stream ko posts into a (window, text) -> copies table kept current by updates.
+
+    Given the ``folder`` of an earlier run, the stream resumes from its
+    checkpoint and keeps adding to the same table.
+    """
+    paths = StreamPaths.under(folder or new_work_dir(spark, job))
     counts = distinct_texts_per_window(with_window(_ko_post_stream(spark, root), WINDOW, slide))
     drain_batches(counts, paths, "update")
     return read_updates(spark, paths, ["w_start", "text"]).select("w_start", "w_end", "text", "copies")
 
 
-def window_distinct_posts(spark: SparkSession, root: str, slide: str | None = None) -> DataFrame:
+def window_distinct_posts(
+    spark: SparkSession, root: str, slide: str | None = None, folder: str | None = None
+) -> DataFrame:
     """Distinct ko post texts per 10 s window with their copy counts, kept by a stream."""
-    return _distinct_text_table(spark, root, slide, "window_distinct_posts")
+    return _distinct_text_table(spark, root, slide, "window_distinct_posts", folder)
 
 
-def trending_words_per_window(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+def trending_words_per_window(spark: SparkSession, root: str, k: int = 5, folder: str | None = None) -> DataFrame:
     """Top words of each 10 s window, counted over the window's distinct texts."""
-    distinct = _distinct_text_table(spark, root, None, "trending_per_window")
+    distinct = _distinct_text_table(spark, root, None, "trending_per_window", folder)
     return top_words(window_word_counts(distinct), k)
 
 
@@ -312,9 +320,13 @@ def _fold_block(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
     return pd.DataFrame({"w_start": out_s, "w_end": out_e, "rank": out_r, "word": out_w, "count": out_c})
 
 
-def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """Top words since the job began, stated at the end of each 10 s window."""
-    distinct = _distinct_text_table(spark, root, None, "trending_cumulative")
+def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5, folder: str | None = None) -> DataFrame:
+    """Top words since the job began, stated at the end of each 10 s window.
+
+    The de-duplicated (window, text) table behind the totals lives in the
+    stream's folder; resumed on the same ``folder``, totals continue from it.
+    """
+    distinct = _distinct_text_table(spark, root, None, "trending_cumulative", folder)
     return cumulative_top_words(window_word_counts(distinct), distinct, k)
 
 

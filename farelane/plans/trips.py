@@ -307,6 +307,28 @@ def trip_sample(
     return read_table(spark, root, "trips").sample(with_replacement, fraction, seed)
 
 
+def trip_duration_by_zone(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Trip duration per pickup location and hour over cleaned trips, for dispatch planning.
+
+    Only trips whose drop-off follows the pickup count. Minutes are averaged
+    exactly; the median and 90th percentile come from mergeable sketches, so
+    a hot location never gathers its rows in one task.
+    """
+    minutes = (F.unix_micros("tpep_dropoff_datetime") - F.unix_micros("tpep_pickup_datetime")) / F.lit(60e6)
+    trips = clean_trips(read_table(spark, root, "trips")).where(
+        F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime")
+    )
+    q = F.percentile_approx(minutes, [0.5, 0.9], accuracy)
+    return (
+        trips.groupBy("PULocationID", F.hour("tpep_pickup_datetime").alias("pickup_hour"))
+        .agg(F.count(F.lit(1)).alias("trips"), F.avg(minutes).alias("mean_minutes"), q.alias("q"))
+        .select(
+            "PULocationID", "pickup_hour", "trips", "mean_minutes",
+            F.col("q")[0].alias("p50_minutes"), F.col("q")[1].alias("p90_minutes"),
+        )
+    )
+
+
 def zone_pair_top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k busiest (pickup, drop-off) location pairs of each pickup month, with revenue.
 

@@ -27,6 +27,7 @@ def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     """
     return df.select("*", F.explode(F.array(parsed)).alias(name))
 
+
 # --------------------------------------------------------------------- trips
 
 # The 18 trip fields in message (and table) order, with their types.

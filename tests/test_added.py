@@ -21,3 +21,28 @@ CASES = [
 def test_matches_sql(spark, request, folder, fn, sql):
     root = request.getfixturevalue(folder)
     assert_same(fn(spark, root), root, sql)
+
+
+def test_trip_duration_by_zone_quantiles(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    got = {(r.PULocationID, r.pickup_hour): r for r in T.trip_duration_by_zone(spark, sf001).collect()}
+    minutes = (F.unix_micros("tpep_dropoff_datetime") - F.unix_micros("tpep_pickup_datetime")) / F.lit(60e6)
+    rows = (
+        T.trip_cleaning(spark, sf001)
+        .where(F.col("tpep_dropoff_datetime") > F.col("tpep_pickup_datetime"))
+        .groupBy("PULocationID", F.hour("tpep_pickup_datetime").alias("h"))
+        .agg(F.sort_array(F.collect_list(minutes)).alias("m"))
+        .collect()
+    )
+    assert len(rows) == len(got)
+    for r in rows:
+        g = got[(r.PULocationID, r.h)]
+        n = len(r.m)
+        assert g.trips == n and abs(g.mean_minutes - sum(r.m) / n) < 1e-6
+        for q, v in ((0.5, g.p50_minutes), (0.9, g.p90_minutes)):
+            exact = max(1, math.ceil(q * n))
+            ranks = [i + 1 for i, x in enumerate(r.m) if abs(x - v) < 1e-9]
+            assert ranks and min(abs(k - exact) for k in ranks) <= max(1, 0.01 * n)
