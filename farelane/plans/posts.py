@@ -27,6 +27,7 @@ from farelane.streaming.runner import (
 )
 
 CLEAN_POSTS_TOPIC = "clean-posts"
+RELAY_TOPIC = "tweets-relay"
 TRENDING_LANG = "ko"
 WINDOW = "10 seconds"
 DELAY = "5 seconds"
@@ -166,16 +167,20 @@ def relay_payloads(messages: DataFrame, mode: str = "verbatim") -> DataFrame:
     raise ValueError("mode must be 'verbatim' or 'typed'")
 
 
-def post_topic_relay(spark: SparkSession, root: str, mode: str = "verbatim") -> DataFrame:
+def post_topic_relay(
+    spark: SparkSession, root: str, mode: str = "verbatim", target_topic: str = RELAY_TOPIC
+) -> DataFrame:
     """Copy post messages to another topic as a resumable stream.
 
-    The stream's checkpoint records the source position, so a restarted relay
-    continues after the last committed batch without loss or repeats.
+    Messages land under ``target_topic`` in the envelope shape (one folder
+    per topic). The stream's checkpoint records the source position, so a
+    restarted relay continues after the last committed batch without loss
+    or repeats.
     """
     paths = StreamPaths.under(new_work_dir(spark, f"post_relay_{mode}"))
-    stream = relay_payloads(stream_table(spark, root, "posts"), mode)
-    drain_append(stream, paths)
-    return read_append(spark, paths).select("offset", "value")
+    stream = relay_payloads(stream_table(spark, root, "posts"), mode).withColumn("topic", F.lit(target_topic))
+    drain_append(stream, paths, partition_by=["topic"])
+    return read_append(spark, paths).where(F.col("topic") == target_topic).select("offset", "value")
 
 
 def _ko_post_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,7 @@ def test_ranked_by_name_length(spark, sf01):
 
 
 def test_digits_to_long_edges(spark):
+    # Ticker texts made up for the test, including signs, points and Arabic-Indic digits.
     df = spark.createDataFrame(
         [("005930",), ("-1.5",), ("abc",), (None,), ("99999999999999999999",), ("١٢3",), ("$1,023",)],
         "t string",
