@@ -133,3 +133,31 @@ def test_korean_query_columns(spark, sf001):
     df = P.payment_amount_korean(spark, sf001, suffix="원")
     assert df.columns == ["partition", "offset", "amount", "amount_korean"]
     assert df.where(F.col("amount") > 0).where(~F.col("amount_korean").endswith("원")).count() == 0
+
+
+def _spell(n: int) -> str:
+    digits = "일이삼사오육칠팔구"
+    places = ["", "십", "백", "천"]
+    groups = ["", "만", "억", "조"]
+    out = []
+    s = str(n)
+    for g in range((len(s) + 3) // 4 - 1, -1, -1):
+        chunk = s[max(0, len(s) - 4 * (g + 1)): len(s) - 4 * g]
+        text = "".join(
+            digits[int(d) - 1] + places[len(chunk) - 1 - i] for i, d in enumerate(chunk) if d != "0"
+        )
+        if text:
+            out.append(text + groups[g])
+    return "".join(out)
+
+
+def test_korean_amounts_brute_force(spark, odd):
+    rows = P.payment_amount_korean(spark, odd, suffix="원").collect()
+    assert rows
+    for r in rows:
+        if r.amount is None or r.amount >= 10**16:
+            assert r.amount_korean is None
+        elif r.amount <= 0:
+            assert r.amount_korean == ""
+        else:
+            assert r.amount_korean == _spell(r.amount) + "원", r.amount
