@@ -151,6 +151,23 @@ def posts_local_time(spark: SparkSession, root: str, zone: str = "Asia/Seoul") -
     )
 
 
+def post_arrival_lateness(spark: SparkSession, root: str, delay_seconds: int = 5) -> DataFrame:
+    """How late posts land after their creation time, per language tag.
+
+    Counts posts, those landing more than ``delay_seconds`` after creation
+    (candidates to miss a watermark of that delay), and the mean and largest
+    lateness in seconds: the figures for choosing a watermark delay.
+    """
+    posts = posts_of(read_table(spark, root, "posts"))
+    late = (F.unix_micros("timestamp") - F.unix_micros("created_ts")) / F.lit(1e6)
+    return posts.groupBy(F.col("data.lang").alias("lang")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(late > delay_seconds).alias("late_posts"),
+        F.avg(late).alias("mean_lateness_s"),
+        F.max(late).alias("max_lateness_s"),
+    )
+
+
 def relay_payloads(messages: DataFrame, mode: str = "verbatim") -> DataFrame:
     """Payloads for the relay: the input bytes, or a typed re-encoding of decodable posts."""
     if mode == "verbatim":
@@ -448,6 +465,24 @@ UNION ALL SELECT "offset", 'original_with_image', text FROM w WHERE has_image AN
 UNION ALL SELECT "offset", 'text_only', text FROM w WHERE NOT has_image
 """
 
+POST_ARRIVAL_LATENESS_SQL = """
+WITH raw AS (
+  SELECT "timestamp", decode(value) AS v FROM posts
+), j AS (
+  SELECT "timestamp", CASE WHEN json_valid(v) THEN v ELSE '{}' END AS v FROM raw
+), d AS (
+  SELECT "timestamp", v ->> '$.data.lang' AS lang, TRY_CAST(v ->> '$.data.created_at' AS TIMESTAMPTZ) AS created_ts
+  FROM j
+  WHERE json_type(v, '$.data') = 'OBJECT' AND json_type(v, '$.data.text') = 'VARCHAR'
+    AND json_type(v, '$.data.created_at') = 'VARCHAR'
+), l AS (
+  SELECT lang, (epoch_us("timestamp") - epoch_us(created_ts)) / 1e6 AS late FROM d
+)
+SELECT lang, count(*) AS posts, count(*) FILTER (WHERE late > 5) AS late_posts,
+       avg(late) AS mean_lateness_s, max(late) AS max_lateness_s
+FROM l GROUP BY lang
+"""
+
 POSTS_IN_LANGUAGE_SQL = _DECODED_POSTS + """
 SELECT "offset", text, created_ts FROM posts_decoded WHERE lang = 'ko'
 """

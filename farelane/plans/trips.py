@@ -329,6 +329,25 @@ def trip_duration_by_zone(spark: SparkSession, root: str, accuracy: int = 10_000
     )
 
 
+def tip_rate_by_payment_borough(spark: SparkSession, root: str) -> DataFrame:
+    """Tips as a share of the fare per payment label and pickup borough, over cleaned trips.
+
+    Only trips with a positive fare count. Shows where and how tips are
+    recorded (cash tips, for example, are not).
+    """
+    trips = clean_trips(read_table(spark, root, "trips")).where(F.col("fare_amount") > 0)
+    boroughs = broadcast_bounded(zone_borough(read_table(spark, root, "zones")))
+    joined = trips.join(boroughs, trips.PULocationID == boroughs.LocationID, "left")
+    return joined.groupBy("payment_type", F.col("Borough").alias("pickup_borough")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.col("tip_amount") / F.col("fare_amount")).alias("mean_tip_rate"),
+        F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+    ).select(
+        "payment_type", payment_label("payment_type").alias("payment_label"), "pickup_borough",
+        "trips", "tipped_trips", "mean_tip_rate",
+    )
+
+
 def zone_pair_top_routes(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k busiest (pickup, drop-off) location pairs of each pickup month, with revenue.
 
@@ -488,6 +507,19 @@ FROM trips t JOIN zones z ON t.PULocationID = z.LocationID
 WHERE t.trip_distance >= 10 AND z.service_zone = 'Airports'
 """
 
+TIP_RATE_BY_PAYMENT_BOROUGH_SQL = f"""
+WITH b AS (SELECT LocationID, min(Borough) AS Borough FROM zones GROUP BY LocationID)
+SELECT t.payment_type,
+       CASE t.payment_type WHEN 1 THEN 'Credit Card' WHEN 2 THEN 'Cash' WHEN 3 THEN 'No Charge'
+            WHEN 4 THEN 'Dispute' WHEN 5 THEN 'Unknown' WHEN 6 THEN 'Voided Trip' END AS payment_label,
+       b.Borough AS pickup_borough, count(*) AS trips,
+       count(*) FILTER (WHERE t.tip_amount > 0) AS tipped_trips,
+       avg(t.tip_amount / t.fare_amount) AS mean_tip_rate
+FROM trips t LEFT JOIN b ON t.PULocationID = b.LocationID
+WHERE {_ANALYSIS_CLEAN} AND t.fare_amount > 0
+GROUP BY t.payment_type, b.Borough
+"""
+
 ZONE_PAIR_TOP_ROUTES_SQL = f"""
 WITH p AS (
   SELECT timezone('UTC', date_trunc('month', timezone('UTC', tpep_pickup_datetime))) AS month,

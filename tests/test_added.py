@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farelane.plans import payments as P
+from farelane.plans import posts as PO
 from farelane.plans import ratings as R
 from farelane.plans import trips as T
 from tests.oracle import assert_same
@@ -13,6 +14,8 @@ CASES = [
     (T.zone_pair_top_routes, T.ZONE_PAIR_TOP_ROUTES_SQL),
     (P.payment_daily_method_mix, P.PAYMENT_DAILY_METHOD_MIX_SQL),
     (R.rating_by_genre_month, R.RATING_BY_GENRE_MONTH_SQL),
+    (T.tip_rate_by_payment_borough, T.TIP_RATE_BY_PAYMENT_BOROUGH_SQL),
+    (PO.post_arrival_lateness, PO.POST_ARRIVAL_LATENESS_SQL),
 ]
 
 
