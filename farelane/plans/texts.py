@@ -25,19 +25,17 @@ def word_count(lines: DataFrame, text: str = "text") -> DataFrame:
 
 
 def lower_tokens(text: Column | str) -> Column:
-    """Lower-case and split at each white-space character; trailing empty pieces dropped."""
+    """Lower-case and split at each white-space character; trailing empty pieces dropped.
+
+    Matches Java's ``String.split``: empty pieces between adjacent white space
+    stay, the run of empty pieces at the end goes, and a text without any
+    white space (even an empty one) is its own single piece. Linear in the text.
+    """
     c = F.col(text) if isinstance(text, str) else text
     pieces = F.split(F.lower(c), r"\s", -1)
-    # Drop the run of empty pieces at the end, as Java's String.split does.
-    keep = F.aggregate(
-        F.reverse(pieces),
-        F.struct(F.lit(True).alias("trailing"), F.array().cast("array<string>").alias("acc")),
-        lambda st, x: F.when(
-            st["trailing"] & (x == ""), st
-        ).otherwise(F.struct(F.lit(False).alias("trailing"), F.concat(F.array(x), st["acc"]).alias("acc"))),
-    )
-    # A text with no white space at all is its own single piece, even when empty.
-    return F.when(F.lower(c) == "", F.array(F.lit(""))).otherwise(keep["acc"])
+    last = F.array_max(F.transform(pieces, lambda x, i: F.when(x != "", i + 1).otherwise(F.lit(0))))
+    kept = F.when(last > 0, F.slice(pieces, F.lit(1), last)).otherwise(F.array().cast("array<string>"))
+    return F.when(F.lower(c) == "", F.array(F.lit(""))).otherwise(kept)
 
 
 def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:

@@ -27,6 +27,39 @@ def test_matches_sql(spark, request, folder, fn, sql):
     assert_same(fn(spark, root), root, sql)
 
 
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Reference 32-bit MurmurHash3 (x86) as a signed int, written out plainly."""
+    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+    h = seed & mask
+    blocks = len(data) // 4
+    for i in range(blocks):
+        k = int.from_bytes(data[4 * i : 4 * i + 4], "little")
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        k = (k * c2) & mask
+        h ^= k
+        h = ((h << 13) | (h >> 19)) & mask
+        h = (h * 5 + 0xE6546B64) & mask
+    tail = data[4 * blocks :]
+    if tail:
+        k = int.from_bytes(tail, "little")
+        k = (k * c1) & mask
+        k = ((k << 15) | (k >> 17)) & mask
+        k = (k * c2) & mask
+        h ^= k
+    h ^= len(data)
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & mask
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & mask
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def reference_slot(token: str) -> int:
+    return murmur3_32(token.encode("utf-8")) % X.HASH_SLOTS
+
+
 def test_term_features_match_brute_force(spark, odd):
     rows = {r.doc_id: r for r in X.snippet_term_features(spark, odd).collect()}
     for s in spark.read.parquet(f"{odd}/snippets.parquet").collect():
@@ -37,14 +70,21 @@ def test_term_features_match_brute_force(spark, odd):
             toks = []
         got = rows[s.doc_id]
         assert got.tokens == toks
-        c = Counter(X.term_slot(t) for t in toks)
+        c = Counter(reference_slot(t) for t in toks)
         assert got.indices == sorted(c)
         assert got.counts == [float(c[i]) for i in sorted(c)]
 
 
-def test_murmur3_known_values():
-    # Slots that Spark's HashingTF gives for these words (262,144 slots).
-    assert [X.term_slot(w) for w in ["a", "spark", "shuffle", "dataframe", ""]] == [
+def test_slots_match_hashing_tf(spark):
+    from pyspark.ml.feature import HashingTF
+
+    # Words of every byte length modulo 4, including multi-byte UTF-8 and the empty word.
+    words = ["a", "ab", "abc", "abcd", "spark", "shuffle", "dataframe", "갊", "갊a", "ünïcødé", "", "executor1"]
+    df = spark.createDataFrame([([w], w) for w in words], "t array<string>, w string")
+    tf = HashingTF(inputCol="t", outputCol="f", numFeatures=X.HASH_SLOTS).transform(df)
+    for r in tf.select("w", "f").collect():
+        assert X.term_slot(r.w) == r.f.indices[0] == reference_slot(r.w), r.w
+    assert [reference_slot(w) for w in ["a", "spark", "shuffle", "dataframe", ""]] == [
         107107, 173558, 125457, 27193, 249180
     ]
 
