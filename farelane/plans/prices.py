@@ -1,30 +1,20 @@
 """Timed prices per name: event-time windows, running totals and keyed state.
 
-Window jobs run in append mode: a window is emitted once, after the
-watermark passes its end, and its state is then dropped. When a bounded
-replay ends, the windows still open at the final watermark are closed by
-:func:`close_open_windows`, which reads only the rows that can belong to them.
+The window jobs use :mod:`farelane.streaming.windows` (each window emitted
+once in append mode; windows still open when a bounded replay ends are
+closed from their rows) and the keyed totals :mod:`farelane.streaming.state`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from farelane.operators.running import minute_chunk, running_sum, running_sum_with_reset
 from farelane.session import new_work_dir
 from farelane.sources.tables import read_table, stream_table
-from farelane.streaming.runner import (
-    DEFAULT_TIMEOUT,
-    StreamPaths,
-    drain_append,
-    read_append,
-    read_parquet_or_empty,
-)
+from farelane.streaming import state, windows
+from farelane.streaming.runner import DEFAULT_TIMEOUT, StreamPaths, drain_append, read_append
 
 DELAY = "3 seconds"
 DELAY_SECONDS = 3
@@ -36,72 +26,14 @@ def valid_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.where(F.col("name").isNotNull() & F.col("price").isNotNull())
 
 
-def window_sums(ticks: DataFrame, window: F.Column) -> DataFrame:
+def window_sums(ticks: DataFrame, window: Column) -> DataFrame:
     """Sum (as double) and count of prices per name and event-time window."""
-    return (
-        ticks.groupBy("name", window.alias("w"))
-        .agg(F.sum(F.col("price").cast("double")).alias("total"), F.count(F.lit(1)).alias("ticks"))
-        .select("name", F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), "total", "ticks")
-    )
+    return windows.window_sums(ticks, ["name"], "price", window)
 
 
-def window_spec(kind: str, size: str, slide: str | None = None) -> F.Column:
+def window_spec(kind: str, size: str, slide: str | None = None) -> Column:
     """The window column of a tumbling, sliding or session window on ``ts``."""
-    if kind == "tumbling":
-        return F.window("ts", size)
-    if kind == "sliding":
-        return F.window("ts", size, slide)
-    if kind == "session":
-        return F.session_window("ts", size)
-    raise ValueError(kind)
-
-
-def _run_windows(stream: DataFrame, paths: StreamPaths, timeout: int) -> str | None:
-    """Drain a windowed aggregation in append mode; return the final watermark."""
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not q.awaitTermination(timeout):
-        q.stop()
-        raise TimeoutError("window stream did not drain")
-    if q.exception() is not None:
-        raise q.exception()
-    progress = q.recentProgress
-    marks = [p.get("eventTime", {}).get("watermark") for p in progress if p.get("eventTime")]
-    return marks[-1] if marks else None
-
-
-def close_open_windows(
-    spark: SparkSession,
-    ticks: DataFrame,
-    emitted: DataFrame,
-    kind: str,
-    size: str,
-    slide: str | None,
-    watermark: str | None,
-) -> DataFrame:
-    """Windows a bounded replay left open at its final watermark, from their rows only.
-
-    Tumbling and sliding windows ending after the watermark hold only rows
-    later than ``watermark - size``; a scan with that filter computes them.
-    An open session of a name holds only rows later than the end of that
-    name's last emitted session.
-    """
-    wm = F.lit(watermark or "0001-01-01T00:00:00Z").cast("timestamp")
-    if kind in ("tumbling", "sliding"):
-        size_expr = F.expr(f"INTERVAL {size}")
-        tail = ticks.where(F.col("ts") > wm - size_expr)
-        return window_sums(tail, window_spec(kind, size, slide)).where(F.col("w_end") > wm)
-    last_end = emitted.groupBy("name").agg(F.max("w_end").alias("_last_end"))
-    rest = ticks.join(last_end, "name", "left").where(
-        F.col("_last_end").isNull() | (F.col("ts") > F.col("_last_end"))
-    )
-    return window_sums(rest.drop("_last_end"), window_spec(kind, size)).where(F.col("w_end") > wm)
+    return windows.window_spec(kind, "ts", size, slide)
 
 
 def price_windows(
@@ -137,31 +69,11 @@ def windows_from_stream(
     slide: str | None = None,
     timeout: int = DEFAULT_TIMEOUT,
 ) -> DataFrame:
-    """Drain a tick stream through the windowed sum, resuming from ``paths.checkpoint``.
-
-    ``ticks`` is the same input as a table; it is read only to close the
-    windows still open when the available input ends.
-    """
-    watermarked = valid_ticks(stream).withWatermark("ts", DELAY)
-    watermark = _run_windows(window_sums(watermarked, window_spec(kind, size, slide)), paths, timeout)
-    return finish_windows(spark, ticks, paths, kind, size, slide, watermark)
-
-
-def finish_windows(
-    spark: SparkSession,
-    ticks: DataFrame,
-    paths: StreamPaths,
-    kind: str,
-    size: str,
-    slide: str | None,
-    watermark: str | None,
-) -> DataFrame:
-    """Windows emitted by the stream plus those still open when the input ended."""
-    emitted = read_parquet_or_empty(
-        spark, paths.output, "name string, w_start timestamp, w_end timestamp, total double, ticks bigint"
+    """Price windows of a tick stream with a 3 s watermark, resumable from ``paths``."""
+    return windows.windows_from_stream(
+        spark, valid_ticks(stream), valid_ticks(ticks), paths, ["name"], "ts", "price", DELAY,
+        kind, size, slide, timeout,
     )
-    still_open = close_open_windows(spark, valid_ticks(ticks), emitted, kind, size, slide, watermark)
-    return emitted.select(*WINDOW_COLUMNS).unionByName(still_open.select(*WINDOW_COLUMNS))
 
 
 def tumbling_price_sums(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
@@ -197,77 +109,19 @@ def expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float =
     return out.select("name", "ts", "price", "running_total")
 
 
-_TOTALS_SCHEMA = "name string, ts timestamp, price float, running_total double"
-_STATE_SCHEMA = "total double"
-
-
-def _accumulate(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # Keyed state: the name's total so far; this trigger's rows add in (ts, price) order.
-    total = state.get[0] if state.exists else 0.0
-    pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "price"], kind="stable")
-    sums = total + pdf["price"].astype("float64").cumsum()
-    state.update((float(sums.iloc[-1]),))
-    yield pd.DataFrame(
-        {"name": pdf["name"], "ts": pdf["ts"], "price": pdf["price"], "running_total": sums.values}
-    )
-
-
 def stream_running_price_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per-name running totals carried across triggers and restarts in keyed state."""
     paths = StreamPaths.under(new_work_dir(spark, "stream_running_totals"))
-    ticks = valid_ticks(stream_table(spark, root, "price_ticks")).select("name", "ts", "price")
-    totals = ticks.groupBy("name").applyInPandasWithState(
-        _accumulate, _TOTALS_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    drain_append(totals, paths)
+    ticks = valid_ticks(stream_table(spark, root, "price_ticks"))
+    drain_append(state.running_totals(ticks, "name", "ts", "price"), paths)
     return read_append(spark, paths).select("name", "ts", "price", "running_total")
 
 
-_EXPIRING_STATE = "total double, last_us long"
-
-
-def _accumulate_expiring(ttl_us: int):
-    def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # An idle name's state times out once the watermark passes its last
-        # tick plus the ttl; its next tick then starts a new total.
-        if state.hasTimedOut:
-            state.remove()
-            return
-        total, last_us = state.get if state.exists else (0.0, None)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values(["ts", "price"], kind="stable")
-        stamps = pdf["ts"].astype("datetime64[us]").astype("int64").to_numpy()
-        prices = pdf["price"].astype("float64").to_numpy()
-        out = []
-        for us, price in zip(stamps, prices):
-            if last_us is None or us - last_us > ttl_us:
-                total = 0.0
-            total += float(price)
-            last_us = int(us)
-            out.append(total)
-        state.update((total, last_us))
-        expiry_ms = last_us // 1000 + ttl_us // 1000 + 1
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"name": pdf["name"], "ts": pdf["ts"], "price": pdf["price"], "running_total": out})
-
-    return fn
-
-
 def stream_expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float = 1.0) -> DataFrame:
     """Keyed streaming totals whose per-name state expires after ``ttl_seconds`` of event time."""
     paths = StreamPaths.under(new_work_dir(spark, "stream_expiring_totals"))
-    ticks = (
-        valid_ticks(stream_table(spark, root, "price_ticks"))
-        .select("name", "ts", "price")
-        .withWatermark("ts", DELAY)
-    )
-    totals = ticks.groupBy("name").applyInPandasWithState(
-        _accumulate_expiring(int(round(ttl_seconds * 1_000_000))),
-        _TOTALS_SCHEMA,
-        _EXPIRING_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    drain_append(totals, paths)
+    ticks = valid_ticks(stream_table(spark, root, "price_ticks")).withWatermark("ts", DELAY)
+    drain_append(state.expiring_running_totals(ticks, "name", "ts", "price", ttl_seconds), paths)
     return read_append(spark, paths).select("name", "ts", "price", "running_total")
 
 
