@@ -215,16 +215,20 @@ def screening_batches(folder: str, channel: str = DEFAULT_CHANNEL):
 SCREENED_SCHEMA = "partition int, offset bigint, route string, reasons array<string>, status string"
 
 
+def screen_payment_stream(messages: DataFrame, folder: str) -> DataFrame:
+    """Drain a payment-message stream through screening into ``folder``; resumable from it."""
+    drain_batches(messages, StreamPaths.under(folder), "append", screening_batches(folder))
+    return messages.sparkSession.read.schema(SCREENED_SCHEMA).parquet(f"{folder}/screened").select(
+        "partition", "offset", "route", "reasons", "status"
+    )
+
+
 def payment_screening_end_to_end(
     spark: SparkSession, root: str, folder: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Continuous screening of the payment stream; resumable from its checkpoint."""
-    folder = folder or new_work_dir(spark, "payment_screening")
-    paths = StreamPaths.under(folder)
-    stream = stream_table(spark, root, "payments", max_files)
-    drain_batches(stream, paths, "append", screening_batches(folder))
-    return spark.read.schema(SCREENED_SCHEMA).parquet(f"{folder}/screened").select(
-        "partition", "offset", "route", "reasons", "status"
+    return screen_payment_stream(
+        stream_table(spark, root, "payments", max_files), folder or new_work_dir(spark, "payment_screening")
     )
 
 
@@ -245,9 +249,13 @@ def multi_sink_batches(folder: str):
 
 def payment_multi_sink(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Fraud and legit routes of the payment stream written to two folders from one read."""
-    folder = folder or new_work_dir(spark, "payment_multi_sink")
-    paths = StreamPaths.under(folder)
-    drain_batches(stream_table(spark, root, "payments"), paths, "append", multi_sink_batches(folder))
+    return route_to_two_sinks(stream_table(spark, root, "payments"), folder or new_work_dir(spark, "payment_multi_sink"))
+
+
+def route_to_two_sinks(messages: DataFrame, folder: str) -> DataFrame:
+    """Drain a payment-message stream into fraud/ and legit/ below ``folder``; resumable from it."""
+    spark = messages.sparkSession
+    drain_batches(messages, StreamPaths.under(folder), "append", multi_sink_batches(folder))
     schema = "partition int, offset bigint"
     fraud = spark.read.schema(schema).parquet(f"{folder}/fraud").select(F.lit("fraud").alias("sink"), "partition", "offset")
     legit = spark.read.schema(schema).parquet(f"{folder}/legit").select(F.lit("legit").alias("sink"), "partition", "offset")

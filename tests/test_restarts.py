@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from farelane.plans import payments as PA
 from farelane.plans import posts as PO
 from farelane.plans import trip_feed as TF
 
@@ -46,8 +47,13 @@ def _same(a, b) -> bool:
         ("trips", TF.zone_revenue_updates),
         ("trips", TF.first_seen_codes),
         ("posts", PO.word_counts_restated),
+        ("payments", PA.screen_payment_stream),
+        ("payments", PA.route_to_two_sinks),
+    ],
+    ids=[
+        "trip_feed_ingest", "stream_zone_revenue", "stream_distinct_trip_codes", "stream_word_count",
+        "payment_screening", "payment_multi_sink",
     ],
-    ids=["trip_feed_ingest", "stream_zone_revenue", "stream_distinct_trip_codes", "stream_word_count"],
 )
 def test_restarted_equals_uninterrupted(spark, odd, tmp_path, table, job):
     source, folder = str(tmp_path / "source"), str(tmp_path / "job")
