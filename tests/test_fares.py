@@ -89,7 +89,7 @@ def test_tuning_and_training(spark, sf001):
 def test_serving_model_and_stream_scoring(spark, sf01):
     row = FA.fare_serving_model(spark, sf01).first()
     rows = FA.serving_rows(spark.read.parquet(f"{sf01}/trips.parquet"))
-    # Least squares on all rows, from the normal equations, as the reference fit.
+    # Least squares on all rows, from the normal equations: the best possible fit.
     import numpy as np
 
     pdf = rows.toPandas().dropna()

@@ -28,7 +28,7 @@ def test_matches_sql(spark, request, folder, fn, sql):
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference 32-bit MurmurHash3 (x86) as a signed int, written out plainly."""
+    """Textbook 32-bit MurmurHash3 (x86) as a signed int, written out plainly."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed & mask
     blocks = len(data) // 4
@@ -56,7 +56,7 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def reference_slot(token: str) -> int:
+def textbook_slot(token: str) -> int:
     return murmur3_32(token.encode("utf-8")) % X.HASH_SLOTS
 
 
@@ -70,7 +70,7 @@ def test_term_features_match_brute_force(spark, odd):
             toks = []
         got = rows[s.doc_id]
         assert got.tokens == toks
-        c = Counter(reference_slot(t) for t in toks)
+        c = Counter(textbook_slot(t) for t in toks)
         assert got.indices == sorted(c)
         assert got.counts == [float(c[i]) for i in sorted(c)]
 
@@ -83,8 +83,8 @@ def test_slots_match_hashing_tf(spark):
     df = spark.createDataFrame([([w], w) for w in words], "t array<string>, w string")
     tf = HashingTF(inputCol="t", outputCol="f", numFeatures=X.HASH_SLOTS).transform(df)
     for r in tf.select("w", "f").collect():
-        assert X.term_slot(r.w) == r.f.indices[0] == reference_slot(r.w), r.w
-    assert [reference_slot(w) for w in ["a", "spark", "shuffle", "dataframe", ""]] == [
+        assert X.term_slot(r.w) == r.f.indices[0] == textbook_slot(r.w), r.w
+    assert [textbook_slot(w) for w in ["a", "spark", "shuffle", "dataframe", ""]] == [
         107107, 173558, 125457, 27193, 249180
     ]
 
