@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.session import new_work_dir
 from farelane.sources.sinks import append_new_keys
-from farelane.sources.tables import read_table
+from farelane.sources.tables import read_messages
 
 ASSET_BODY = "struct<assets array<struct<token_id string, name string, image_url string>>>"
 TARGET_COLUMNS = ["token_id", "name", "image_url", "request_id"]
@@ -77,7 +77,7 @@ def load_assets(responses: DataFrame, target: str, rejects: str, first_only: boo
 def asset_ingest(spark: SparkSession, root: str, first_only: bool = False) -> DataFrame:
     """Load the replies into a fresh keyed table and export it as header-less CSV."""
     folder = new_work_dir(spark, "asset_ingest")
-    load_assets(read_table(spark, root, "asset_responses"), f"{folder}/assets", f"{folder}/rejects", first_only)
+    load_assets(read_messages(spark, root, "asset_responses"), f"{folder}/assets", f"{folder}/rejects", first_only)
     loaded = spark.read.parquet(f"{folder}/assets").select(*TARGET_COLUMNS)
     loaded.write.mode("overwrite").option("header", False).csv(f"{folder}/export")
     return loaded

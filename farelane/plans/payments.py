@@ -13,7 +13,7 @@ from farelane.functions import korean_amount
 from farelane.session import new_work_dir
 from farelane.sources.messages import decode_payment_messages, method_is, payee_is
 from farelane.sources.sinks import append_new_keys, publish, write_batch_once
-from farelane.sources.tables import read_table, stream_table
+from farelane.sources.tables import read_messages, stream_table
 from farelane.streaming.runner import StreamPaths, drain_batches
 
 FRAUD_TOPIC = "fraud_payments"
@@ -102,7 +102,7 @@ def alert_rows(flagged: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:
 
 def decoded_payments(spark: SparkSession, root: str) -> DataFrame:
     """Decodable payments of the payments table (undecodable ones left out)."""
-    good, _ = decode_payment_messages(read_table(spark, root, "payments"))
+    good, _ = decode_payment_messages(read_messages(spark, root, "payments"))
     return good
 
 
@@ -111,7 +111,7 @@ def decoded_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_message_decode(spark: SparkSession, root: str) -> DataFrame:
     """Typed payments; undecodable messages are written to a quarantine table."""
-    good, bad = decode_payment_messages(read_table(spark, root, "payments"))
+    good, bad = decode_payment_messages(read_messages(spark, root, "payments"))
     bad.write.mode("overwrite").parquet(new_work_dir(spark, "payments_quarantine"))
     return good.select(
         "partition", "offset", "dialect", "method", "payee", "amount", "local_date", "local_time", "event_ts"
@@ -332,7 +332,7 @@ def payment_amount_json_increment(
     spark: SparkSession, root: str, field: str | None = None, by: int | float = 1
 ) -> DataFrame:
     """Payment payloads with one numeric field increased, every other key kept."""
-    return read_table(spark, root, "payments").select(
+    return read_messages(spark, root, "payments").select(
         "partition", "offset", increment_json_field(F.col("value"), field, by).alias("value")
     )
 

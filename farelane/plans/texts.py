@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, S
 
 from farelane.functions import words_single_space
 from farelane.operators.relational import rows_with_top_value
-from farelane.sources.tables import read_table
+from farelane.sources.tables import read_messages
 
 HASH_SLOTS = 262_144
 HASH_SEED = 42
@@ -106,17 +106,17 @@ def hashed_term_counts(tokens: Column | str) -> Column:
 
 def snippet_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every single-space token over all snippets."""
-    return word_count(read_table(spark, root, "snippets"))
+    return word_count(read_messages(spark, root, "snippets"))
 
 
 def top_words_with_ties(spark: SparkSession, root: str) -> DataFrame:
     """Every snippet word sharing the highest count."""
-    return rows_with_top_value(word_count(read_table(spark, root, "snippets")), "count")
+    return rows_with_top_value(word_count(read_messages(spark, root, "snippets")), "count")
 
 
 def snippet_term_features(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased tokens of each snippet and their hashed term counts (262,144 slots)."""
-    snippets = read_table(spark, root, "snippets").select("doc_id", lower_tokens("text").alias("tokens"))
+    snippets = read_messages(spark, root, "snippets").select("doc_id", lower_tokens("text").alias("tokens"))
     tf = snippets.withColumn("_tf", hashed_term_counts("tokens"))
     return tf.select("doc_id", "tokens", F.col("_tf.indices").alias("indices"), F.col("_tf.counts").alias("counts"))
 

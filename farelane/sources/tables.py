@@ -18,6 +18,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread a batch input round-robin when it has fewer partitions than the session has cores.
+
+    A small table in one file is scanned by one task; before CPU-heavy work
+    (JSON decoding, tokenising, hashing) its rows are spread over all
+    cores. Large inputs already arrive in many splits and are left alone,
+    so this never adds a shuffle at scale.
+    """
+    if df.isStreaming:
+        return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+    except Exception:
+        pass
+    return df
+
+
+def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Batch read of a message or text table, spread over the cores if it is narrow."""
+    return spread_if_narrow(read_table(spark, root, name))
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read one input table as a file stream.
 
