@@ -129,3 +129,14 @@ def test_sinks_round_trip(spark, tmp_path):
     csv = str(tmp_path / "csv")
     df.write.option("header", True).csv(csv)
     assert read_csv_inferred(spark, csv).schema["k"].dataType.simpleString() == "int"
+
+
+def test_global_rank_across_partitions(spark):
+    from farelane.operators.relational import global_rank
+
+    # Values with repeats, spread over several partitions in scrambled order.
+    df = spark.range(5000).select(((F.col("id") * 7919) % 1000).alias("v"), F.col("id")).repartition(7)
+    ranked = global_rank(df, [F.col("v").asc(), F.col("id").asc()]).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+    by_rank = sorted(ranked, key=lambda r: r["rank"])
+    assert [(r.v, r.id) for r in by_rank] == sorted((r.v, r.id) for r in ranked)

@@ -82,3 +82,24 @@ def test_window_distinct_and_trending_per_window(spark, sf001):
             top[(w, i)] = (word, n)
     got = {(r.w_start.isoformat(), r["rank"]): (r.word, r["count"]) for r in PO.trending_words_per_window(spark, sf001).collect()}
     assert got == top
+
+
+def test_post_decoding_edges(spark):
+    from farelane.sources.messages import decode_post_messages
+
+    # Post messages made up for the test: escaped text, control messages, broken JSON.
+    payloads = [
+        '{"data": {"id": "1", "text": "\\uac26 RT", "created_at": "2021-01-11T07:45:43.000Z", "lang": "ko"}}',
+        '{"data": {"id": "2", "text": "x\\u3000y", "created_at": "2021-01-11T07:45:43Z"}}',
+        '{"errors": [{"title": "Operational Disconnect"}]}',
+        '{"data": {"id": "4", "text": "trunc',
+        '{"data": {"id": "5", "created_at": "2021-01-11T07:45:43.000Z"}}',
+    ]
+    rows = [("tweets-raw", 0, i, None, p.encode("utf-8")) for i, p in enumerate(payloads)]
+    env = spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    got = {r.offset: r for r in decode_post_messages(env).collect()}
+    assert sorted(got) == [0, 1]
+    assert got[0].data.text == "갦 RT" and got[0].data.lang == "ko"
+    assert got[1].data.lang is None and got[1].created_ts.isoformat() == "2021-01-11T07:45:43"
+    tagged = {(r.offset, r.tag) for r in PO.tag_by_rules(decode_post_messages(env), PO.DEFAULT_RULES).collect()}
+    assert (0, "retweet_keyword") in tagged and (1, "text_only") in tagged
