@@ -78,3 +78,38 @@ def test_cumulative_trending_brute_force(spark, request, folder):
             want[(ws, i)] = (word, n)
     got = {(r.w_start, r["rank"]): (r.word, r["count"]) for r in PO.trending_words_cumulative(spark, root).collect()}
     assert got == want
+
+
+def test_asset_load_rules(spark, tmp_path):
+    from datetime import datetime as dt
+
+    # Listing replies made up for the test.
+    def body(*assets):
+        return json.dumps({"assets": [dict(token_id=t, name=n, image_url=u) for t, n, u in assets]})
+
+    rows = [
+        (1, dt(2021, 1, 2), "c", 200, body(("7", "Seven", "u7"), ("8", None, "u8"))),
+        (2, dt(2021, 1, 1), "c", 200, body(("7", "Seven early", ""), ("9", "Nine", "u9"))),
+        (3, dt(2021, 1, 1), "c", 429, None),
+        (4, dt(2021, 1, 1), "c", 500, body(("10", "Ten", "u10"))),
+        (5, dt(2021, 1, 3), "c", 200, '{"assets": []}'),
+        (6, dt(2021, 1, 3), "c", 200, '{"assets": [{"token_id": "11"'),
+        (7, dt(2021, 1, 3), "c", 200, body(("8", "Eight", None), ("12", "Twelve", "u12"))),
+    ]
+    replies = spark.createDataFrame(
+        rows, "request_id bigint, fetched_at timestamp, collection string, status int, body string"
+    )
+    target, rejects = str(tmp_path / "t"), str(tmp_path / "r")
+    AS.load_assets(replies, target, rejects)
+    loaded = {r.token_id: (r.name, r.image_url, r.request_id) for r in spark.read.parquet(target).collect()}
+    assert loaded == {"7": ("Seven early", "", 2), "9": ("Nine", "u9", 2), "12": ("Twelve", "u12", 7)}
+    assert {r.token_id for r in spark.read.parquet(rejects).collect()} == {"8"}
+    later = spark.createDataFrame(
+        [(8, dt(2020, 1, 1), "c", 200, body(("7", "Replacement", "x"), ("13", "New", "u13")))],
+        replies.schema,
+    )
+    AS.load_assets(later, target, rejects)
+    loaded = {r.token_id: r.name for r in spark.read.parquet(target).collect()}
+    assert loaded["7"] == "Seven early" and loaded["13"] == "New"
+    first = {r.token_id for r in AS.first_per_token(AS.complete(AS.asset_candidates(replies, first_only=True))).collect()}
+    assert first == {"7"}
