@@ -161,3 +161,26 @@ def test_korean_amounts_brute_force(spark, odd):
             assert r.amount_korean == ""
         else:
             assert r.amount_korean == _spell(r.amount) + "원", r.amount
+
+
+def test_json_increment_edges(spark):
+    from pyspark.sql import functions as F
+
+    # Payment payloads made up for the test.
+    payloads = [
+        '{"DATE": "04/22/2021", "AMOUNT": 10, "TO": "me"}',
+        '{"date": "2021-03-04", "amount": "12", "to": "mom"}',
+        '{"memo": "AMOUNT: 5 \\"AMOUNT\\": 7", "amount": 2.5}',
+        '{"AMOUNT": -3}',
+        '{"AMOUNT": 1',
+        '[1, 2]',
+    ]
+    df = spark.createDataFrame([(p,) for p in payloads], "v string")
+    got = [r[0] for r in df.select(P.increment_json_field(F.col("v"))).collect()]
+    assert json.loads(got[0]) == {"DATE": "04/22/2021", "AMOUNT": 11, "TO": "me"}
+    assert got[1] == payloads[1]
+    assert json.loads(got[2]) == {"memo": 'AMOUNT: 5 "AMOUNT": 7', "amount": 3.5}
+    assert json.loads(got[3]) == {"AMOUNT": -2}
+    assert got[4] == payloads[4] and got[5] == payloads[5]
+    by_two = [r[0] for r in df.select(P.increment_json_field(F.col("v"), "AMOUNT", 2)).collect()]
+    assert json.loads(by_two[0])["AMOUNT"] == 12 and by_two[1] == payloads[1]
