@@ -140,3 +140,50 @@ def test_global_rank_across_partitions(spark):
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     assert [(r.v, r.id) for r in by_rank] == sorted((r.v, r.id) for r in ranked)
+
+
+def _trip_rows(spark, rows):
+    # Trips made up for the test: (pickup, total, distance, passengers).
+    from farelane.sources.files import TRIPS_SCHEMA
+
+    full = []
+    for ts, total, dist, pax in rows:
+        full.append((1, ts, ts, pax, dist, 1, "N", 1, 2, 1, total, 0.0, 0.0, 0.0, 0.0, 0.0, total, 0.0))
+    return spark.createDataFrame(full, TRIPS_SCHEMA)
+
+
+def test_cleaning_profile_bounds(spark):
+    from farelane.operators.cleaning import clean_trips
+
+    d = datetime(2021, 3, 1, 12, 0, 0)
+    rows = [
+        (d, 0.0, 1.0, 1),          # total 0 is out of (0, 5000)
+        (d, 4999.0, 99.9, 3),      # inside analysis
+        (d, 5000.0, 1.0, 1),       # total 5000 is out
+        (d, 10.0, 100.0, 1),       # distance 100 is out of < 100
+        (d, 10.0, 1.0, 4),         # 4 passengers: out of < 4, in (0, 4]
+        (d, 10.0, 1.0, 0),         # 0 passengers: in < 4, out of (0, 4]
+        (d, 10.0, 1.0, None),      # null passengers drop wherever tested
+        (datetime(2021, 8, 1), 10.0, 1.0, 1),   # end of range is excluded
+        (datetime(2020, 12, 31, 23, 59, 59), 10.0, 1.0, 1),
+    ]
+    df = _trip_rows(spark, rows)
+
+    def kept(profile):
+        rows = [(r.total_amount, r.trip_distance, r.passenger_count) for r in clean_trips(df, profile).collect()]
+        return sorted(rows, key=lambda t: (t[0], t[1], -1 if t[2] is None else t[2]))
+
+    assert kept("analysis") == [(10.0, 1.0, 0), (4999.0, 99.9, 3)]
+    assert kept("occupied") == [(10.0, 1.0, 4), (4999.0, 99.9, 3)]
+    assert (10.0, 1.0, None) in kept("serving")
+    assert len(kept("serving")) == 6  # every row with total < 20 and distance < 100, any date or passengers
+
+
+def test_weekday_median_averages_middle_pair(spark):
+    from farelane.plans.trips import daily_counts, weekday_medians
+
+    # Four Sundays with 1, 2, 4 and 10 trips: the median is (2 + 4) / 2.
+    sundays = [datetime(2021, 3, 7), datetime(2021, 3, 14), datetime(2021, 3, 21), datetime(2021, 3, 28)]
+    rows = [(day, 10.0, 1.0, 1) for day, n in zip(sundays, [1, 2, 4, 10]) for _ in range(n)]
+    out = weekday_medians(daily_counts(_trip_rows(spark, rows))).collect()
+    assert [(r.dow_order, r.day_of_week, r.median_trips, r.days) for r in out] == [(0, "Sunday", 3.0, 4)]
