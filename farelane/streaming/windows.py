@@ -85,7 +85,18 @@ def close_open_windows(
     rest = rows.join(last_end, list(keys), "left").where(
         F.col("_last_end").isNull() | (F.col(ts) > F.col("_last_end"))
     )
-    return window_sums(rest.drop("_last_end"), keys, value, spec).where(F.col("w_end") > wm)
+    # A filter on the session's end would be pushed below the aggregation and
+    # applied to single rows, cutting off a session's early rows; filtering on
+    # the aggregated last event time keeps it above the aggregation.
+    sessions = rest.drop("_last_end").groupBy(*keys, spec.alias("w")).agg(
+        F.sum(F.col(value).cast("double")).alias("total"),
+        F.count(F.lit(1)).alias("ticks"),
+        F.max(ts).alias("_last"),
+    )
+    still_open = sessions.where(F.col("_last") + F.expr(f"INTERVAL {size}") > wm)
+    return still_open.select(
+        *keys, F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), "total", "ticks"
+    )
 
 
 def windows_from_stream(

@@ -187,3 +187,17 @@ def test_weekday_median_averages_middle_pair(spark):
     rows = [(day, 10.0, 1.0, 1) for day, n in zip(sundays, [1, 2, 4, 10]) for _ in range(n)]
     out = weekday_medians(daily_counts(_trip_rows(spark, rows))).collect()
     assert [(r.dow_order, r.day_of_week, r.median_trips, r.days) for r in out] == [(0, "Sunday", 3.0, 4)]
+
+
+@pytest.mark.parametrize("kind,size,slide", [("sliding", "5 seconds", "2 seconds"), ("session", "5 seconds", None)])
+def test_streamed_windows_equal_batch_windows(spark, tmp_path, kind, size, slide):
+    ticks = _ticks(spark, WINDOW_TICKS)
+    source = str(tmp_path / "source")
+    ticks.coalesce(1).write.parquet(source)
+    stream = spark.readStream.schema(ticks.schema).parquet(source)
+    out = PR.windows_from_stream(
+        spark, stream, spark.read.parquet(source), StreamPaths.under(str(tmp_path / "job")), kind, size, slide
+    )
+    batch = PR.window_sums(ticks, PR.window_spec(kind, size, slide))
+    key = lambda r: (r.name, r.w_start, r.w_end, r.ticks, round(r.total, 3))
+    assert sorted(map(key, out.collect())) == sorted(map(key, batch.collect()))
