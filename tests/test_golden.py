@@ -201,3 +201,17 @@ def test_streamed_windows_equal_batch_windows(spark, tmp_path, kind, size, slide
     batch = PR.window_sums(ticks, PR.window_spec(kind, size, slide))
     key = lambda r: (r.name, r.w_start, r.w_end, r.ticks, round(r.total, 3))
     assert sorted(map(key, out.collect())) == sorted(map(key, batch.collect()))
+
+
+def test_landed_topic_and_header_csv_round_trip(spark, odd, tmp_path):
+    from farelane.sources.files import read_trip_csv, write_trip_csv
+    from farelane.sources.topics import landed_topic
+
+    feed = spark.read.parquet(f"{odd}/trip_feed.parquet")
+    only = landed_topic(feed, "trips", partitions=[0, 2]).collect()
+    assert only and all(r.topic == "trips" and r.partition in (0, 2) for r in only)
+    trips = spark.read.parquet(f"{odd}/trips.parquet")
+    path = str(tmp_path / "csv")
+    write_trip_csv(trips, path, header=True, files=3)
+    back = read_trip_csv(spark, path, header=True)
+    assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0
