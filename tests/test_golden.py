@@ -215,3 +215,14 @@ def test_landed_topic_and_header_csv_round_trip(spark, odd, tmp_path):
     write_trip_csv(trips, path, header=True, files=3)
     back = read_trip_csv(spark, path, header=True)
     assert back.exceptAll(trips).count() == 0 and trips.exceptAll(back).count() == 0
+
+
+def test_single_value_statistics_have_null_deviation(spark):
+    from farelane.operators.relational import column_profile
+
+    d = datetime(2021, 3, 1, 12, 0, 0)
+    df = _trip_rows(spark, [(d, 10.0, 1.0, None), (d, 12.0, 2.0, 1)])
+    rows = {r.column_name: r for r in column_profile(df, ["total_amount", "passenger_count"]).collect()}
+    assert rows["passenger_count"].non_null_count == 1 and rows["passenger_count"].stddev is None
+    assert rows["total_amount"].non_null_count == 2 and rows["total_amount"].stddev == pytest.approx(2 ** 0.5)
+    assert rows["total_amount"].min_value == 10.0 and rows["total_amount"].max_value == 12.0
