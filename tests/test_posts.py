@@ -103,3 +103,11 @@ def test_post_decoding_edges(spark):
     assert got[1].data.lang is None and got[1].created_ts.isoformat() == "2021-01-11T07:45:43"
     tagged = {(r.offset, r.tag) for r in PO.tag_by_rules(decode_post_messages(env), PO.DEFAULT_RULES).collect()}
     assert (0, "retweet_keyword") in tagged and (1, "text_only") in tagged
+
+
+def test_sliding_distinct_windows_hold_each_post_twice(spark, sf001):
+    tumbling = PO.window_distinct_posts(spark, sf001)
+    sliding = PO.window_distinct_posts(spark, sf001, slide="5 seconds")
+    total = sum(r.copies for r in tumbling.collect())
+    assert total > 0
+    assert sum(r.copies for r in sliding.collect()) == 2 * total
