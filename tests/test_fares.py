@@ -103,3 +103,11 @@ def test_serving_model_and_stream_scoring(spark, sf01):
     trips, _ = decode_trip_messages(feed.dropDuplicates(["topic", "partition", "offset"]))
     batch = FA.score_trips(FA.serving_model(spark, sf01), trips)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_training_workflow_summary(spark, sf001):
+    row = FA.fare_training_workflow(spark, sf001).first()
+    n, _ = duckdb_rows(sf001, MODEL_ROWS_SQL)[1][0]
+    assert row.train_rows + row.test_rows == n
+    assert row.alpha in FA.ALPHA_GRID and row.reg_param in FA.REG_GRID
+    assert row.test_rmse > 0 and PipelineModel.load(row.model_path) is not None
