@@ -40,12 +40,16 @@ def _round(blocks: DataFrame, quota: list[int]) -> tuple[DataFrame, int]:
     free = [max(0, q - held.get(s, 0)) for s, q in enumerate(quota)]
     here = blocks.groupBy(*_GROUP, "shard").agg(F.sum("n").alias("copies"))
     room = F.array(*[F.lit(f > q * MIN_ROOM) for f, q in zip(free, quota)])
-    # The best home is the fullest one that still has room; a group has a row per shard at most.
-    best = here.groupBy(*_GROUP).agg(
-        F.max(F.when(F.get(room, F.col("shard")), F.struct("copies", (-F.col("shard")).alias("s")))).alias("best")
+    # The best homes are the fullest ones that still have room, as many as the group needs by its size.
+    place = F.struct("copies", (-F.col("shard")).alias("s"))
+    homes = here.groupBy(*_GROUP).agg(  # a group has a row per shard at most
+        F.sort_array(F.collect_list(F.when(F.get(room, F.col("shard")), place)), False).alias("homes"),
+        F.ceil(F.sum("copies") / max(1, quota[0])).cast("int").alias("needed"),
     )
-    wish = blocks.join(here, [*_GROUP, "shard"]).join(best, _GROUP)
-    ahead = F.struct("copies", (-F.col("shard")).alias("s")) < F.col("best")
+    wish = blocks.join(here, [*_GROUP, "shard"]).join(homes, _GROUP)
+    choice = F.pmod(F.xxhash64("home"), F.greatest(F.lit(1), F.least("needed", F.size("homes")))).cast("int")
+    wish = wish.withColumn("best", F.get("homes", choice))
+    ahead = place < F.col("best")
     band = F.pmod(F.xxhash64(*_GROUP, "home"), F.lit(BANDS)).cast("int")
     wish = wish.select(*_GROUP, "home", "n", "shard", F.when(ahead, -F.col("best.s")).alias("target"), band.alias("band"))
     asked = wish.where("target is not null").groupBy("target", "band").agg(F.sum("n").alias("n")).collect()  # SHARDS x BANDS rows
