@@ -106,12 +106,10 @@ def _classes(docs: DataFrame, radius: int, shingle_words: int, id_col: str, text
     rows = rows.checkpoint()
     first = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
     found = connected_components(fingerprint_links(first.select("fp"), radius)).withColumnRenamed("node", "fp")
-    linked = first.join(found, "fp").checkpoint()
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    linked = linked.join(least, "component").select("fp", "component", "least_id")
-    named = first.join(linked, "fp", "left").select(
-        "fp", F.coalesce("component", "fp").alias("root"), F.coalesce("least_id", "first_id").alias("component_id")
-    )
+    roots = first.join(found, "fp", "left").select("fp", "first_id", F.coalesce("component", "fp").alias("root")).checkpoint()
+    least = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # This join deals both sides out anew, so Spark can split a fingerprint that very many rows share.
+    named = roots.select("fp", "root").join(least, "root")
     return rows.join(named, "fp")
 
 
