@@ -12,6 +12,7 @@ the ledger and kept by ``keep_good``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from farelane.sources.tables import read_table
 WINDOW = 8
 
 MEASURES = (
-    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words",
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper_words", "n_echo_words",
 )
 
 #: Rule name to the condition, over the measures, under which a text fails it.
@@ -36,6 +37,7 @@ RULES = {
     "repeated_lines": "2 * n_dup_lines > n_lines",
     "shouting": "2 * n_upper_words > n_words and n_words > 3",
     "odd_word_length": "n_words > 0 and (word_chars < 2 * n_words or word_chars > 12 * n_words)",
+    "stammering": "5 * n_echo_words > n_words and n_words > 3",
 }
 
 
@@ -52,7 +54,8 @@ class Policy:
 
 
 BASE = Policy("base", ("too_few_words", "repeated_windows"))
-STANDARD = Policy("standard-1", tuple(RULES))
+STANDARD_1 = Policy("standard-1", tuple(RULES)[:6])
+STANDARD = Policy("standard-2", tuple(RULES))
 
 
 def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
@@ -93,6 +96,7 @@ def measure(text: str | None) -> tuple[int, ...]:
         repeated_words(words),
         len(lines),
         sum(map(bytes.isupper, words)),
+        sum(map(eq, words, words[1:])),  # words said again at once
     )
 
 
