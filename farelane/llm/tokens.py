@@ -10,30 +10,37 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable
 from functools import lru_cache
 
-import numpy as np
-
 #: A file name below the folder that TOKENIZER_DIR names.
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _GAP = "\x00"
+_STOPS = ".,;:!?"
 _WIDE_GAP = re.compile(r"\s\s|\x00")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
 
 
 class Memo(dict):
-    """A function's results by argument; forgets all of them when ``limit`` is reached."""
+    """A function's results by argument.
+
+    At ``limit`` results the older half of them is forgotten, but for those asked for since.
+    """
 
-    def __init__(self, function: Callable, limit: int = 600_000):
+    def __init__(self, function: Callable, limit: int = 1_000_000):
         super().__init__()
-        self._function, self._limit = function, limit
+        self._function, self._half, self._older = function, limit // 2, {}
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
-        value = self[key] = self._function(key)
+        value = self._older.get(key)
+        if value is None:
+            value = self._function(key)
+        self[key] = value
         return value
 
 
@@ -60,18 +67,30 @@ def load(name: str):
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+def _chunk_memo(name: str, of: Callable) -> Memo:
+    """What ``of`` makes of a chunk's ids; the results of two chunks must add up to that of both."""
+    encode = load(name).encode
+
+    def value(chunk: str):
+        word = chunk.rstrip(_STOPS)
+        if word != chunk and word[-1:].isalnum():  # nor does it merge a word with what ends it
+            return memo[word] + memo[chunk[len(word) :]]
+        return of(encode(chunk, add_special_tokens=False).ids)
+
+    memo = Memo(value)
+    return memo
+
+
 @lru_cache(maxsize=2)
 def chunk_ids(name: str) -> Memo:
     """Chunk to its ids, as little-endian unsigned 32-bit integers."""
-    encode = load(name).encode
-    return Memo(lambda chunk: np.array(encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+    return _chunk_memo(name, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
 
 
 @lru_cache(maxsize=2)
 def chunk_lengths(name: str) -> Memo:
     """Chunk to its number of tokens."""
-    encode = load(name).encode
-    return Memo(lambda chunk: len(encode(chunk, add_special_tokens=False).ids))
+    return _chunk_memo(name, len)
 
 
 def encode(text: str | None, name: str = DEFAULT_TOKENIZER) -> bytes:
