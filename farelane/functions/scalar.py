@@ -132,6 +132,11 @@ def words_single_space(text: Column | str) -> Column:
 _NON_SPACE_RUN = r"(?U)[^\s\x{1c}-\x{1f}]+"
 
 
+def stripped(text: Column | str) -> Column:
+    """``text`` without Unicode white space at either end."""
+    return F.regexp_replace(_col(text), r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$", "")
+
+
 def words_whitespace(text: Column | str) -> Column:
     """Maximal runs of non-white-space characters (Unicode white space separates)."""
     return F.regexp_extract_all(_col(text), F.lit(_NON_SPACE_RUN), 0)

@@ -1,5 +1,4 @@
-"""Relational building blocks: bounded broadcasts, ranking, top-k, medians,
-column profiles and running sums."""
+"""Relational building blocks: ranking, top-k, ties and column profiles."""
 
 from __future__ import annotations
 
@@ -8,19 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest lookup side (in rows) that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking that it is small.
-
-    Counting a lookup table is cheap; beyond ``max_rows`` the side is left to
-    Spark's shuffle joins (with adaptive skew handling) instead.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def ranked_top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a dense 1..k rank.

@@ -4,8 +4,8 @@ A plain ``sum().over(partitionBy(key).orderBy(...))`` sends every row of a
 key to one task. Here each key's rows are cut into ordered chunks (for
 example by minute of the event time): running sums are computed inside each
 ``(key, chunk)`` partition, and a small table of per-chunk totals supplies
-each chunk's starting offset. The big side is shuffled once, on
-``(key, chunk)``; the per-chunk tables hold one row per chunk.
+each chunk's starting offset. Whole rows are shuffled once, on
+``(key, chunk)``; the other shuffles move one row per chunk.
 """
 
 from __future__ import annotations
@@ -67,42 +67,36 @@ def running_sum_with_reset(
 ) -> DataFrame:
     """Running sum that restarts at a row more than ``gap_seconds`` after the key's previous row.
 
-    With S the plain running sum, a row's total is S minus S just before
-    the latest restart at or before it. The previous row's time and the
-    latest restart are found inside each chunk, with one small per-chunk
-    table carrying them across chunk borders.
+    Rows between two restarts form a spell, which is summed by itself, so totals
+    stay as exact as the spell is short. One small row per chunk says what its
+    first spell carries over from the chunks before.
     """
     keys = list(keys)
-    gap_us = int(round(gap_seconds * 1_000_000))
-    with_s = running_sum(df, keys, order, value, "_s", chunk).withColumn(_CHUNK, chunk)
-    in_chunk = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
-    rows = with_s.withColumn("_prev_us", F.lag(F.unix_micros(F.col(ts))).over(in_chunk))
+    part, gap_us = [*keys, _CHUNK], int(round(gap_seconds * 1_000_000))
+    us, v = F.unix_micros(F.col(ts)), F.col(value).cast("double")
+    upto = (Window.unboundedPreceding, Window.currentRow)
 
-    per_chunk = rows.groupBy(*keys, _CHUNK).agg(F.max(F.unix_micros(F.col(ts))).alias("_last_us"))
-    prev_chunk = Window.partitionBy(*keys).orderBy(_CHUNK)
-    per_chunk = per_chunk.withColumn("_carry_prev_us", F.lag("_last_us").over(prev_chunk))
-
-    rows = rows.join(
-        per_chunk.select(*keys, _CHUNK, "_carry_prev_us").hint("merge"), [*keys, _CHUNK], "inner"
-    )
-    prev_us = F.coalesce(F.col("_prev_us"), F.col("_carry_prev_us"))
-    restart = prev_us.isNull() | ((F.unix_micros(F.col(ts)) - prev_us) > gap_us)
-    rows = rows.withColumn("_base", F.when(restart, F.col("_s") - F.col(value).cast("double")))
-
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("_base_in_chunk", F.last("_base", ignorenulls=True).over(upto))
-    # The latest restart of each chunk (its base), carried to later chunks.
-    restarts = rows.where(F.col("_base").isNotNull())
-    chunk_base = restarts.groupBy(*keys, _CHUNK).agg(
-        F.max_by("_base", F.struct(*[F.col(c) for c in order], F.col("_s"))).alias("_chunk_base")
-    )
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    all_chunks = per_chunk.select(*keys, _CHUNK).join(chunk_base, [*keys, _CHUNK], "left")
-    all_chunks = all_chunks.withColumn("_carry_base", F.last("_chunk_base", ignorenulls=True).over(before))
-    rows = rows.join(
-        all_chunks.select(*keys, _CHUNK, "_carry_base").hint("merge"), [*keys, _CHUNK], "inner"
-    )
-    base = F.coalesce(F.col("_base_in_chunk"), F.col("_carry_base"), F.lit(0.0))
-    return rows.withColumn(out, F.col("_s") - base).drop(
-        _CHUNK, "_s", "_prev_us", "_carry_prev_us", "_base", "_base_in_chunk", "_carry_base"
+    in_chunk = Window.partitionBy(*part).orderBy(*order)
+    rows = df.withColumn(_CHUNK, chunk)
+    rows = rows.withColumn("_restart", F.when(us - F.lag(us).over(in_chunk) > gap_us, 1).otherwise(0))
+    rows = rows.withColumn("_spell", F.sum("_restart").over(in_chunk.rowsBetween(*upto)))
+    in_spell = Window.partitionBy(*part, "_spell").orderBy(*order).rowsBetween(*upto)
+    summed = rows.withColumn("_in_spell", F.sum(v).over(in_spell))
+
+    spells = rows.groupBy(*part, "_spell").agg(F.sum(v).alias("_sum"), F.min(us).alias("_first"), F.max(us).alias("_last"))
+    chunks = spells.groupBy(*part).agg(
+        F.max("_spell").alias("_restarts"), F.max_by("_sum", "_spell").alias("_tail"),
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"),
     )
+    by_chunk = Window.partitionBy(*keys).orderBy(_CHUNK)
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(by_chunk) <= gap_us, F.lit(False))
+    chunks = chunks.select(
+        *part,
+        F.when(goes_on, F.lag("_tail").over(by_chunk)).otherwise(0.0).alias("_carried"),
+        F.when(goes_on & (F.lag("_restarts").over(by_chunk) == 0), 0).otherwise(1).alias("_fresh"),
+    ).withColumn("_run", F.sum("_fresh").over(by_chunk.rowsBetween(*upto)))
+    in_run = Window.partitionBy(*keys, "_run").orderBy(_CHUNK).rowsBetween(*upto)
+    chunks = chunks.select(*part, F.sum("_carried").over(in_run).alias("_open"))
+
+    total = F.col("_in_spell") + F.when(F.col("_spell") == 0, F.col("_open")).otherwise(0.0)
+    return summed.join(chunks.hint("merge"), part).withColumn(out, total).drop(_CHUNK, "_restart", "_spell", "_in_spell", "_open")

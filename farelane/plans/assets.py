@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.session import new_work_dir
 from farelane.sources.sinks import append_new_keys
-from farelane.sources.tables import read_messages
+from farelane.sources.tables import read_table
 
 ASSET_BODY = "struct<assets array<struct<token_id string, name string, image_url string>>>"
 TARGET_COLUMNS = ["token_id", "name", "image_url", "request_id"]
@@ -66,18 +66,18 @@ def first_per_token(candidates: DataFrame) -> DataFrame:
 def load_assets(responses: DataFrame, target: str, rejects: str, first_only: bool = False) -> DataFrame:
     """Add new, complete tokens to the keyed table at ``target``; return the rows added.
 
-    Rejected candidates (a required field missing) are appended to ``rejects``.
+    Rejected candidates (a required field missing) are added to ``rejects`` once.
     Existing keys are never replaced, so a rerun over the same replies adds nothing.
     """
     candidates = asset_candidates(responses, first_only)
-    incomplete(candidates).write.mode("append").parquet(rejects)
+    append_new_keys(incomplete(candidates), rejects, candidates.columns)
     return append_new_keys(first_per_token(complete(candidates)), target, ["token_id"])
 
 
 def asset_ingest(spark: SparkSession, root: str, first_only: bool = False) -> DataFrame:
     """Load the replies into a fresh keyed table and export it as header-less CSV."""
     folder = new_work_dir(spark, "asset_ingest")
-    load_assets(read_messages(spark, root, "asset_responses"), f"{folder}/assets", f"{folder}/rejects", first_only)
+    load_assets(read_table(spark, root, "asset_responses"), f"{folder}/assets", f"{folder}/rejects", first_only)
     loaded = spark.read.parquet(f"{folder}/assets").select(*TARGET_COLUMNS)
     loaded.write.mode("overwrite").option("header", False).csv(f"{folder}/export")
     return loaded

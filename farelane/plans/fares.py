@@ -8,25 +8,25 @@ below the checkpoint root, so they can run as separate scheduled steps.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions import weekday_name
 from farelane.operators.cleaning import clean_trips
 from farelane.plans.classifiers import hash_split
-from farelane.session import checkpoint_root
+from farelane.session import checkpoint_root, new_work_dir
 from farelane.sources.messages import CSV_TOPIC, decode_trip_messages
-from farelane.sources.tables import read_table, stream_table, table_path
+from farelane.sources.sinks import point_to, pointed_to
+from farelane.sources.tables import read_table, stream_table, table_version
 from farelane.streaming.runner import StreamPaths, drain_append, read_append
 
 LABEL = "total_amount"
@@ -111,13 +111,13 @@ def fare_pipeline(
 
 
 def split_metrics(scored: DataFrame, split: str, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
-    """rows, rmse and r2 of predictions on one split, in one aggregate pass."""
+    """rows, rmse and r2 of predictions on one split, in one pass; r2 is null if all labels are equal."""
     err = F.col(label) - F.col(prediction)
     return scored.agg(
         F.lit(split).alias("split"),
         F.count(F.lit(1)).alias("rows"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.sum(err * err) / (F.count(F.lit(1)) * F.var_pop(label))).alias("r2"),
+        (F.lit(1.0) - F.try_divide(F.sum(err * err), F.count(F.lit(1)) * F.var_pop(label))).alias("r2"),
     )
 
 
@@ -131,12 +131,9 @@ class FareWorkspace:
     root: str
 
     @property
-    def train(self) -> str:
-        return f"{self.root}/train"
-
-    @property
-    def test(self) -> str:
-        return f"{self.root}/test"
+    def splits(self) -> str:
+        """Points to the folder that holds the present train and test rows."""
+        return f"{self.root}/splits"
 
     @property
     def params(self) -> str:
@@ -156,10 +153,8 @@ class FareWorkspace:
 
 
 def fare_workspace(spark: SparkSession, root: str) -> FareWorkspace:
-    """The hand-off folders for the fare jobs of one input, below the checkpoint root."""
-    src = table_path(root, "trips")
-    stamp = f"{os.path.abspath(src)}:{os.path.getmtime(src)}" if os.path.exists(src) else src
-    return FareWorkspace(f"{checkpoint_root(spark)}/fares-{hashlib.sha1(stamp.encode()).hexdigest()[:16]}")
+    """The hand-off folders for the fare jobs of one state of the trips, below the checkpoint root."""
+    return FareWorkspace(f"{checkpoint_root(spark)}/fares-{table_version(spark, root, 'trips')}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -174,26 +169,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def fare_feature_preparation(spark: SparkSession, root: str) -> DataFrame:
-    """Model rows with their split; train and test are written as two Parquet folders."""
-    ws = fare_workspace(spark, root)
+    """Model rows with their split; train and test are written as two Parquet folders.
+
+    Every run writes folders of its own and then makes them the present ones, so
+    results that still read the earlier ones stay whole.
+    """
     rows = model_rows(read_table(spark, root, "trips"))
-    rows.where(F.col("split") == "train").drop("split").write.mode("overwrite").parquet(ws.train)
-    rows.where(F.col("split") == "test").drop("split").write.mode("overwrite").parquet(ws.test)
-    train = spark.read.parquet(ws.train).withColumn("split", F.lit("train"))
-    test = spark.read.parquet(ws.test).withColumn("split", F.lit("test"))
-    return train.unionByName(test)
+    folder = new_work_dir(spark, "fare_rows")
+    rows.write.partitionBy("split").parquet(folder)
+    point_to(spark, fare_workspace(spark, root).splits, folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _prepared(spark: SparkSession, root: str) -> tuple[FareWorkspace, DataFrame, DataFrame]:
-    ws = fare_workspace(spark, root)
-    if not (_exists(spark, ws.train) and _exists(spark, ws.test)):
-        fare_feature_preparation(spark, root)
-    return ws, spark.read.parquet(ws.train), spark.read.parquet(ws.test)
+def prepared_splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The stored train and test rows, prepared first if the trips have none yet."""
+    folder = pointed_to(spark, fare_workspace(spark, root).splits)
+    if folder:
+        rows = spark.read.schema(model_rows(read_table(spark, root, "trips")).schema).parquet(folder)
+    else:
+        rows = fare_feature_preparation(spark, root)
+    return tuple(rows.where(F.col("split") == name).select(*FEATURE_COLUMNS) for name in ("train", "test"))
 
 
 def fare_distance_regression(spark: SparkSession, root: str) -> DataFrame:
     """Least squares of total_amount on trip_distance, fitted on train; metrics for both splits."""
-    ws, train, test = _prepared(spark, root)
+    ws, (train, test) = fare_workspace(spark, root), prepared_splits(spark, root)
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=["trip_distance"], outputCol="features"),
@@ -242,7 +242,7 @@ def fare_feature_encoding(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_full_model(spark: SparkSession, root: str, hour_as: str = "number") -> DataFrame:
     """Unregularised least squares on the full features, fitted on train; metrics per split."""
-    _, train, test = _prepared(spark, root)
+    train, test = prepared_splits(spark, root)
     model = fare_pipeline(hour_as).fit(train)
     return split_metrics(model.transform(train), "train").unionByName(
         split_metrics(model.transform(test), "test")
@@ -250,31 +250,32 @@ def fare_full_model(spark: SparkSession, root: str, hour_as: str = "number") ->
 
 
 def tune(train: DataFrame, parallelism: int = 4) -> tuple[float, float, float]:
-    """Best (alpha, reg_param) by 5-fold cross-validated RMSE on a 10% sample of train."""
-    sample = train.sample(False, TUNING_SAMPLE, TUNING_SEED)
-    pipeline = fare_pipeline(iterations=ITERATIONS)
-    lr = pipeline.getStages()[-1]
+    """Best (alpha, reg_param) by 5-fold cross-validated RMSE on a 10% sample of train.
+
+    The feature steps do not depend on the grid, so each fold fits them once.
+    """
+    fold = F.floor(F.rand(TUNING_SEED) * TUNING_FOLDS)
+    sample = train.sample(False, TUNING_SAMPLE, TUNING_SEED).withColumn("_fold", fold).persist()
+    lr = LinearRegression(featuresCol="features", labelCol=LABEL, maxIter=ITERATIONS)
     grid = ParamGridBuilder().addGrid(lr.elasticNetParam, ALPHA_GRID).addGrid(lr.regParam, REG_GRID).build()
-    cv = CrossValidator(
-        estimator=pipeline,
-        estimatorParamMaps=grid,
-        evaluator=RegressionEvaluator(metricName="rmse", labelCol=LABEL),
-        numFolds=TUNING_FOLDS,
-        seed=TUNING_SEED,
-        parallelism=parallelism,
-    )
-    fitted = cv.fit(sample)
-    best = min(range(len(grid)), key=lambda i: fitted.avgMetrics[i])
-    return (
-        float(grid[best][lr.elasticNetParam]),
-        float(grid[best][lr.regParam]),
-        float(fitted.avgMetrics[best]),
-    )
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol=LABEL)
+    scores = [0.0] * len(grid)
+    for k in range(TUNING_FOLDS):
+        features = Pipeline(stages=feature_stages(*feature_columns())).fit(sample.where(F.col("_fold") != k))
+        rows = features.transform(sample).select("_fold", "features", LABEL).persist()
+        fitted_on, held_out = rows.where(F.col("_fold") != k), rows.where(F.col("_fold") == k)
+        with ThreadPool(parallelism) as pool:
+            found = pool.map(lambda params: evaluator.evaluate(lr.fit(fitted_on, params).transform(held_out)), grid)
+        scores = [total + score / TUNING_FOLDS for total, score in zip(scores, found)]
+        rows.unpersist()
+    sample.unpersist()
+    best = min(range(len(grid)), key=scores.__getitem__)
+    return float(grid[best][lr.elasticNetParam]), float(grid[best][lr.regParam]), float(scores[best])
 
 
 def fare_hyperparameter_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validate the grid and store the winner as a one-row table."""
-    ws, train, _ = _prepared(spark, root)
+    ws, (train, _) = fare_workspace(spark, root), prepared_splits(spark, root)
     alpha, reg, score = tune(train)
     params = spark.createDataFrame([(alpha, reg, score)], "alpha double, reg_param double, cv_rmse double")
     params.write.mode("overwrite").parquet(ws.params)
@@ -283,7 +284,7 @@ def fare_hyperparameter_tuning(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Refit on all train rows with the stored parameters, save, reload and score the test rows."""
-    ws, train, test = _prepared(spark, root)
+    ws, (train, test) = fare_workspace(spark, root), prepared_splits(spark, root)
     if not _exists(spark, ws.params):
         fare_hyperparameter_tuning(spark, root)
     p = spark.read.parquet(ws.params).first()
@@ -386,10 +387,10 @@ def score_trips(model: PipelineModel, trips: DataFrame) -> DataFrame:
     )
 
 
-def fare_stream_scoring(spark: SparkSession, root: str) -> DataFrame:
+def fare_stream_scoring(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Score live CSV trip messages with the saved serving model (loaded once per run)."""
     model = serving_model(spark, root)
-    paths = StreamPaths.under(f"{fare_workspace(spark, root).root}/scoring-{os.urandom(4).hex()}")
+    paths = StreamPaths.under(folder or new_work_dir(spark, "fare_scoring"))
     feed = stream_table(spark, root, "trip_feed").where(F.col("topic") == CSV_TOPIC)
     trips, _ = decode_trip_messages(feed.dropDuplicates(["topic", "partition", "offset"]))
     drain_append(score_trips(model, trips), paths)

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions import korean_amount
+from farelane.functions.scalar import stripped
 from farelane.session import new_work_dir
 from farelane.sources.messages import decode_payment_messages, method_is, payee_is
-from farelane.sources.sinks import append_new_keys, publish, write_batch_once
-from farelane.sources.tables import read_messages, stream_table
+from farelane.sources.sinks import append_new_keys, publish, write_batch
+from farelane.sources.tables import read_table, stream_table
 from farelane.streaming.runner import StreamPaths, drain_batches
 
 FRAUD_TOPIC = "fraud_payments"
@@ -102,7 +103,7 @@ def alert_rows(flagged: DataFrame, channel: str = DEFAULT_CHANNEL) -> DataFrame:
 
 def decoded_payments(spark: SparkSession, root: str) -> DataFrame:
     """Decodable payments of the payments table (undecodable ones left out)."""
-    good, _ = decode_payment_messages(read_messages(spark, root, "payments"))
+    good, _ = decode_payment_messages(read_table(spark, root, "payments"))
     return good
 
 
@@ -111,7 +112,7 @@ def decoded_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_message_decode(spark: SparkSession, root: str) -> DataFrame:
     """Typed payments; undecodable messages are written to a quarantine table."""
-    good, bad = decode_payment_messages(read_messages(spark, root, "payments"))
+    good, bad = decode_payment_messages(read_table(spark, root, "payments"))
     bad.write.mode("overwrite").parquet(new_work_dir(spark, "payments_quarantine"))
     return good.select(
         "partition", "offset", "dialect", "method", "payee", "amount", "local_date", "local_time", "event_ts"
@@ -186,24 +187,24 @@ def screening_batches(folder: str, channel: str = DEFAULT_CHANNEL):
 
     Each batch writes its quarantine, routed topic payloads, alert outbox
     rows and screening results into folders keyed by batch id; a batch
-    replayed after a restart finds them committed and writes nothing, so
-    every message is handled exactly once.
+    replayed after a restart replaces them, so every message is handled
+    exactly once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, bad = decode_payment_messages(batch)
-        write_batch_once(bad, f"{folder}/quarantine", batch_id)
+        write_batch(bad, f"{folder}/quarantine", batch_id)
         screened = screen(good).persist()
-        write_batch_once(
+        write_batch(
             screened.select(F.col("route").alias("topic"), F.col("value").cast("string").alias("value")),
             f"{folder}/topics",
             batch_id,
         )
-        write_batch_once(
+        write_batch(
             alert_rows(screened.where(F.col("route") == FRAUD_TOPIC), channel), f"{folder}/outbox", batch_id
         )
-        write_batch_once(
+        write_batch(
             screened.select("partition", "offset", "route", "reasons", "status"), f"{folder}/screened", batch_id
         )
         screened.unpersist()
@@ -239,8 +240,8 @@ def multi_sink_batches(folder: str):
         batch.persist()
         good, _ = decode_payment_messages(batch)
         routed = route_by_method_or_payee(good).select("partition", "offset", "route").persist()
-        write_batch_once(routed.where(F.col("route") == FRAUD_TOPIC).drop("route"), f"{folder}/fraud", batch_id)
-        write_batch_once(routed.where(F.col("route") != FRAUD_TOPIC).drop("route"), f"{folder}/legit", batch_id)
+        write_batch(routed.where(F.col("route") == FRAUD_TOPIC).drop("route"), f"{folder}/fraud", batch_id)
+        write_batch(routed.where(F.col("route") != FRAUD_TOPIC).drop("route"), f"{folder}/legit", batch_id)
         routed.unpersist()
         batch.unpersist()
 
@@ -269,7 +270,7 @@ def payment_daily_method_mix(spark: SparkSession, root: str) -> DataFrame:
     method-or-payee rule flags.
     """
     routed = route_by_method_or_payee(decoded_payments(spark, root))
-    return routed.groupBy("local_date", F.upper(F.trim("method")).alias("method")).agg(
+    return routed.groupBy("local_date", F.upper(stripped("method")).alias("method")).agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").alias("amount"),
         F.count_if(F.col("route") == FRAUD_TOPIC).alias("flagged"),
@@ -292,53 +293,41 @@ def payment_amount_korean(spark: SparkSession, root: str, suffix: str = "") -> D
     )
 
 
-def _number_after_key(key: str) -> str:
-    # Top-level "key": <unquoted JSON number>, captured as prefix / number / rest.
-    return r'(?s)^(.*?"' + key + r'"\s*:\s*)(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(\s*[,}].*)$'
-
-
 def increment_json_field(value: Column, field: str | None = None, by: int | float = 1) -> Column:
     """Add ``by`` to one unquoted numeric field of a JSON object, keeping all other keys.
 
     Without ``field`` the payment dialect's amount key is used (AMOUNT, else
     amount). Payloads that are not JSON objects, or whose field is missing or
-    quoted, pass through unchanged.
+    no number, pass through unchanged.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, "map<string,string>")
-
-    def bumped(key: str) -> Column:
-        pattern = _number_after_key(key)
-        head = F.regexp_extract(text, pattern, 1)
-        num = F.regexp_extract(text, pattern, 2)
-        tail = F.regexp_extract(text, pattern, 3)
-        integral = num.rlike(r"^-?[0-9]+$") & F.lit(isinstance(by, int))
-        new_num = F.when(integral, (num.try_cast("long") + F.lit(by)).cast("string")).otherwise(
-            (num.try_cast("decimal(38,12)") + F.lit(by)).cast("double").cast("string")
-        )
-        matched = (num != "") & new_num.isNotNull()
-        return F.when(matched, F.concat(head, new_num, tail))
-
-    if field is None:
-        candidate = F.when(F.array_contains(F.map_keys(parsed), "AMOUNT"), bumped("AMOUNT")).otherwise(
-            bumped("amount")
-        )
-    else:
-        candidate = bumped(field)
-    return F.when(parsed.isNotNull(), F.coalesce(candidate, text)).otherwise(text)
+    parsed = F.from_json(text, "map<string,variant>")
+    key = F.lit(field) if field else F.when(F.array_contains(F.map_keys(parsed), "AMOUNT"), "AMOUNT").otherwise("amount")
+    held = F.try_element_at(parsed, key)
+    numeric = F.schema_of_variant(held).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    whole = F.try_variant_get(held, "$", "string").try_cast("decimal(38,0)") + F.lit(by)
+    part = F.try_variant_get(held, "$", "double") + F.lit(by)
+    is_whole = F.schema_of_variant(held).rlike(r"^BIGINT|,0\)$") & F.lit(isinstance(by, int))
+    raised = F.parse_json(F.when(is_whole, whole.cast("string")).otherwise(part.cast("string")))
+    changed = F.to_json(F.transform_values(parsed, lambda k, v: F.when(k == key, raised).otherwise(v)))
+    return F.when(numeric, F.coalesce(changed, text)).otherwise(text)
 
 
 def payment_amount_json_increment(
     spark: SparkSession, root: str, field: str | None = None, by: int | float = 1
 ) -> DataFrame:
     """Payment payloads with one numeric field increased, every other key kept."""
-    return read_messages(spark, root, "payments").select(
+    return read_table(spark, root, "payments").select(
         "partition", "offset", increment_json_field(F.col("value"), field, by).alias("value")
     )
 
 
 # ------------------------------------------------------------- oracle SQL
 
+# Unicode white space at either end.
+_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_EDGE_SPACE = f"^{_WS}|{_WS}$"
+
 _DECODED = """
 WITH raw AS (
   SELECT "partition", "offset", "topic", decode(value) AS v FROM payments
@@ -375,9 +364,11 @@ WITH raw AS (
     CASE WHEN local_date IS NOT NULL AND local_time IS NOT NULL THEN
       timezone('Asia/Seoul', try_strptime(strftime(local_date, '%Y-%m-%d') || ' ' || local_time, '%Y-%m-%d %H:%M:%S'))
     END AS event_ts,
-    upper(trim(method)) = 'BITCOIN' AS is_bitcoin,
-    coalesce(lower(trim(payee)) = 'stranger', false) AS to_stranger
-  FROM d WHERE dialect IS NOT NULL
+    upper(bare_method) = 'BITCOIN' AS is_bitcoin,
+    coalesce(lower(bare_payee) = 'stranger', false) AS to_stranger
+  FROM (SELECT *, regexp_replace(method, '""" + _EDGE_SPACE + """', '', 'g') AS bare_method,
+               regexp_replace(payee, '""" + _EDGE_SPACE + """', '', 'g') AS bare_payee FROM d)
+  WHERE dialect IS NOT NULL
 )
 """
 
@@ -421,7 +412,7 @@ FROM decoded
 """
 
 PAYMENT_DAILY_METHOD_MIX_SQL = _DECODED + """
-SELECT local_date, upper(trim(method)) AS method, count(*) AS payments, sum(amount) AS amount,
+SELECT local_date, upper(bare_method) AS method, count(*) AS payments, sum(amount) AS amount,
        count(*) FILTER (WHERE is_bitcoin OR to_stranger) AS flagged
 FROM decoded GROUP BY 1, 2
 """
@@ -439,8 +430,8 @@ FROM decoded WHERE is_bitcoin
 
 LEGIT_DISPATCH_SQL = _DECODED + """
 , o AS (
-  SELECT *, CASE WHEN upper(trim(method)) = 'VISA' THEN 'visa'
-                 WHEN upper(trim(method)) = 'MASTERCARD' THEN 'mastercard'
+  SELECT *, CASE WHEN upper(bare_method) = 'VISA' THEN 'visa'
+                 WHEN upper(bare_method) = 'MASTERCARD' THEN 'mastercard'
                  ELSE 'unable_to_process' END AS outcome
   FROM decoded WHERE NOT is_bitcoin
 )

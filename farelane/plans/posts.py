@@ -16,7 +16,7 @@ from farelane.operators.running import running_sum
 from farelane.session import new_work_dir
 from farelane.sources.messages import decode_post_messages
 from farelane.sources.sinks import publish
-from farelane.sources.tables import read_messages, stream_table
+from farelane.sources.tables import read_table, stream_table
 from farelane.streaming.runner import (
     StreamPaths,
     drain_append,
@@ -121,7 +121,7 @@ def top_words(counts: DataFrame, k: int = 5) -> DataFrame:
 
 def posts_in_language(spark: SparkSession, root: str, lang: str = "ko") -> DataFrame:
     """Posts in one language; the kept posts are forwarded as clean JSON messages."""
-    kept = in_language(posts_of(read_messages(spark, root, "posts")), lang).select(
+    kept = in_language(posts_of(read_table(spark, root, "posts")), lang).select(
         "offset", F.col("data.text").alias("text"), "created_ts", F.col("data.created_at").alias("created_at")
     )
     clean = kept.select(
@@ -135,13 +135,13 @@ def posts_matching_rules(
     spark: SparkSession, root: str, rules: Sequence[PostRule] = DEFAULT_RULES
 ) -> DataFrame:
     """Posts tagged by every caller rule they satisfy (one row per post and rule)."""
-    posts = posts_of(read_messages(spark, root, "posts"))
+    posts = posts_of(read_table(spark, root, "posts"))
     return tag_by_rules(posts, rules).select("offset", "tag", F.col("data.text").alias("text"))
 
 
 def posts_local_time(spark: SparkSession, root: str, zone: str = "Asia/Seoul") -> DataFrame:
     """Each post's creation time as local date and time text in ``zone``."""
-    posts = posts_of(read_messages(spark, root, "posts"))
+    posts = posts_of(read_table(spark, root, "posts"))
     return posts.select(
         "offset",
         "created_ts",
@@ -158,7 +158,7 @@ def post_arrival_lateness(spark: SparkSession, root: str, delay_seconds: int = 5
     (candidates to miss a watermark of that delay), and the mean and largest
     lateness in seconds: the figures for choosing a watermark delay.
     """
-    posts = posts_of(read_messages(spark, root, "posts"))
+    posts = posts_of(read_table(spark, root, "posts"))
     late = (F.unix_micros("timestamp") - F.unix_micros("created_ts")) / F.lit(1e6)
     return posts.groupBy(F.col("data.lang").alias("lang")).agg(
         F.count(F.lit(1)).alias("posts"),
@@ -185,7 +185,7 @@ def relay_payloads(messages: DataFrame, mode: str = "verbatim") -> DataFrame:
 
 
 def post_topic_relay(
-    spark: SparkSession, root: str, mode: str = "verbatim", target_topic: str = RELAY_TOPIC
+    spark: SparkSession, root: str, mode: str = "verbatim", target_topic: str = RELAY_TOPIC, folder: str | None = None
 ) -> DataFrame:
     """Copy post messages to another topic as a resumable stream.
 
@@ -194,7 +194,7 @@ def post_topic_relay(
     restarted relay continues after the last committed batch without loss
     or repeats.
     """
-    paths = StreamPaths.under(new_work_dir(spark, f"post_relay_{mode}"))
+    paths = StreamPaths.under(folder or new_work_dir(spark, f"post_relay_{mode}"))
     stream = relay_payloads(stream_table(spark, root, "posts"), mode).withColumn("topic", F.lit(target_topic))
     drain_append(stream, paths, partition_by=["topic"])
     return read_append(spark, paths).where(F.col("topic") == target_topic).select("offset", "value")
@@ -348,8 +348,8 @@ def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5, folder
     The de-duplicated (window, text) table behind the totals lives in the
     stream's folder; resumed on the same ``folder``, totals continue from it.
     """
-    distinct = _distinct_text_table(spark, root, None, "trending_cumulative", folder)
-    return cumulative_top_words(window_word_counts(distinct), distinct, k)
+    distinct = _distinct_text_table(spark, root, None, "trending_cumulative", folder).checkpoint()
+    return cumulative_top_words(window_word_counts(distinct).checkpoint(), distinct, k)
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:

@@ -14,10 +14,12 @@ from farelane.operators.running import minute_chunk, running_sum, running_sum_wi
 from farelane.session import new_work_dir
 from farelane.sources.tables import read_table, stream_table
 from farelane.streaming import state, windows
-from farelane.streaming.runner import DEFAULT_TIMEOUT, StreamPaths, drain_append, read_append
+from farelane.streaming.runner import StreamPaths, drain_append, read_append
 
 DELAY = "3 seconds"
 DELAY_SECONDS = 3
+#: Files that a keyed-state job takes in at once, which bounds the rows of one name held together.
+FILES_PER_TRIGGER = 8
 WINDOW_COLUMNS = ["name", "w_start", "w_end", "total", "ticks"]
 
 
@@ -43,7 +45,6 @@ def price_windows(
     size: str,
     slide: str | None = None,
     folder: str | None = None,
-    timeout: int = DEFAULT_TIMEOUT,
 ) -> DataFrame:
     """Stream the ticks through a windowed sum and return every window of the run."""
     folder = folder or new_work_dir(spark, f"price_{kind}")
@@ -55,7 +56,6 @@ def price_windows(
         kind,
         size,
         slide,
-        timeout,
     )
 
 
@@ -67,30 +67,29 @@ def windows_from_stream(
     kind: str = "tumbling",
     size: str = "5 seconds",
     slide: str | None = None,
-    timeout: int = DEFAULT_TIMEOUT,
 ) -> DataFrame:
     """Price windows of a tick stream with a 3 s watermark, resumable from ``paths``."""
     return windows.windows_from_stream(
         spark, valid_ticks(stream), valid_ticks(ticks), paths, ["name"], "ts", "price", DELAY,
-        kind, size, slide, timeout,
+        kind, size, slide,
     )
 
 
-def tumbling_price_sums(spark: SparkSession, root: str, size: str = "5 seconds") -> DataFrame:
+def tumbling_price_sums(spark: SparkSession, root: str, size: str = "5 seconds", folder: str | None = None) -> DataFrame:
     """Price sums per name in fixed event-time windows, with a 3 s watermark."""
-    return price_windows(spark, root, "tumbling", size)
+    return price_windows(spark, root, "tumbling", size, folder=folder)
 
 
 def sliding_price_sums(
-    spark: SparkSession, root: str, size: str = "5 seconds", slide: str = "2 seconds"
+    spark: SparkSession, root: str, size: str = "5 seconds", slide: str = "2 seconds", folder: str | None = None
 ) -> DataFrame:
     """Price sums per name in overlapping event-time windows (size, then slide)."""
-    return price_windows(spark, root, "sliding", size, slide)
+    return price_windows(spark, root, "sliding", size, slide, folder=folder)
 
 
-def session_price_sums(spark: SparkSession, root: str, gap: str = "5 seconds") -> DataFrame:
+def session_price_sums(spark: SparkSession, root: str, gap: str = "5 seconds", folder: str | None = None) -> DataFrame:
     """Price sums per name per burst of activity separated by more than ``gap``."""
-    return price_windows(spark, root, "session", gap)
+    return price_windows(spark, root, "session", gap, folder=folder)
 
 
 def running_price_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -109,18 +108,22 @@ def expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float =
     return out.select("name", "ts", "price", "running_total")
 
 
-def stream_running_price_totals(spark: SparkSession, root: str) -> DataFrame:
+def stream_running_price_totals(
+    spark: SparkSession, root: str, folder: str | None = None, max_files: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Per-name running totals carried across triggers and restarts in keyed state."""
-    paths = StreamPaths.under(new_work_dir(spark, "stream_running_totals"))
-    ticks = valid_ticks(stream_table(spark, root, "price_ticks"))
+    paths = StreamPaths.under(folder or new_work_dir(spark, "stream_running_totals"))
+    ticks = valid_ticks(stream_table(spark, root, "price_ticks", max_files))
     drain_append(state.running_totals(ticks, "name", "ts", "price"), paths)
     return read_append(spark, paths).select("name", "ts", "price", "running_total")
 
 
-def stream_expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float = 1.0) -> DataFrame:
+def stream_expiring_running_totals(
+    spark: SparkSession, root: str, ttl_seconds: float = 1.0, folder: str | None = None, max_files: int = FILES_PER_TRIGGER
+) -> DataFrame:
     """Keyed streaming totals whose per-name state expires after ``ttl_seconds`` of event time."""
-    paths = StreamPaths.under(new_work_dir(spark, "stream_expiring_totals"))
-    ticks = valid_ticks(stream_table(spark, root, "price_ticks")).withWatermark("ts", DELAY)
+    paths = StreamPaths.under(folder or new_work_dir(spark, "stream_expiring_totals"))
+    ticks = valid_ticks(stream_table(spark, root, "price_ticks", max_files)).withWatermark("ts", DELAY)
     drain_append(state.expiring_running_totals(ticks, "name", "ts", "price", ttl_seconds), paths)
     return read_append(spark, paths).select("name", "ts", "price", "running_total")
 

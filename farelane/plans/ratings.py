@@ -3,8 +3,6 @@ with per-user, per-movie and chosen-user recommendations."""
 
 from __future__ import annotations
 
-import hashlib
-import os
 from collections.abc import Sequence
 
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -12,10 +10,9 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.relational import broadcast_bounded
 from farelane.plans.classifiers import hash_split
 from farelane.session import checkpoint_root
-from farelane.sources.tables import read_table, table_path
+from farelane.sources.tables import read_table, table_version
 
 ALS_ITERATIONS = 5
 ALS_REG = 0.1
@@ -44,9 +41,7 @@ def rating_estimator(rank: int = ALS_RANK) -> ALS:
 
 
 def _model_dir(spark: SparkSession, root: str) -> str:
-    src = table_path(root, "ratings")
-    stamp = f"{os.path.abspath(src)}:{os.path.getmtime(src)}" if os.path.exists(src) else src
-    return f"{checkpoint_root(spark)}/models/ratings-als-{hashlib.sha1(stamp.encode()).hexdigest()[:16]}"
+    return f"{checkpoint_root(spark)}/models/ratings-als-{table_version(spark, root, 'ratings')}"
 
 
 def fitted_rating_model(spark: SparkSession, root: str) -> tuple[ALSModel, DataFrame, DataFrame]:
@@ -99,14 +94,9 @@ def rating_by_genre_month(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating and count per genre and calendar month (UTC) of the rating.
 
     Genres come from the catalogue's "A|B" lists; ratings of movies missing
-    from the catalogue are left out. The catalogue does not grow with the
-    ratings, but it is joined with a size check rather than assumed small.
+    from the catalogue are left out.
     """
-    genres = broadcast_bounded(
-        read_table(spark, root, "movies").select(
-            "movieId", F.explode(F.split("genres", r"\|")).alias("genre")
-        )
-    )
+    genres = read_table(spark, root, "movies").select("movieId", F.explode(F.split("genres", r"\|")).alias("genre"))
     ratings = read_table(spark, root, "ratings").select(
         "movieId", "rating", F.date_trunc("month", F.timestamp_seconds("timestamp")).alias("month")
     )

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from farelane.functions import words_single_space
 from farelane.operators.relational import rows_with_top_value
-from farelane.sources.tables import read_messages
+from farelane.sources.tables import read_table
 
 HASH_SLOTS = 262_144
-HASH_SEED = 42
 
 
 def word_count(lines: DataFrame, text: str = "text") -> DataFrame:
@@ -38,67 +36,12 @@ def lower_tokens(text: Column | str) -> Column:
     return F.when(F.lower(c) == "", F.array(F.lit(""))).otherwise(kept)
 
 
-def murmur3_32(data: bytes, seed: int = HASH_SEED) -> int:
-    """32-bit MurmurHash3 (x86) of ``data`` as a signed int."""
-    c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
-    h = seed & mask
-    blocks = len(data) // 4
-    for i in range(blocks):
-        k = int.from_bytes(data[4 * i : 4 * i + 4], "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & mask
-        h = (h * 5 + 0xE6546B64) & mask
-    tail = data[4 * blocks :]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = (k * c1) & mask
-        k = ((k << 15) | (k >> 17)) & mask
-        k = (k * c2) & mask
-        h ^= k
-    h ^= len(data)
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & mask
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & mask
-    h ^= h >> 16
-    return h - (1 << 32) if h >= 1 << 31 else h
-
-
-def term_slot(token: str, slots: int = HASH_SLOTS) -> int:
-    """Non-negative remainder of the token's hash (the slot HashingTF uses)."""
-    return murmur3_32(token.encode("utf-8")) % slots
-
-
-_TERM_COUNTS = StructType(
-    [StructField("indices", ArrayType(IntegerType())), StructField("counts", ArrayType(DoubleType()))]
-)
-
-
-@F.pandas_udf(_TERM_COUNTS)
-def _hashed_counts(tokens: pd.Series) -> pd.DataFrame:
-    # Arrow-batched: each batch hashes its distinct tokens once.
-    cache: dict[str, int] = {}
-    indices, counts = [], []
-    for toks in tokens:
-        per_slot: dict[int, float] = {}
-        for t in toks if toks is not None else ():
-            slot = cache.get(t)
-            if slot is None:
-                slot = cache[t] = term_slot(t)
-            per_slot[slot] = per_slot.get(slot, 0.0) + 1.0
-        order = sorted(per_slot)
-        indices.append(order)
-        counts.append([per_slot[s] for s in order])
-    return pd.DataFrame({"indices": indices, "counts": counts})
-
-
-def hashed_term_counts(tokens: Column | str) -> Column:
-    """struct(indices, counts): distinct hash slots ascending and their token counts."""
-    c = F.col(tokens) if isinstance(tokens, str) else tokens
-    return _hashed_counts(c)
+def with_term_counts(df: DataFrame, tokens: str = "tokens") -> DataFrame:
+    """Adds ``indices``, the distinct hash slots of the tokens ascending, and their ``counts``; null has none."""
+    known = df.withColumn("_known", F.coalesce(tokens, F.array().cast("array<string>")))
+    hashed = HashingTF(inputCol="_known", outputCol="_terms", numFeatures=HASH_SLOTS).transform(known)
+    vector = F.unwrap_udt("_terms")
+    return hashed.withColumns({"indices": vector["indices"], "counts": vector["values"]}).drop("_known", "_terms")
 
 
 # ------------------------------------------------------------------- queries
@@ -106,19 +49,18 @@ def hashed_term_counts(tokens: Column | str) -> Column:
 
 def snippet_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences of every single-space token over all snippets."""
-    return word_count(read_messages(spark, root, "snippets"))
+    return word_count(read_table(spark, root, "snippets"))
 
 
 def top_words_with_ties(spark: SparkSession, root: str) -> DataFrame:
     """Every snippet word sharing the highest count."""
-    return rows_with_top_value(word_count(read_messages(spark, root, "snippets")), "count")
+    return rows_with_top_value(word_count(read_table(spark, root, "snippets")), "count")
 
 
 def snippet_term_features(spark: SparkSession, root: str) -> DataFrame:
     """Lower-cased tokens of each snippet and their hashed term counts (262,144 slots)."""
-    snippets = read_messages(spark, root, "snippets").select("doc_id", lower_tokens("text").alias("tokens"))
-    tf = snippets.withColumn("_tf", hashed_term_counts("tokens"))
-    return tf.select("doc_id", "tokens", F.col("_tf.indices").alias("indices"), F.col("_tf.counts").alias("counts"))
+    snippets = read_table(spark, root, "snippets").select("doc_id", lower_tokens("text").alias("tokens"))
+    return with_term_counts(snippets).select("doc_id", "tokens", "indices", "counts")
 
 
 # ------------------------------------------------------------- oracle SQL

@@ -6,10 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.relational import broadcast_bounded
 from farelane.session import new_work_dir
 from farelane.sources.messages import ARRAY_TOPIC, TRIP_FIELD_NAMES, decode_trip_messages, encode_trip_messages
-from farelane.sources.sinks import write_batch_once
+from farelane.sources.sinks import write_batch
 from farelane.sources.tables import read_table, stream_table
 from farelane.streaming.runner import StreamPaths, drain_append, drain_batches, read_append, read_updates
 
@@ -31,15 +30,15 @@ def unique_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
 def ingest_batches(trips_path: str, quarantine_path: str):
     """foreachBatch handler writing decoded trips and quarantined envelopes.
 
-    Both outputs are keyed by batch id and a replayed batch finds them
-    committed, so a restarted job adds each message exactly once.
+    Both outputs are keyed by batch id and a replayed batch replaces them,
+    so a restarted job adds each message exactly once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         good, bad = decode_trip_messages(batch)
-        write_batch_once(good, trips_path, batch_id)
-        write_batch_once(bad, quarantine_path, batch_id)
+        write_batch(good, trips_path, batch_id)
+        write_batch(bad, quarantine_path, batch_id)
         batch.unpersist()
 
     return handle
@@ -49,8 +48,8 @@ def ingest_trip_messages(messages: DataFrame, folder: str, dedup_delay: str | No
     """Drain a trip-message stream into ``folder``/trips and ``folder``/quarantine.
 
     Started again on the same folder, the job resumes from its checkpoint:
-    source progress and the de-duplication state are restored and replayed
-    batches find their output committed.
+    source progress and the de-duplication state are restored and a replayed
+    batch replaces its earlier output.
     """
     spark = messages.sparkSession
     paths = StreamPaths.under(folder)
@@ -72,17 +71,17 @@ def _array_trips(spark: SparkSession, root: str) -> DataFrame:
     return good
 
 
-def high_fare_alerts(spark: SparkSession, root: str, limit: float = 10.0) -> DataFrame:
+def high_fare_alerts(spark: SparkSession, root: str, limit: float = 10.0, folder: str | None = None) -> DataFrame:
     """Continuous alerts for array messages with a fare strictly above ``limit``."""
-    paths = StreamPaths.under(new_work_dir(spark, "high_fare_alerts"))
+    paths = StreamPaths.under(folder or new_work_dir(spark, "high_fare_alerts"))
     alerts = _array_trips(spark, root).where(F.col("fare_amount") > limit)
     drain_append(alerts.select("partition", "offset", "payment_type", "fare_amount"), paths)
     return read_append(spark, paths)
 
 
-def long_trip_flags(spark: SparkSession, root: str, limit: float = 5.0) -> DataFrame:
+def long_trip_flags(spark: SparkSession, root: str, limit: float = 5.0, folder: str | None = None) -> DataFrame:
     """Every array message with a flag for a distance at or above ``limit``."""
-    paths = StreamPaths.under(new_work_dir(spark, "long_trip_flags"))
+    paths = StreamPaths.under(folder or new_work_dir(spark, "long_trip_flags"))
     flagged = _array_trips(spark, root).select(
         "partition", "offset", "trip_distance", (F.col("trip_distance") >= limit).alias("is_long")
     )
@@ -90,12 +89,10 @@ def long_trip_flags(spark: SparkSession, root: str, limit: float = 5.0) -> DataF
     return read_append(spark, paths)
 
 
-def trip_stream_zone_lookup(spark: SparkSession, root: str) -> DataFrame:
+def trip_stream_zone_lookup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Streaming trips left-joined to the fixed zone lookup (a stream-static join)."""
-    paths = StreamPaths.under(new_work_dir(spark, "trip_stream_zone_lookup"))
-    zones = broadcast_bounded(
-        read_table(spark, root, "zones").select(F.col("LocationID"), F.col("Zone").alias("pickup_zone"))
-    )
+    paths = StreamPaths.under(folder or new_work_dir(spark, "trip_stream_zone_lookup"))
+    zones = read_table(spark, root, "zones").select("LocationID", F.col("Zone").alias("pickup_zone"))
     trips = stream_table(spark, root, "trips").select("tpep_pickup_datetime", "PULocationID", "total_amount")
     joined = trips.join(zones, trips.PULocationID == zones.LocationID, "left").drop("LocationID")
     drain_append(joined, paths)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from farelane.functions import payment_label, ratio, weekday_name, weekday_order
 from farelane.operators.cleaning import DEFAULT_END, DEFAULT_START, clean_trips
 from farelane.operators.relational import (
-    broadcast_bounded,
     column_profile,
     ranked_top_k,
     ranked_top_k_per_group,
@@ -47,9 +46,9 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     The lookup is joined twice (pickup and drop-off role) as a left join, so
     unmatched trips keep a null name and an id listed n times repeats the trip
-    n times. The lookup is broadcast after a size check.
+    n times. Spark broadcasts it if it is small.
     """
-    z = broadcast_bounded(zones.select("LocationID", "Zone"))
+    z = zones.select("LocationID", "Zone")
     pu = z.select(F.col("LocationID").alias("_pu_id"), F.col("Zone").alias("pickup_zone"))
     do = z.select(F.col("LocationID").alias("_do_id"), F.col("Zone").alias("dropoff_zone"))
     joined = trips.join(pu, trips.PULocationID == pu._pu_id, "left").join(
@@ -118,10 +117,12 @@ def zone_borough(zones: DataFrame) -> DataFrame:
 
 
 def trip_zone_enrichment(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched trips, also registered as the ``trips_enriched`` view."""
+    """Enriched trips, stored once; the view ``trips_enriched`` reads the stored table."""
     out = enrich_trips(read_table(spark, root, "trips"), read_table(spark, root, "zones"))
-    out.createOrReplaceTempView("trips_enriched")
-    return out
+    path = new_work_dir(spark, "trips_enriched")
+    out.write.parquet(path)
+    spark.sql(f"CREATE OR REPLACE VIEW trips_enriched AS SELECT * FROM parquet.`{path}`")
+    return spark.read.parquet(path)
 
 
 def trip_cleaning(
@@ -207,7 +208,7 @@ def price_per_passenger(spark: SparkSession, root: str, minimum: float | None =
 def borough_flow_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Trips, revenue and mean distance between pickup and drop-off boroughs of cleaned trips."""
     trips = clean_trips(read_table(spark, root, "trips"))
-    boroughs = broadcast_bounded(zone_borough(read_table(spark, root, "zones")))
+    boroughs = zone_borough(read_table(spark, root, "zones"))
     pu = boroughs.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pickup_borough"))
     do = boroughs.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("dropoff_borough"))
     return (
@@ -336,7 +337,7 @@ def tip_rate_by_payment_borough(spark: SparkSession, root: str) -> DataFrame:
     recorded (cash tips, for example, are not).
     """
     trips = clean_trips(read_table(spark, root, "trips")).where(F.col("fare_amount") > 0)
-    boroughs = broadcast_bounded(zone_borough(read_table(spark, root, "zones")))
+    boroughs = zone_borough(read_table(spark, root, "zones"))
     joined = trips.join(boroughs, trips.PULocationID == boroughs.LocationID, "left")
     return joined.groupBy("payment_type", F.col("Borough").alias("pickup_borough")).agg(
         F.count(F.lit(1)).alias("trips"),

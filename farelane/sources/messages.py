@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, TimestampType
 
-from farelane.functions.scalar import words_whitespace
+from farelane.functions.scalar import stripped, words_whitespace
 
 ENVELOPE = ["topic", "partition", "offset", "timestamp", "value"]
 
@@ -66,6 +66,14 @@ def _field(text: Column, dtype) -> Column:
     return empty_to_null.try_cast(dtype)
 
 
+def _is_text(v: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(v) == "STRING", F.lit(False))
+
+
+def _text(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "string")
+
+
 def trip_fields(messages: DataFrame) -> DataFrame:
     """Add ``_fields``: the payload's 18 texts, or null when it does not decode.
 
@@ -75,7 +83,8 @@ def trip_fields(messages: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("value").cast("string"), r"\n\z", "")
     csv = F.split(text, ",", -1)
-    arr = F.from_json(text, "array<string>")
+    items = F.from_json(text, "array<variant>")
+    arr = F.when(F.forall(items, _is_text), F.transform(items, _text))
     fields = F.when(F.col("topic") == CSV_TOPIC, csv).when(F.col("topic") == ARRAY_TOPIC, arr)
     parsed = with_parsed(messages, "_all", fields)
     all_fields = F.col("_all")
@@ -192,18 +201,18 @@ def decode_payment_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def method_is(name: str) -> Column:
     """Rule test on the method, ignoring case and surrounding white space."""
-    return F.upper(F.trim(F.col("method"))) == name
+    return F.upper(stripped("method")) == name
 
 
 def payee_is(name: str) -> Column:
     """Rule test on the payee, ignoring case and surrounding white space (null never matches)."""
-    return F.coalesce(F.lower(F.trim(F.col("payee"))) == name, F.lit(False))
+    return F.coalesce(F.lower(stripped("payee")) == name, F.lit(False))
 
 
 # --------------------------------------------------------------------- posts
 
 POST_SCHEMA = (
-    "data struct<id string, text string, created_at string, author_id string, lang string,"
+    "data struct<id string, text variant, created_at variant, author_id string, lang string,"
     " attachments struct<media_keys array<string>>,"
     " referenced_tweets array<struct<type string, id string>>>"
 )
@@ -224,10 +233,10 @@ def decode_post_messages(messages: DataFrame) -> DataFrame:
     return (
         parsed.where(
             F.col("_p.data").isNotNull()
-            & F.col("_p.data.text").isNotNull()
-            & F.col("_p.data.created_at").isNotNull()
+            & _is_text(F.col("_p.data.text"))
+            & _is_text(F.col("_p.data.created_at"))
         )
-        .withColumn("data", F.col("_p.data"))
+        .withColumn("data", F.col("_p.data").withField("text", _text(F.col("_p.data.text"))).withField("created_at", _text(F.col("_p.data.created_at"))))
         .withColumn("created_ts", parse_iso_instant(F.col("data.created_at")))
         .drop("_p")
     )

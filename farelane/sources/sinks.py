@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,16 +42,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
     """Append rows whose key is not yet in the Parquet table at ``path``.
 
-    Rows repeating a key within ``df`` are assumed identical (one is kept).
-    Existing keys are removed with a left anti join, which both sides
+    Rows repeating a key within ``df`` are assumed identical (one is kept), and
+    null keys are equal. Existing keys are removed with a left anti join, which both sides
     shuffle on the key, so the check scales with the target table. Returns
     the rows that were added.
     """
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(keys))
     if _exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        fresh = fresh.join(existing, list(keys), "left_anti")
+        existing = spark.read.parquet(path).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        known = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+        fresh = fresh.join(existing, known, "left_anti")
     fresh.write.mode("append").parquet(path)
     return fresh
 
@@ -57,25 +60,22 @@ def append_new_keys(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt.
 
-    A batch replayed after a restart overwrites the same folder, so a
+    A batch replayed after a restart overwrites the same folder, also where a
+    crash left part of its files there, so a
     ``foreachBatch`` sink built on it holds every batch exactly once.
     """
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def batch_written(spark: SparkSession, path: str, batch_id: int) -> bool:
-    """True when a committed folder for ``batch_id`` already exists below ``path``."""
-    return _exists(spark, f"{path}/batch_id={batch_id}")
+def point_to(spark: SparkSession, pointer: str, path: str) -> None:
+    """Make ``path`` what :func:`pointed_to` returns for ``pointer``; earlier paths stay readable."""
+    row = spark.createDataFrame([(path,)], "path string").withColumn("at", F.current_timestamp())
+    row.write.mode("append").parquet(pointer)
 
 
-def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
-    """Like :func:`write_batch`, but a batch already committed is not written again.
-
-    Spark's file commit makes a batch folder appear only when its write
-    succeeded, so a replayed batch that finds its folder skips the write.
-    """
-    if not batch_written(df.sparkSession, path, batch_id):
-        write_batch(df, path, batch_id)
+def pointed_to(spark: SparkSession, pointer: str) -> str | None:
+    """The path last named for ``pointer``, if any."""
+    return spark.read.parquet(pointer).agg(F.max_by("path", "at")).first()[0] if _exists(spark, pointer) else None
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.session import use_utc
 
@@ -18,42 +19,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Spread a batch input round-robin when it has fewer partitions than the session has cores.
-
-    A small table in one file is scanned by one task; before CPU-heavy work
-    (JSON decoding, tokenising, hashing) its rows are spread over all
-    cores. Large inputs already arrive in many splits and are left alone,
-    so this never adds a shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-    except Exception:
-        pass
-    return df
-
-
-def read_messages(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Batch read of a message or text table, spread over the cores if it is narrow."""
-    return spread_if_narrow(read_table(spark, root, name))
-
-
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read one input table as a file stream.
+    """Read one input table, a Parquet file or a folder of them, as a file stream.
 
-    A file stream cannot point at a single Parquet file, so the stream watches
-    the table's folder and keeps only that table's file(s) by glob.
+    A stream takes a file only by a pattern, so the name is written as one.
     """
     use_utc(spark)
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-    )
+    reader = spark.readStream.schema(spark.read.parquet(table_path(root, name)).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(table_path(root, f"{{{name}}}"))
+
+
+def table_version(spark: SparkSession, root: str, name: str) -> str:
+    """A name for the present content of a table, from its files' paths, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    listed = files.load(table_path(root, name)).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    count, mixed = listed.agg(F.count("h"), F.bit_xor("h")).first()
+    return f"{count}-{(mixed or 0) & (1 << 64) - 1:016x}"

@@ -22,9 +22,6 @@ from pyspark.sql.utils import AnalysisException
 
 from farelane.sources.sinks import latest_per_key, write_batch
 
-# Upper bound (seconds) on one drain of the available input.
-DEFAULT_TIMEOUT = 1800
-
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -38,20 +35,10 @@ class StreamPaths:
         return cls(output=f"{folder}/output", checkpoint=f"{folder}/checkpoint")
 
 
-def _await(query, timeout: int) -> None:
-    finished = query.awaitTermination(timeout)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not drain in {timeout}s")
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def drain_append(
     stream: DataFrame,
     paths: StreamPaths,
     partition_by: Sequence[str] = (),
-    timeout: int = DEFAULT_TIMEOUT,
     query_name: str | None = None,
 ) -> None:
     """Process all available input in append mode into a Parquet file sink."""
@@ -66,7 +53,7 @@ def drain_append(
         writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    _await(writer.start(), timeout)
+    writer.start().awaitTermination()
 
 
 def drain_batches(
@@ -74,7 +61,6 @@ def drain_batches(
     paths: StreamPaths,
     output_mode: str,
     handle: Callable[[DataFrame, int], None] | None = None,
-    timeout: int = DEFAULT_TIMEOUT,
 ) -> None:
     """Process all available input through ``foreachBatch``.
 
@@ -82,14 +68,25 @@ def drain_batches(
     replaces that with the caller's own idempotent writes.
     """
     fn = handle or (lambda df, batch_id: write_batch(df, paths.output, batch_id))
-    q = (
+    (
         stream.writeStream.foreachBatch(fn)
         .option("checkpointLocation", paths.checkpoint)
         .outputMode(output_mode)
         .trigger(availableNow=True)
         .start()
+        .awaitTermination()
     )
-    _await(q, timeout)
+
+
+def last_watermark(spark: SparkSession, paths: StreamPaths) -> int | None:
+    """The watermark (epoch milliseconds) of the stream's last batch, as its checkpoint records it.
+
+    It does not depend on this run having processed anything, so a job started
+    again without new input knows which windows it has already written.
+    """
+    key = "batchWatermarkMs"
+    marks = spark.read.text(f"{paths.checkpoint}/offsets").select(F.get_json_object("value", f"$.{key}").cast("long").alias("ms"))
+    return marks.agg(F.max("ms")).first()[0] or None
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

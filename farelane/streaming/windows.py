@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.streaming.runner import DEFAULT_TIMEOUT, StreamPaths, read_parquet_or_empty
+from farelane.streaming.runner import StreamPaths, drain_append, last_watermark, read_parquet_or_empty
 
 
 def window_spec(kind: str, ts: str, size: str, slide: str | None = None) -> Column:
@@ -39,25 +39,6 @@ def window_sums(rows: DataFrame, keys: Sequence[str], value: str, window: Column
     )
 
 
-def drain_windows(stream: DataFrame, paths: StreamPaths, timeout: int = DEFAULT_TIMEOUT) -> str | None:
-    """Drain a windowed aggregation in append mode; return the final watermark (ISO text)."""
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    if not q.awaitTermination(timeout):
-        q.stop()
-        raise TimeoutError("window stream did not drain")
-    if q.exception() is not None:
-        raise q.exception()
-    marks = [p.get("eventTime", {}).get("watermark") for p in q.recentProgress if p.get("eventTime")]
-    return marks[-1] if marks else None
-
-
 def close_open_windows(
     rows: DataFrame,
     emitted: DataFrame,
@@ -67,16 +48,16 @@ def close_open_windows(
     kind: str,
     size: str,
     slide: str | None,
-    watermark: str | None,
+    watermark_ms: int | None,
 ) -> DataFrame:
-    """Windows left open at the final ``watermark``, computed from their rows only.
+    """Windows left open at the final watermark, computed from their rows only.
 
     Tumbling and sliding windows ending after the watermark hold only rows
     later than ``watermark - size``, a filter the scan can apply. An open
     session of a key holds only rows later than the end of that key's last
     emitted session.
     """
-    wm = F.lit(watermark or "0001-01-01T00:00:00Z").cast("timestamp")
+    wm = F.timestamp_millis(F.lit(watermark_ms)) if watermark_ms else F.lit("0001-01-01T00:00:00Z").cast("timestamp")
     spec = window_spec(kind, ts, size, slide)
     if kind in ("tumbling", "sliding"):
         tail = rows.where(F.col(ts) > wm - F.expr(f"INTERVAL {size}"))
@@ -111,7 +92,6 @@ def windows_from_stream(
     kind: str = "tumbling",
     size: str = "5 seconds",
     slide: str | None = None,
-    timeout: int = DEFAULT_TIMEOUT,
 ) -> DataFrame:
     """Every window of a run: those the stream emitted plus those still open at its end.
 
@@ -120,12 +100,14 @@ def windows_from_stream(
     its checkpoint (source position, watermark and window state).
     """
     watermarked = stream.withWatermark(ts, delay)
-    watermark = drain_windows(window_sums(watermarked, keys, value, window_spec(kind, ts, size, slide)), paths, timeout)
+    if kind == "session":  # sessions merge before the shuffle, so a busy key sends few rows
+        spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
+    drain_append(window_sums(watermarked, keys, value, window_spec(kind, ts, size, slide)), paths)
     types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     schema = ", ".join(
         [f"{k} {types[k]}" for k in keys] + ["w_start timestamp", "w_end timestamp", "total double", "ticks bigint"]
     )
     emitted = read_parquet_or_empty(spark, paths.output, schema)
-    still_open = close_open_windows(rows, emitted, keys, ts, value, kind, size, slide, watermark)
+    still_open = close_open_windows(rows, emitted, keys, ts, value, kind, size, slide, last_watermark(spark, paths))
     columns = [*keys, "w_start", "w_end", "total", "ticks"]
     return emitted.select(*columns).unionByName(still_open.select(*columns))

@@ -80,7 +80,7 @@ def test_tuning_and_training(spark, sf001):
     scored = FA.fare_model_training(spark, sf001)
     assert scored.columns == [*FA.FEATURE_COLUMNS, "prediction"]
     ws = FA.fare_workspace(spark, sf001)
-    again = PipelineModel.load(ws.model).transform(spark.read.parquet(ws.test))
+    again = PipelineModel.load(ws.model).transform(FA.prepared_splits(spark, sf001)[1])
     a = sorted(r.prediction for r in scored.collect())
     b = sorted(r.prediction for r in again.collect())
     assert a == pytest.approx(b)

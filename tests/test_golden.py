@@ -25,11 +25,14 @@ def _ticks(spark, rows):
     )
 
 
-# Arrival order by second is 1, 4, 3, 2, 5, 3, 7, 10.
+# Made up: a border second, an early row that comes late, and names that differ by case.
 WINDOW_TICKS = [
-    (1, "Alice", 110.1), (4, "Bob", 30.2), (3, "Alice", 20.0), (2, "Bob", 53.1),
-    (5, "Alice", 13.1), (3, "Bob", 3.1), (7, "bob", 16.1), (10, "Alice", 20.1),
+    (2, "kiwi", 4.0), (9, "plum", 1.5), (5, "kiwi", 2.5), (4, "plum", 8.0), (0, "kiwi", 1.0), (5, "Kiwi", 3.0), (12, "kiwi", 6.0),
 ]
+TUMBLING = {
+    ("kiwi", 0, 5): 5.0, ("kiwi", 5, 10): 2.5, ("kiwi", 10, 15): 6.0,
+    ("plum", 0, 5): 8.0, ("plum", 5, 10): 1.5, ("Kiwi", 5, 10): 3.0,
+}
 
 
 def _as_seconds(rows):
@@ -38,30 +41,26 @@ def _as_seconds(rows):
 
 def test_tumbling_windows(spark):
     got = _as_seconds(PR.window_sums(_ticks(spark, WINDOW_TICKS), PR.window_spec("tumbling", "5 seconds")).collect())
-    assert got == {
-        ("Alice", 0, 5): 130.1, ("Alice", 5, 10): 13.1, ("Alice", 10, 15): 20.1,
-        ("Bob", 0, 5): 86.4, ("bob", 5, 10): 16.1,
-    }
+    assert got == TUMBLING
 
 
 def test_sliding_windows(spark):
     spec = PR.window_spec("sliding", "5 seconds", "2 seconds")
     got = _as_seconds(PR.window_sums(_ticks(spark, WINDOW_TICKS), spec).collect())
     assert got == {
-        ("Alice", -2, 3): 110.1, ("Alice", 0, 5): 130.1, ("Alice", 2, 7): 33.1, ("Alice", 4, 9): 13.1,
-        ("Alice", 6, 11): 20.1, ("Alice", 8, 13): 20.1, ("Alice", 10, 15): 20.1,
-        ("Bob", -2, 3): 53.1, ("Bob", 0, 5): 86.4, ("Bob", 2, 7): 86.4, ("Bob", 4, 9): 30.2,
-        ("bob", 4, 9): 16.1, ("bob", 6, 11): 16.1,
+        ("kiwi", -4, 1): 1.0, ("kiwi", -2, 3): 5.0, ("kiwi", 0, 5): 5.0, ("kiwi", 2, 7): 6.5, ("kiwi", 4, 9): 2.5,
+        ("kiwi", 8, 13): 6.0, ("kiwi", 10, 15): 6.0, ("kiwi", 12, 17): 6.0,
+        ("plum", 0, 5): 8.0, ("plum", 2, 7): 8.0, ("plum", 4, 9): 8.0, ("plum", 6, 11): 1.5, ("plum", 8, 13): 1.5,
+        ("Kiwi", 2, 7): 3.0, ("Kiwi", 4, 9): 3.0,
     }
 
 
 def test_sessions_merge_exactly_one_gap_apart(spark):
-    rows = [(1, "Alice", 110.1), (3, "Alice", 20.0), (10, "Alice", 20.1), (2, "Bob", 53.1), (4, "Bob", 30.2),
-            (8, "Bob", 16.1), (0, "Edge", 1.0), (5, "Edge", 1.0), (11, "Edge", 1.0)]
+    # Made-up ticks: kiwi's first two lie exactly one gap apart, its third a second more.
+    rows = [(1, "kiwi", 2.0), (6, "kiwi", 3.0), (12, "kiwi", 4.0), (0, "plum", 1.0), (4, "plum", 1.0), (9, "plum", 1.0)]
     got = PR.window_sums(_ticks(spark, rows), PR.window_spec("session", "5 seconds")).collect()
     assert {(r.name, r.w_start.second, r.w_end.second, r.ticks): round(r.total, 1) for r in got} == {
-        ("Alice", 1, 8, 2): 130.1, ("Alice", 10, 15, 1): 20.1, ("Bob", 2, 13, 3): 99.4,
-        ("Edge", 0, 10, 2): 2.0, ("Edge", 11, 16, 1): 1.0,
+        ("kiwi", 1, 11, 2): 5.0, ("kiwi", 12, 17, 1): 4.0, ("plum", 0, 14, 3): 3.0,
     }
 
 
@@ -71,16 +70,12 @@ def test_streamed_windows_close_the_last_ones(spark, tmp_path):
     ticks.coalesce(1).write.parquet(source)
     stream = spark.readStream.schema(ticks.schema).parquet(source)
     out = PR.windows_from_stream(spark, stream, spark.read.parquet(source), StreamPaths.under(str(tmp_path / "job")))
-    assert _as_seconds(out.collect()) == {
-        ("Alice", 0, 5): 130.1, ("Alice", 5, 10): 13.1, ("Alice", 10, 15): 20.1,
-        ("Bob", 0, 5): 86.4, ("bob", 5, 10): 16.1,
-    }
+    assert _as_seconds(out.collect()) == TUMBLING
 
 
 def test_running_totals_keyed(spark):
     # Made-up keyed amounts in arrival order, one second apart.
-    amounts = [("Alice", 110.1), ("Bob", 30.1), ("Alice", 20.1), ("Bob", 53.1), ("Alice", 13.1), ("Bob", 3.1),
-               ("Alice", 20.1), ("Bob", 16.1)]
+    amounts = [("kiwi", 2.0), ("plum", 0.5), ("plum", 4.0), ("kiwi", -1.0), ("kiwi", 7.5), ("plum", 0.5)]
     df = spark.createDataFrame(
         [(T0.replace(second=i), n, p) for i, (n, p) in enumerate(amounts)], "ts timestamp, name string, price double"
     )
@@ -88,7 +83,7 @@ def test_running_totals_keyed(spark):
     got = {}
     for r in out.orderBy("ts").collect():
         got.setdefault(r.name, []).append(round(r.total, 1))
-    assert got == {"Alice": [110.1, 130.2, 143.3, 163.4], "Bob": [30.1, 83.2, 86.3, 102.4]}
+    assert got == {"kiwi": [2.0, 1.0, 8.5], "plum": [0.5, 4.5, 5.0]}
 
 
 def test_scalar_functions(spark):
