@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions import weekday_name
-from farelane.operators.cleaning import clean_trips
+from farelane.operators.cleaning import clean_trips, pickup_in_range
 from farelane.plans.classifiers import hash_split
+from farelane.plans.trip_feed import trip_feed_ingest
 from farelane.session import checkpoint_root, new_work_dir
-from farelane.sources.messages import CSV_TOPIC, decode_trip_messages
+from farelane.sources.messages import CSV_TOPIC, TRIP_FIELD_NAMES, decode_trip_messages
 from farelane.sources.sinks import point_to, pointed_to
 from farelane.sources.tables import read_table, stream_table, table_version
 from farelane.streaming.runner import StreamPaths, drain_append, read_append
@@ -143,6 +144,11 @@ class FareWorkspace:
     def model(self) -> str:
         return f"{self.root}/model"
 
+    @property
+    def promoted(self) -> str:
+        """Points to the folder of the full model that serves at present."""
+        return f"{self.root}/promoted"
+
     @property
     def distance_model(self) -> str:
         return f"{self.root}/distance_model"
@@ -310,6 +316,59 @@ def fare_training_workflow(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ----------------------------------------------------------------- refresh
+
+
+def compare_on_newest(
+    history: DataFrame, live: DataFrame, live_from: str, test_from: str
+) -> tuple[DataFrame, PipelineModel]:
+    """Two rows, current and refreshed, with their error on the newest trips; and the better model.
+
+    The current model knows ``history`` before ``live_from``; the refreshed one also
+    ``live`` trips up to ``test_from``. Both are tried on the live trips after that.
+    """
+    always, never = "0001-01-01", "9999-12-31"
+    old = model_rows(history.where(pickup_in_range(always, live_from))).select(*FEATURE_COLUMNS)
+    new = model_rows(live.where(pickup_in_range(live_from, test_from))).select(*FEATURE_COLUMNS)
+    test = model_rows(live.where(pickup_in_range(test_from, never))).select(*FEATURE_COLUMNS)
+    rows, models = [], {}
+    for name, train in (("current", old), ("refreshed", old.unionByName(new))):
+        models[name] = fare_pipeline().fit(train)
+        score = split_metrics(models[name].transform(test), name).first()
+        rows.append((name, train.count(), score["rows"], score["rmse"]))
+    errors = {name: rmse for name, _, _, rmse in rows}
+    better = errors["refreshed"] is not None and errors["refreshed"] < errors["current"]
+    best = "refreshed" if better else "current"
+    result = history.sparkSession.createDataFrame(
+        [(*row, row[0] == best) for row in rows],
+        "model string, train_rows bigint, test_rows bigint, rmse double, promoted boolean",
+    )
+    return result, models[best]
+
+
+def fare_model_refresh(
+    spark: SparkSession, root: str, live_from: str = "2021-07-01", test_from: str = "2021-07-25"
+) -> DataFrame:
+    """Retrain the full model with live trips and serve it only if it predicts the newest ones better.
+
+    The better model is saved with its encoders; :func:`promoted_fare_model` loads it.
+    """
+    live = trip_feed_ingest(spark, root).select(*TRIP_FIELD_NAMES)
+    result, best = compare_on_newest(read_table(spark, root, "trips"), live, live_from, test_from)
+    folder = new_work_dir(spark, "fare_model")
+    best.write().save(folder)
+    point_to(spark, fare_workspace(spark, root).promoted, folder)
+    return result
+
+
+def promoted_fare_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The full model that serves at present, refreshed first if there is none."""
+    pointer = fare_workspace(spark, root).promoted
+    if not pointed_to(spark, pointer):
+        fare_model_refresh(spark, root)
+    return PipelineModel.load(pointed_to(spark, pointer))
+
+
 # ------------------------------------------------------------ serving model
 
 SERVING_FEATURES = ["pickup_hour", "trip_distance"]

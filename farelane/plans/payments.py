@@ -16,10 +16,13 @@ from farelane.sources.messages import decode_payment_messages, method_is, payee_
 from farelane.sources.sinks import append_new_keys, publish, write_batch
 from farelane.sources.tables import read_table, stream_table
 from farelane.streaming.runner import StreamPaths, drain_batches
+from farelane.streaming.windows import windows_from_stream
 
 FRAUD_TOPIC = "fraud_payments"
 LEGIT_TOPIC = "legit_payments"
 DEFAULT_CHANNEL = "#fraud-alerts"
+#: Payments of one payer are counted over this time, which is also how late one may come.
+VELOCITY_WINDOW = "10 minutes"
 
 # ------------------------------------------------------------------ operators
 
@@ -263,6 +266,41 @@ def route_to_two_sinks(messages: DataFrame, folder: str) -> DataFrame:
     return fraud.unionByName(legit)
 
 
+def payer_payments(messages: DataFrame) -> DataFrame:
+    """Payments with a known payer and time; the payload stays, to tell a resent message from a new payment."""
+    good, _ = decode_payment_messages(messages)
+    return good.where(F.col("payer_id").isNotNull() & F.col("event_ts").isNotNull()).select(
+        "payer_id", "value", "event_ts", "amount"
+    )
+
+
+def velocity_alerts(
+    stream: DataFrame, messages: DataFrame, folder: str, n: int = 5, slide: str = "1 minute"
+) -> DataFrame:
+    """Payers with more than ``n`` payments within ten minutes, per window; resumable from ``folder``.
+
+    ``messages`` is the stream's input as a table. A message that a producer sent
+    again counts once. Payments are counted per window before they are shuffled,
+    so a busy payer costs no more than a quiet one.
+    """
+    found = windows_from_stream(
+        messages.sparkSession, payer_payments(stream), payer_payments(messages), StreamPaths.under(folder),
+        ["payer_id"], "event_ts", "amount", VELOCITY_WINDOW, "sliding", VELOCITY_WINDOW, slide,
+        copies=["payer_id", "value"], having=F.col("ticks") > n,
+    )
+    return found.select("payer_id", "w_start", "w_end", F.col("ticks").alias("payments"))
+
+
+def payment_velocity_alerts(
+    spark: SparkSession, root: str, n: int = 5, slide: str = "1 minute", folder: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Streaming alerts on payers who pay unusually often within ten minutes."""
+    return velocity_alerts(
+        stream_table(spark, root, "payer_payments", max_files), read_table(spark, root, "payer_payments"),
+        folder or new_work_dir(spark, "payment_velocity"), n, slide,
+    )
+
+
 def payment_daily_method_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per Seoul local date and method (upper-cased, trimmed): payments, amount and flagged share.
 
@@ -417,6 +455,21 @@ SELECT local_date, upper(bare_method) AS method, count(*) AS payments, sum(amoun
 FROM decoded GROUP BY 1, 2
 """
 
+PAYMENT_VELOCITY_ALERTS_SQL = (
+    _DECODED.replace('"topic"', '"topic", payer_id, value').replace("decode(value) AS v FROM payments", "decode(value) AS v FROM payer_payments")
+    + """
+, paid AS (
+  SELECT DISTINCT payer_id, value, epoch_us(event_ts) // 60000000 AS minute
+  FROM decoded WHERE payer_id IS NOT NULL AND event_ts IS NOT NULL
+), per_window AS (
+  SELECT payer_id, unnest(range(minute - 9, minute + 1)) AS s FROM paid
+)
+SELECT payer_id, make_timestamptz(s * 60000000) AS w_start, make_timestamptz((s + 10) * 60000000) AS w_end,
+       count(*) AS payments
+FROM per_window GROUP BY payer_id, s HAVING count(*) > 5
+"""
+)
+
 FRAUD_TRIAGE_SQL = _DECODED + """
 SELECT "partition", "offset", payee, amount,
        CASE WHEN to_stranger THEN 'alert' ELSE 'processed' END AS outcome,

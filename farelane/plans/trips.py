@@ -389,6 +389,53 @@ def csv_stream_monthly_counts(spark: SparkSession, source: str, folder: str, max
     return read_updates(spark, paths, ["month"]).select("month", "trips")
 
 
+
+FORECAST_HOURS = 7 * 24
+#: Weeks before the forecast whose hours are averaged.
+FORECAST_WEEKS = 8
+
+
+def hourly_demand_forecast(trips: DataFrame, start: str, weeks: int = FORECAST_WEEKS) -> DataFrame:
+    """Trips expected per pickup location and hour of the week from ``start`` on, and how many there were.
+
+    An hour's forecast is the mean of the same hour of the week over the last
+    ``weeks`` weeks, or as many as there are. Trips are counted before they are
+    shuffled; after that a location has one row per hour of the week.
+    """
+    begin = F.to_timestamp(F.lit(start))
+    hours = F.floor((F.unix_timestamp("tpep_pickup_datetime") - F.unix_timestamp(begin)) / 3600)
+    week = F.floor(F.col("hours") / FORECAST_HOURS)  # -1 is the week before the forecast, 0 the forecast's own
+    counts = (
+        trips.select("PULocationID", hours.alias("hours"))
+        .where(F.col("hours") < FORECAST_HOURS)
+        .groupBy("PULocationID", F.pmod("hours", F.lit(FORECAST_HOURS)).alias("slot"))
+        .agg(
+            F.count_if(week.between(-weeks, -1)).alias("recent"),
+            F.count_if(week == 0).alias("actual"),
+            F.min(F.when(week < 0, week)).alias("oldest"),
+        )
+    )
+    span = counts.agg(F.least(F.lit(weeks), -F.min("oldest")).alias("span"))  # one row
+    slot = F.struct("recent", "actual")
+    places = counts.groupBy("PULocationID").agg(  # an entry per hour of the week at most
+        F.map_from_entries(F.collect_list(F.struct("slot", slot))).alias("slots"), F.min("oldest").alias("oldest")
+    )
+    every_hour = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FORECAST_HOURS - 1).cast("bigint"))).alias("slot")
+    grid = places.where("oldest is not null").crossJoin(F.broadcast(span)).select("PULocationID", "slots", "span", every_hour)
+    found = F.try_element_at("slots", F.col("slot"))
+    return grid.select(
+        "PULocationID",
+        F.timestamp_seconds(F.unix_timestamp(begin) + F.col("slot") * 3600).alias("hour"),
+        (F.coalesce(found["recent"], F.lit(0)) / F.col("span")).alias("predicted"),
+        F.coalesce(found["actual"], F.lit(0)).alias("actual"),
+    )
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, start: str = "2021-07-25") -> DataFrame:
+    """Hourly trips per pickup location for the week from ``start`` on, forecast from the weeks before."""
+    return hourly_demand_forecast(clean_trips(read_table(spark, root, "trips")), start)
+
+
 # ------------------------------------------------------------- oracle SQL
 # DuckDB statements over views named after the tables. Instants are turned
 # into UTC wall-clock time with timezone('UTC', ...) before any date part.

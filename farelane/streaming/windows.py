@@ -92,17 +92,27 @@ def windows_from_stream(
     kind: str = "tumbling",
     size: str = "5 seconds",
     slide: str | None = None,
+    copies: Sequence[str] = (),
+    having: Column | None = None,
 ) -> DataFrame:
     """Every window of a run: those the stream emitted plus those still open at its end.
 
     ``rows`` is the same input as a table, read only to close the open
     windows. Started again on the same ``paths``, the stream resumes from
     its checkpoint (source position, watermark and window state).
+
+    Rows equal in ``copies`` and time count once; they are remembered only until
+    the watermark passes them. Windows that fail ``having`` are never written.
     """
+    if having is not None and kind == "session":
+        raise ValueError("sessions are closed by those written before, so all of them must be")
     watermarked = stream.withWatermark(ts, delay)
+    if copies:
+        watermarked, rows = watermarked.dropDuplicates([*copies, ts]), rows.dropDuplicates([*copies, ts])
+    having = F.lit(True) if having is None else having
     if kind == "session":  # sessions merge before the shuffle, so a busy key sends few rows
         spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
-    drain_append(window_sums(watermarked, keys, value, window_spec(kind, ts, size, slide)), paths)
+    drain_append(window_sums(watermarked, keys, value, window_spec(kind, ts, size, slide)).where(having), paths)
     types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
     schema = ", ".join(
         [f"{k} {types[k]}" for k in keys] + ["w_start timestamp", "w_end timestamp", "total double", "ticks bigint"]
@@ -110,4 +120,4 @@ def windows_from_stream(
     emitted = read_parquet_or_empty(spark, paths.output, schema)
     still_open = close_open_windows(rows, emitted, keys, ts, value, kind, size, slide, last_watermark(spark, paths))
     columns = [*keys, "w_start", "w_end", "total", "ticks"]
-    return emitted.select(*columns).unionByName(still_open.select(*columns))
+    return emitted.select(*columns).unionByName(still_open.where(having).select(*columns))
