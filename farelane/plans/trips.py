@@ -414,6 +414,7 @@ def hourly_demand_forecast(trips: DataFrame, start: str, weeks: int = FORECAST_W
             F.count_if(week == 0).alias("actual"),
             F.min(F.when(week < 0, week)).alias("oldest"),
         )
+        .checkpoint()  # small, and used twice
     )
     span = counts.agg(F.least(F.lit(weeks), -F.min("oldest")).alias("span"))  # one row
     slot = F.struct("recent", "actual")
