@@ -45,7 +45,11 @@ def test_projection_reads_only_needed_columns(spark, sf001):
     assert "fare_amount" not in schema and "VendorID" not in schema
 
 
-@pytest.mark.parametrize("fn", [T.trip_zone_enrichment, T.borough_flow_revenue, T.trip_filtered_join])
+def enriched_before_storing(spark, root):
+    return T.enrich_trips(spark.read.parquet(f"{root}/trips.parquet"), spark.read.parquet(f"{root}/zones.parquet"))
+
+
+@pytest.mark.parametrize("fn", [enriched_before_storing, T.borough_flow_revenue, T.trip_filtered_join])
 def test_zone_lookup_is_broadcast(spark, sf001, fn):
     text = plan_text(fn(spark, sf001))
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
