@@ -121,11 +121,15 @@ def stream_running_price_totals(
 def stream_expiring_running_totals(
     spark: SparkSession, root: str, ttl_seconds: float = 1.0, folder: str | None = None, max_files: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Keyed streaming totals whose per-name state expires after ``ttl_seconds`` of event time."""
+    """Keyed streaming totals whose per-name state expires after ``ttl_seconds`` of event time.
+
+    Ticks up to 3 s late are added in their place in time, whichever trigger brings them.
+    """
     paths = StreamPaths.under(folder or new_work_dir(spark, "stream_expiring_totals"))
     ticks = valid_ticks(stream_table(spark, root, "price_ticks", max_files)).withWatermark("ts", DELAY)
-    drain_append(state.expiring_running_totals(ticks, "name", "ts", "price", ttl_seconds), paths)
-    return read_append(spark, paths).select("name", "ts", "price", "running_total")
+    columns = ("name", "ts", "price", ttl_seconds)
+    drain_append(state.expiring_running_totals(ticks, *columns), paths)
+    return read_append(spark, paths).unionByName(state.held_back_totals(ticks, paths.checkpoint, *columns))
 
 
 # ------------------------------------------------------------- oracle SQL

@@ -1,8 +1,8 @@
 """Keyed streaming state: running totals per key, optionally expiring.
 
 Each trigger hands every key's new rows to a small pandas function together
-with the key's state (its total so far, and for the expiring form the time
-of its last row). Rows of one trigger are added in (time, value) order. The
+with the key's state. Rows of one trigger are added in (time, value) order;
+the expiring form keeps that order across triggers as well. The
 state is saved in the checkpoint, so totals carry across triggers and
 restarts. Bound each trigger with the source's ``maxFilesPerTrigger`` /
 ``maxOffsetsPerTrigger`` so that one busy key's rows per trigger stay bounded.
@@ -10,10 +10,13 @@ restarts. Bound each trigger with the source's ``maxFilesPerTrigger`` /
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 
@@ -37,39 +40,84 @@ def running_totals(stream: DataFrame, key: str, ts: str, value: str, out: str =
     )
 
 
+#: What the expiring form remembers of a key: the total and time of its last row
+#: put out, and the rows, in order, that an earlier one may still overtake.
+_SPELL_STATE = "total double, last_us long, held_us array<long>, held array<double>"
+
+
+def _spell_totals(total: float, last_us: int | None, rows: list[tuple[int, float]], ttl_us: int) -> list[tuple[int, float, float]]:
+    """(time, value, running total) of ordered ``rows`` that follow on from ``total``."""
+    out = []
+    for us, value in rows:
+        total = value if last_us is None or us - last_us > ttl_us else total + value
+        last_us = us
+        out.append((us, value, total))
+    return out
+
+
+def _typed(totals: DataFrame, stream: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
+    return totals.select(key, F.timestamp_micros("us").alias(ts), F.col("value").cast(stream.schema[value].dataType).alias(value), F.col("total").alias(out))
+
+
 def expiring_running_totals(
     stream: DataFrame, key: str, ts: str, value: str, ttl_seconds: float, out: str = "running_total"
 ) -> DataFrame:
-    """Running totals whose per-key state expires after ``ttl_seconds`` of event time.
+    """Running totals that start again when a key was quiet for more than ``ttl_seconds`` of event time.
 
-    A row more than ``ttl_seconds`` after its key's previous row starts a new
-    total; a key that stays idle that long has its state dropped once the
-    watermark (declared on ``stream``) passes. Exactly ``ttl_seconds`` later
-    continues the total.
+    A row is held in the key's state until the watermark (declared on ``stream``)
+    passes it, so late rows take their place in time and the totals do not depend
+    on how the rows fell into triggers. :func:`held_back_totals` gives the rows
+    still held when the input ends. A key idle for longer than ``ttl_seconds``
+    has its state dropped.
     """
     ttl_us = int(round(ttl_seconds * 1_000_000))
-    schema = stream.select(key, ts, value).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    rows = stream.select(key, ts, F.unix_micros(ts).alias("us"), F.col(value).cast("double").alias("value"))
 
     def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        total, last_us, *held = state.get if state.exists else (0.0, None, [], [])
+        waiting = list(zip(*held))
+        if not state.hasTimedOut:
+            for pdf in batches:
+                waiting += zip(pdf["us"].tolist(), pdf["value"].tolist())
+        waiting.sort()
+        passed_ms = state.getCurrentWatermarkMs()
+        n = bisect_right(waiting, passed_ms * 1000, key=itemgetter(0))
+        done, waiting = _spell_totals(total, last_us, waiting[:n], ttl_us), waiting[n:]
+        if done:
+            last_us, _, total = done[-1]
+        if not waiting and last_us + ttl_us < passed_ms * 1000:
             state.remove()
-            return
-        total, last_us = state.get if state.exists else (0.0, None)
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values([ts, value], kind="stable")
-        stamps = pdf[ts].astype("datetime64[us]").astype("int64").to_numpy()
-        values = pdf[value].astype("float64").to_numpy()
-        totals = []
-        for us, v in zip(stamps, values):
-            if last_us is None or us - last_us > ttl_us:
-                total = 0.0
-            total += float(v)
-            last_us = int(us)
-            totals.append(total)
-        state.update((total, last_us))
-        expiry_ms = last_us // 1000 + ttl_us // 1000 + 1
-        state.setTimeoutTimestamp(max(expiry_ms, state.getCurrentWatermarkMs() + 1))
-        yield _output(pdf, key, ts, value, out, totals)
+        else:
+            state.update((total, last_us, [us for us, _ in waiting], [v for _, v in waiting]))
+            wake_us = waiting[0][0] if waiting else last_us + ttl_us
+            state.setTimeoutTimestamp(max(wake_us // 1000 + 1, passed_ms + 1))
+        if done:
+            yield pd.DataFrame(done, columns=["us", "value", "total"]).assign(**{key: group[0]})[[key, "us", "value", "total"]]
 
-    return stream.select(key, ts, value).groupBy(key).applyInPandasWithState(
-        step, f"{schema}, {out} double", "total double, last_us long", "append", GroupStateTimeout.EventTimeTimeout
+    key_type = stream.schema[key].dataType.simpleString()
+    totals = rows.groupBy(key).applyInPandasWithState(
+        step, f"`{key}` {key_type}, us long, value double, total double", _SPELL_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
+    return _typed(totals, stream, key, ts, value, out)
+
+
+def held_back_totals(
+    stream: DataFrame, checkpoint: str, key: str, ts: str, value: str, ttl_seconds: float, out: str = "running_total"
+) -> DataFrame:
+    """The rows that :func:`expiring_running_totals` still holds in the state below ``checkpoint``, with their totals.
+
+    The state is only read: a job that goes on from the checkpoint puts these rows out itself.
+    """
+    ttl_us = int(round(ttl_seconds * 1_000_000))
+    state = stream.sparkSession.read.format("statestore").load(checkpoint)
+    held = state.select(F.col(f"key.{key}").alias(key), "value.groupState.*").where(F.size("held_us") > 0)
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, total, last_us, stamps, values in pdf.itertuples(index=False):
+                last = None if pd.isna(last_us) else int(last_us)
+                done = _spell_totals(total, last, list(zip(stamps.tolist(), values.tolist())), ttl_us)
+                yield pd.DataFrame(done, columns=["us", "value", "total"]).assign(**{key: name})
+
+    key_type = stream.schema[key].dataType.simpleString()
+    return _typed(held.mapInPandas(finish, f"`{key}` {key_type}, us long, value double, total double"), stream, key, ts, value, out)

@@ -65,3 +65,24 @@ def test_reset_after_gap(spark):
 def test_streaming_expiring_totals_match_batch(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same(PR.stream_expiring_running_totals(spark, root), root, PR.EXPIRING_RUNNING_TOTALS_SQL)
+
+
+def test_late_ticks_take_their_place_whichever_trigger_brings_them(spark, tmp_path):
+    # A tick that closes the gap between two others comes a file later; then a long spell passes.
+    arrivals = [
+        [(1, 0, "a", 1.0), (2, 500, "a", 4.0), (2, 0, "b", 8.0)],
+        [(1, 800, "a", 2.0), (4, 0, "b", 16.0)],
+        [(20, 0, "a", 32.0), (20, 0, "b", 64.0)],
+        [(20, 700, "a", 128.0), (19, 500, "a", 256.0)],
+    ]
+    root = str(tmp_path / "tables")
+    whole = [t for rows in arrivals for t in rows]
+    runs = []
+    for rows in arrivals:  # started again on the same folder after every file
+        _ticks(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/price_ticks.parquet")
+        runs.append(PR.stream_expiring_running_totals(spark, root, folder=str(tmp_path / "restarted"), max_files=1))
+    at_once = PR.stream_expiring_running_totals(spark, root, folder=str(tmp_path / "at_once"))
+    want = sorted(map(tuple, PR.expiring_running_totals(spark, root).collect()))
+    assert len(want) == len(whole)
+    assert sorted(map(tuple, runs[-1].collect())) == want
+    assert sorted(map(tuple, at_once.collect())) == want

@@ -21,7 +21,8 @@ def folders(spark, sf001, tmp_path_factory):
 
 JOBS = [
     trip_feed.high_fare_alerts, trip_feed.long_trip_flags, trip_feed.trip_stream_zone_lookup, posts.post_topic_relay,
-    prices.stream_running_price_totals, prices.tumbling_price_sums, prices.sliding_price_sums, prices.session_price_sums,
+    prices.stream_running_price_totals, prices.stream_expiring_running_totals,
+    prices.tumbling_price_sums, prices.sliding_price_sums, prices.session_price_sums,
     fares.fare_stream_scoring,
 ]
 
