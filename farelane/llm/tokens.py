@@ -8,6 +8,7 @@ that it has not met lately.
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 import struct
@@ -18,9 +19,21 @@ from functools import lru_cache
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _GAP = "\x00"
-_STOPS = ".,;:!?"
+_STOPS = ".,;:!?*#$&%"
 _WIDE_GAP = re.compile(r"\s\s|\x00")
 _WORD_START = re.compile(r"(?<=\S)(?= \S)")
+#: Letters below this one have been letters in every version of Unicode in use.
+_LATER_LETTERS = "\u0530"
+
+
+def _byte_letters() -> str:
+    """The character that byte-level BPE writes for each byte: itself if it is visible, else the next free one."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 class Memo(dict):
@@ -67,15 +80,29 @@ def load(name: str):
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+def _library_ids(tokenizer) -> Callable[[str], list[int]]:
+    """The library's ids of a chunk. A plain word cannot be split, so its merges are asked for at once."""
+    encode, merge = tokenizer.encode, tokenizer.model.tokenize
+
+    def ids(chunk: str) -> list[int]:
+        if chunk.removeprefix(" ").isalpha() and (chunk.isascii() or max(chunk) < _LATER_LETTERS):
+            return [t.id for t in merge(codecs.charmap_decode(chunk.encode(), "strict", _BYTE_LETTERS)[0])]
+        return encode(chunk, add_special_tokens=False).ids
+
+    return ids
+
+
 def _chunk_memo(name: str, of: Callable) -> Memo:
     """What ``of`` makes of a chunk's ids; the results of two chunks must add up to that of both."""
-    encode = load(name).encode
+    ids = _library_ids(load(name))
 
     def value(chunk: str):
         word = chunk.rstrip(_STOPS)
         if word != chunk and word[-1:].isalnum():  # nor does it merge a word with what ends it
             return memo[word] + memo[chunk[len(word) :]]
-        return of(encode(chunk, add_special_tokens=False).ids)
+        if chunk[:1] == "\n" and chunk[1:2].strip():  # or with the line break before it
+            return memo["\n"] + memo[chunk[1:]]
+        return of(ids(chunk))
 
     memo = Memo(value)
     return memo
