@@ -29,12 +29,18 @@ def ids(tokenizer, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(alphabet=st.sampled_from("ab Z1\n\t\x00\x1c\u00a0\u3000'.s<|>é"), max_size=30))
+@given(st.text(alphabet=st.sampled_from("ab Z1\n\t\x00\x1c\u00a0\u3000'.s<|>é*#²"), max_size=30))
 def test_chunks_give_the_ids_of_the_whole_text(text):
     assert "".join(chunks(text)) == text
     assert np.frombuffer(encode(text), "<u4").tolist() == ids(load(DEFAULT_TOKENIZER), text)
 
 
+def test_every_short_cut_letter_gives_the_library_ids(tokenizer):
+    for letter in filter(str.isalpha, map(chr, range(0x600))):
+        word = f" a{letter}b"
+        assert np.frombuffer(encode(word), "<u4").tolist() == ids(tokenizer, word)
+
+
 def test_counts_equal_the_library(spark, odd, tokenizer):
     rows = spark.read.parquet(f"{odd}/documents.parquet").collect()
     want = Counter((r.doc_id, len((r.text or "").encode()), n := len(ids(tokenizer, r.text)), n > 1024) for r in rows)
