@@ -4,7 +4,8 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders, other words lose case and punctuation. Windows of a template that
 a document shares with a benchmark item are found by a hash join. A match counts
 when the fillings of its slots are consistent: the same value in the item stands
-for the same value in the document throughout.
+for the same value throughout a copy. A document may hold several copies of an
+item, each with values of its own.
 
 Null and short texts have no windows (an item shorter than a window is one
 window). Rows that share a doc_id are judged as one document. Empty tables give
@@ -20,7 +21,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.frames import text_rows
@@ -33,8 +34,10 @@ WINDOW = 8
 LITERALS = 3
 #: Matching windows in a row of positions: 6 windows of 8 words span 13 words.
 MIN_WINDOWS = 6
-#: Share of an item's slot values that may stand for more than one value in a document.
+#: Share of an item's slot values that may stand for more than one value in a copy of it.
 MAX_CONFLICTS = 0.2
+#: Alignments of document and item within half as many words of each other can be of one copy.
+NEIGHBOURS = 16
 
 UNITS = frozenset(
     "% mm cm m km in ft yd mi mg g kg t lb oz ml l s min h ms sec hr kmh mph w kw v a hz c f k usd eur gbp "
@@ -93,7 +96,7 @@ def windows(hashes: np.ndarray, slots: np.ndarray, size: int = WINDOW) -> tuple[
     return starts, out[starts]
 
 
-_WINDOW_ROWS = "id bigint, at int, hash bigint, slots array<string>"
+_WINDOW_ROWS = "id bigint, source bigint, at int, hash bigint, slots array<string>"
 
 
 def _template_windows(rows: DataFrame, size: int, bits: np.ndarray | None = None) -> DataFrame:
@@ -102,24 +105,41 @@ def _template_windows(rows: DataFrame, size: int, bits: np.ndarray | None = None
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, at, hashes, values = [], [], [], []
+            ids, sources, at, hashes, values = [], [], [], [], []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 words, each, slots = template(text)
                 starts, found = windows(each, slots, size)
                 if shared is not None:
                     keep = may_hold(shared.value, found)
                     starts, found = starts[keep], found[keep]
+                source = xxhash.xxh64_intdigest(text) >> 1 if len(starts) else 0
                 for start, value in zip(starts.tolist(), found.view(np.int64).tolist()):
-                    ids.append(key), at.append(start), hashes.append(value)
+                    ids.append(key), sources.append(source), at.append(start), hashes.append(value)
                     values.append([_EDGES.sub("", words[start + k]).lower() for k in np.flatnonzero(slots[start : start + size])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))],
-                ["id", "at", "hash", "slots"],
+                [pa.array(ids, pa.int64()), pa.array(sources, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))],
+                ["id", "source", "at", "hash", "slots"],
             )
 
     return rows.mapInArrow(of, _WINDOW_ROWS)
 
 
+def _occurrences() -> Column:
+    """The groups of hits among which one copy of an item may be found, for each hit.
+
+    They are one alignment of document and item; neighbouring alignments, as words may
+    have been put in or left out; and the whole document.
+    """
+    shift = F.col("doc_at") - F.col("at")
+    group = lambda kind, text, place: F.struct(F.lit(kind).alias("kind"), text.alias("text"), place.cast("int").alias("place"))
+    return F.array(
+        group(0, F.col("source"), shift),
+        group(1, F.col("source"), F.floor(shift / NEIGHBOURS)),
+        group(2, F.col("source"), F.floor(shift / NEIGHBOURS + 0.5)),
+        group(3, F.lit(0).cast("bigint"), F.lit(0)),
+    )
+
+
 def contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_id: str = "item_id", item_text: str = "text", size: int = WINDOW,
@@ -127,28 +147,32 @@ def contaminated_documents(
     """One row per document and benchmark item that it holds.
 
     Returns doc_id, item_id, the item's matching and total windows, its slot values
-    and how many of them stand for several values in the document.
+    and how many of them stand for several values, all in the item's fullest copy.
     """
     items = _template_windows(text_rows(benchmark, item_id, item_text).where("text is not null"), size).checkpoint()
     bits = hash_filter(items, "hash")
     found = _template_windows(text_rows(docs, id_col, text_col), size, bits)
-    hits = found.select(F.col("id").alias("doc_id"), "hash", F.col("slots").alias("doc_slots")).join(
+    hits = found.select(F.col("id").alias("doc_id"), "source", F.col("at").alias("doc_at"), "hash", F.col("slots").alias("doc_slots")).join(
         items.select(F.col("id").alias("item_id"), "at", "hash", "slots"), "hash"
     )
     pair = ["doc_id", "item_id"]
-    hits = hits.checkpoint()
-    fillings = hits.select(*pair, F.explode(F.arrays_zip("slots", "doc_slots")).alias("s")).select(*pair, "s.*").distinct()
-    fillings = fillings.groupBy(*pair, "slots").count().groupBy(*pair).agg(
+    copy = [*pair, "copy"]
+    hits = hits.select(*pair, "at", "slots", "doc_slots", F.explode(_occurrences()).alias("copy")).checkpoint()
+    fillings = hits.select(*copy, F.explode(F.arrays_zip("slots", "doc_slots")).alias("s")).select(*copy, "s.*").distinct()
+    fillings = fillings.groupBy(*copy, "slots").count().groupBy(*copy).agg(
         F.count(F.lit(1)).alias("n_slot_values"), F.count(F.when(F.col("count") > 1, 1)).alias("n_conflicts")
     )
     total = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("item_windows"))
-    matched = hits.groupBy(*pair).agg(F.countDistinct("at").alias("matched_windows")).join(total, "item_id")
+    matched = hits.groupBy(*copy).agg(F.countDistinct("at").alias("matched_windows")).join(total, "item_id")
+    figures = ["matched_windows", "item_windows", "n_slot_values", "n_conflicts"]
     return (
         matched.where(F.col("matched_windows") >= F.least(F.lit(MIN_WINDOWS), "item_windows"))
-        .join(fillings, pair, "left")
+        .join(fillings, copy, "left")
         .fillna(0, ["n_slot_values", "n_conflicts"])
         .where(F.col("n_conflicts") <= MAX_CONFLICTS * F.col("n_slot_values"))
-        .select(*pair, "matched_windows", "item_windows", "n_slot_values", "n_conflicts")
+        .groupBy(*pair)
+        .agg(F.max(F.struct(*figures)).alias("best"))
+        .select(*pair, *[F.col(f"best.{c}").alias(c) for c in figures])
     )
 
 

@@ -24,6 +24,12 @@ def test_finds_verbatim_and_reparameterised_questions(spark):
     assert found(spark, texts) == {(0, 1), (1, 1)}
 
 
+def test_each_copy_has_values_of_its_own(spark):
+    again = "A train leaves Lyon at 7 and travels 300 miles in 5 hours, then another 300 miles in 6 hours. How fast was the train?"
+    texts = [f"{ITEMS[0][1]} {again}", f"{prose(5, 30)} {again} {prose(6, 50)} {ITEMS[0][1]}"]
+    assert found(spark, texts) == {(0, 1), (1, 1)}
+
+
 def test_finds_exactly_the_documents_that_hold_an_item(spark, sf1):
     docs = spark.read.parquet(f"{sf1}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{sf1}/benchmark.parquet").collect()
