@@ -1,8 +1,11 @@
 """Documents that hold benchmark questions, also with other numbers, names or units.
 
-Texts are turned into templates: numbers, names and units become typed
-placeholders, other words lose case and punctuation. Windows of a template that
-a document shares with a benchmark item are found by a hash join. A match counts
+Texts are turned into templates: numbers and units become typed placeholders,
+other words lose case and punctuation. The benchmark says which words are names:
+those with a capital, but for common ones. Any word of a document may stand in
+their place, whatever its case. Windows of a template that a document shares with
+a benchmark item are found by a hash join, in one pass for each set of places
+that names take in a window. A match counts
 when the fillings of its slots are consistent: the same value in the item stands
 for the same value throughout a copy. A document may hold several copies of an
 item, each with values of its own.
@@ -17,6 +20,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,22 +49,30 @@ UNITS = frozenset(
     "kilogram kilograms pound pounds ounce ounces liter liters litre litres second seconds minute minutes hour hours "
     "day days week weeks month months year years dollar dollars euro euros cent cents percent degree degrees".split()
 )
-_NUMBER = re.compile(r"[^\w]*\d[\d.,:/]*(?:st|nd|rd|th|%|[kmbx])?[^\w]*")
+#: Words that are no names although they often start a sentence with a capital.
+COMMON = frozenset(
+    "a an the this that these those there here it its he she they we you his her their our your my and or but if so as at by for "
+    "from in into of on to with after before during then when while what which who whom whose where why how is are was were am be "
+    "do does did has have had can could will would shall should may might must not no each every all some any both one two three "
+    "let find give name list solve compute calculate determine evaluate explain describe choose suppose assume given".split()
+)
+_NUMBER = re.compile(r"[^\w]*\d[\d.,:/]*(?:st|nd|rd|th|%|[kmbx])?[^\w]*", re.IGNORECASE)
 _EDGES = re.compile(r"^\W+|\W+$")
 
-_TITLE, _ENDS, _NUMERIC, _UNIT = 1, 2, 4, 8
+_NUMERIC, _UNIT = 1, 2
 _FLAGS = np.uint64(15)
-_SLOTS = {kind: np.uint64(xxhash.xxh64_intdigest(kind) & ~15) for kind in ("<number>", "<name>", "<unit>")}
+_SLOTS = {kind: np.uint64(xxhash.xxh64_intdigest(kind) & ~15) for kind in ("<number>", "<unit>")}
+#: Odd factors, one for each place in a window.
+_PLACES = [np.uint64(xxhash.xxh64_intdigest(f"place {k}") | 1) for k in range(WINDOW)]
+#: Words of documents that are looked through at once.
+_AT_ONCE = 1 << 15
 
 
 def _read_word(word: str) -> int:
     """A word's hash without case and punctuation; the last four bits say what it may be."""
-    bare = _EDGES.sub("", word)
-    flags = _ENDS if word.rstrip("\"')]»”")[-1:] in (".", "!", "?", ":") else 0
-    flags |= _TITLE if bare[:1].isupper() and bare[1:].islower() else 0
-    flags |= _NUMERIC if _NUMBER.fullmatch(word) else 0
-    flags |= _UNIT if (bare or word).lower() in UNITS else 0
-    return xxhash.xxh64_intdigest((bare or word).lower()) & ~15 | flags
+    bare = (_EDGES.sub("", word) or word).lower()
+    flags = (_NUMERIC if _NUMBER.fullmatch(word) else 0) | (_UNIT if bare in UNITS else 0)
+    return xxhash.xxh64_intdigest(bare) & ~15 | flags
 
 
 @lru_cache(maxsize=1)
@@ -68,60 +80,107 @@ def _words() -> Memo:
     return Memo(_read_word)
 
 
-def template(text: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The words of a text, the hash of each in the template, and which are placeholders."""
-    words = (text or "").replace("\n", ". ").split()  # a line's first word starts a sentence
-    read = np.fromiter(map(_words().__getitem__, words), np.uint64, len(words))
+def _template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of some texts in their templates, and which are numbers or units."""
+    count = sum(map(len, texts))
+    read = np.fromiter(map(_words().__getitem__, chain.from_iterable(texts)), np.uint64, count)
     flags, hashes = (read & _FLAGS).astype(np.uint8), read & ~_FLAGS
-    after = lambda flag, first: np.concatenate([[first], (flags[:-1] & flag) > 0])[: len(flags)]
     number = (flags & _NUMERIC) > 0
-    unit = ((flags & _UNIT) > 0) & after(_NUMERIC, False) & ~number
-    name = ((flags & _TITLE) > 0) & ~after(_ENDS, True) & ~number & ~unit
-    for kind, where in (("<number>", number), ("<unit>", unit), ("<name>", name)):
-        hashes[where] = _SLOTS[kind]
-    return words, hashes, number | unit | name
-
-
-def windows(hashes: np.ndarray, slots: np.ndarray, size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of every window that has enough literal words."""
-    n = len(hashes) - size + 1
-    if n < 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    out = np.zeros(n, np.uint64)
-    for k in range(size):
-        out = out * np.uint64(0x9E3779B97F4A7C15) + (hashes[k : k + n] ^ hashes[k : k + n] >> np.uint64(29))
-    out ^= out >> np.uint64(32)
-    filled = np.concatenate([[0], np.cumsum(slots)])
-    starts = np.flatnonzero(filled[size:] - filled[:-size] <= size - min(LITERALS, size))
-    return starts, out[starts]
+    after_number = np.concatenate([[False], number[:-1]])[:count]
+    starts = np.cumsum([0, *map(len, texts)])[:-1]
+    after_number[starts[starts < count]] = False
+    unit = ((flags & _UNIT) > 0) & after_number & ~number
+    hashes[number], hashes[unit] = _SLOTS["<number>"], _SLOTS["<unit>"]
+    return hashes ^ hashes >> np.uint64(29), number | unit
 
 
-_WINDOW_ROWS = "id bigint, source bigint, at int, hash bigint, slots array<string>"
-
-
-def _template_windows(rows: DataFrame, size: int, bits: np.ndarray | None = None) -> DataFrame:
-    """Template windows of (id, text); with ``bits``, only those that the filter may hold."""
-    shared = rows.sparkSession.sparkContext.broadcast(bits) if bits is not None else None
+def _is_name(word: str) -> bool:
+    bare = _EDGES.sub("", word)
+    return bare[:1].isupper() and bare[1:].islower() and bare.lower() not in COMMON
+
+
+def _window_hashes(hashes: np.ndarray, names: int) -> np.ndarray:
+    """The hash of every window; any word may stand at the places whose bits are set in ``names``."""
+    n = max(0, len(hashes) - WINDOW + 1)
+    out = np.full(n, xxhash.xxh64_intdigest(f"names {names}"), np.uint64)
+    for k in range(WINDOW):
+        if not names >> k & 1:
+            out += hashes[k : k + n] * _PLACES[k]
+    return out
+
+
+def _slot_values(words: list[str], blanks: list[int]) -> list[str]:
+    return [_EDGES.sub("", words[k]).lower() for k in blanks]
+
+
+def item_windows(text: str) -> list[tuple[int, int, int, list[str]]]:
+    """(first word, places of names, hash, slot values) of an item's windows that have enough literal words."""
+    words = text.split()
+    hashes, slots = _template([words])
+    name = np.fromiter(map(_is_name, words), bool, len(words)) & ~slots
+    out = []
+    for at in range(len(words) - WINDOW + 1):
+        here = slice(at, at + WINDOW)
+        blanks = np.flatnonzero(name[here] | slots[here]) + at
+        if len(blanks) <= WINDOW - LITERALS:
+            names = sum(1 << int(k) for k in np.flatnonzero(name[here]))
+            value = _window_hashes(hashes[here], names).view(np.int64)[0]
+            out.append((at, names, int(value), _slot_values(words, blanks)))
+    return out
+
+
+def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = [(key, *w) for key, text in zip(*(c.to_pylist() for c in batch.columns)) for w in item_windows(text)]
+        yield _batch(rows, [("item_id", pa.int64()), ("at", pa.int32()), ("names", pa.int32()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
+
+
+def _batch(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in fields]
+    return pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
+
+
+def _some_texts(keys: list, texts: list[str | None]) -> Iterator[tuple[list, list[str], list[list[str]]]]:
+    """Keys, texts and words of a few texts at a time."""
+    some, size = ([], [], []), 0
+    for key, text in zip(keys, texts):
+        words = (text or "").split()
+        if words:
+            some[0].append(key), some[1].append(text), some[2].append(words)
+            size += len(words)
+        if size >= _AT_ONCE:
+            yield some
+            some, size = ([], [], []), 0
+    if size:
+        yield some
+
+
+def _document_windows(rows: DataFrame, shapes: list[int], bits: np.ndarray) -> DataFrame:
+    """The windows of (doc_id, text), in any of the shapes that items have, that the filter may hold."""
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+    fields = [("doc_id", pa.int64()), ("source", pa.int64()), ("doc_at", pa.int32()), ("hash", pa.int64()), ("doc_slots", pa.list_(pa.string()))]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A small table of the hashes' last 16 bits sorts most windows out.
+        ends = np.unpackbits(np.bitwise_or.reduce(shared.value.reshape(-1, 1024)).view(np.uint8), bitorder="little").astype(bool)
         for batch in batches:
-            ids, sources, at, hashes, values = [], [], [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words, each, slots = template(text)
-                starts, found = windows(each, slots, size)
-                if shared is not None:
-                    keep = may_hold(shared.value, found)
-                    starts, found = starts[keep], found[keep]
-                source = xxhash.xxh64_intdigest(text) >> 1 if len(starts) else 0
-                for start, value in zip(starts.tolist(), found.view(np.int64).tolist()):
-                    ids.append(key), sources.append(source), at.append(start), hashes.append(value)
-                    values.append([_EDGES.sub("", words[start + k]).lower() for k in np.flatnonzero(slots[start : start + size])])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sources, pa.int64()), pa.array(at, pa.int32()), pa.array(hashes, pa.int64()), pa.array(values, pa.list_(pa.string()))],
-                ["id", "source", "at", "hash", "slots"],
-            )
-
-    return rows.mapInArrow(of, _WINDOW_ROWS)
+            out = []
+            for keys, texts, words in _some_texts(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                hashes, slots = _template(words)
+                first = np.cumsum([0, *map(len, words)])
+                for names in shapes:
+                    found = _window_hashes(hashes, names)
+                    at = np.flatnonzero(ends[found.astype(np.uint16)])
+                    at = at[may_hold(shared.value, found[at])]
+                    text = np.searchsorted(first, at, "right") - 1
+                    inside = at + WINDOW <= first[text + 1]
+                    for start, t in zip(at[inside].tolist(), text[inside].tolist()):
+                        blanks = [start + k - int(first[t]) for k in range(WINDOW) if names >> k & 1 or slots[start + k]]
+                        source = xxhash.xxh64_intdigest(texts[t]) >> 1
+                        out.append((keys[t], source, start - int(first[t]), int(found[start].view(np.int64)), _slot_values(words[t], blanks)))
+            yield _batch(out, fields)
+
+    return rows.mapInArrow(of, "doc_id bigint, source bigint, doc_at int, hash bigint, doc_slots array<string>")
 
 
 def _occurrences() -> Column:
@@ -142,19 +201,17 @@ def _occurrences() -> Column:
 
 def contaminated_documents(
     docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    item_id: str = "item_id", item_text: str = "text", size: int = WINDOW,
+    item_id: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """One row per document and benchmark item that it holds.
 
     Returns doc_id, item_id, the item's matching and total windows, its slot values
     and how many of them stand for several values, all in the item's fullest copy.
     """
-    items = _template_windows(text_rows(benchmark, item_id, item_text).where("text is not null"), size).checkpoint()
-    bits = hash_filter(items, "hash")
-    found = _template_windows(text_rows(docs, id_col, text_col), size, bits)
-    hits = found.select(F.col("id").alias("doc_id"), "source", F.col("at").alias("doc_at"), "hash", F.col("slots").alias("doc_slots")).join(
-        items.select(F.col("id").alias("item_id"), "at", "hash", "slots"), "hash"
-    )
+    texts = text_rows(benchmark, item_id, item_text).where("text is not null")
+    items = texts.mapInArrow(_item_batches, "item_id bigint, at int, names int, hash bigint, slots array<string>").checkpoint()
+    shapes = sorted(r["names"] for r in items.select("names").distinct().collect())  # 219 at most
+    hits = _document_windows(text_rows(docs, id_col, text_col), shapes, hash_filter(items, "hash")).join(items, "hash")
     pair = ["doc_id", "item_id"]
     copy = [*pair, "copy"]
     hits = hits.select(*pair, "at", "slots", "doc_slots", F.explode(_occurrences()).alias("copy")).checkpoint()
@@ -162,7 +219,7 @@ def contaminated_documents(
     fillings = fillings.groupBy(*copy, "slots").count().groupBy(*copy).agg(
         F.count(F.lit(1)).alias("n_slot_values"), F.count(F.when(F.col("count") > 1, 1)).alias("n_conflicts")
     )
-    total = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("item_windows"))
+    total = items.groupBy("item_id").agg(F.countDistinct("at").alias("item_windows"))
     matched = hits.groupBy(*copy).agg(F.countDistinct("at").alias("matched_windows")).join(total, "item_id")
     figures = ["matched_windows", "item_windows", "n_slot_values", "n_conflicts"]
     return (
