@@ -4,21 +4,21 @@ Texts are turned into templates: numbers and units become typed placeholders,
 other words lose case and punctuation. The benchmark says which words are names:
 those with a capital, but for common ones. Any word of a document may stand in
 their place, whatever its case. Windows of a template that a document shares with
-a benchmark item are found by a hash join, in one pass for each set of places
-that names take in a window. A match counts
+a benchmark item are found by a hash join, in one pass for each length of a window
+and each set of places that names take in it. A match counts
 when the fillings of its slots are consistent: the same value in the item stands
 for the same value throughout a copy. A document may hold several copies of an
 item, each with values of its own.
 
-Null and short texts have no windows (an item shorter than a window is one
-window). Rows that share a doc_id are judged as one document. Empty tables give
+Null texts and those without letters or digits hold nothing. An item shorter than
+a window is one window of its own length. Rows that share a doc_id are judged as one document. Empty tables give
 an empty result. Other columns are ignored, or kept by ``drop_contaminated``.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -80,18 +80,23 @@ def _words() -> Memo:
     return Memo(_read_word)
 
 
-def _template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of some texts in their templates, and which are numbers or units."""
+#: Words in a window, the places of names in it as bits, and whether numbers and units count as they are.
+Shape = tuple[int, int, bool]
+
+
+def _template(texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words of some texts, the same in their templates, and which are numbers or units."""
     count = sum(map(len, texts))
     read = np.fromiter(map(_words().__getitem__, chain.from_iterable(texts)), np.uint64, count)
     flags, hashes = (read & _FLAGS).astype(np.uint8), read & ~_FLAGS
+    exact = hashes ^ hashes >> np.uint64(29)
     number = (flags & _NUMERIC) > 0
     after_number = np.concatenate([[False], number[:-1]])[:count]
     starts = np.cumsum([0, *map(len, texts)])[:-1]
     after_number[starts[starts < count]] = False
     unit = ((flags & _UNIT) > 0) & after_number & ~number
     hashes[number], hashes[unit] = _SLOTS["<number>"], _SLOTS["<unit>"]
-    return hashes ^ hashes >> np.uint64(29), number | unit
+    return exact, hashes ^ hashes >> np.uint64(29), number | unit
 
 
 def _is_name(word: str) -> bool:
@@ -99,40 +104,71 @@ def _is_name(word: str) -> bool:
     return bare[:1].isupper() and bare[1:].islower() and bare.lower() not in COMMON
 
 
-def _window_hashes(hashes: np.ndarray, names: int) -> np.ndarray:
-    """The hash of every window; any word may stand at the places whose bits are set in ``names``."""
-    n = max(0, len(hashes) - WINDOW + 1)
-    out = np.full(n, xxhash.xxh64_intdigest(f"names {names}"), np.uint64)
-    for k in range(WINDOW):
-        if not names >> k & 1:
-            out += hashes[k : k + n] * _PLACES[k]
+@lru_cache(maxsize=4096)
+def _start(shape: Shape) -> int:
+    return xxhash.xxh64_intdigest("{} {} {}".format(*shape))
+
+
+def _hashes_at(words: np.ndarray, shape: Shape, at: np.ndarray) -> np.ndarray:
+    """The hashes of the windows that start at ``at``; any word may stand at the places of names."""
+    out = np.full(len(at), _start(shape), np.uint64)
+    for k in range(shape[0]):
+        if not shape[1] >> k & 1:
+            out += words[at + k] * _PLACES[k]
     return out
 
 
+def _endings(exact: np.ndarray, template: np.ndarray, shapes: Iterable[Shape]) -> Iterator[np.ndarray]:
+    """The last 16 bits of the hashes of all windows, for one shape after the other."""
+    placed, whole = {}, {}
+    for shape in shapes:
+        size, names, as_is = shape
+        n = max(0, len(exact) - size + 1)
+        if as_is not in placed:
+            words = (exact if as_is else template).astype(np.uint16)
+            placed[as_is] = [words * p.astype(np.uint16) for p in _PLACES]
+        if (size, as_is) not in whole:
+            whole[size, as_is] = sum(placed[as_is][k][k : k + n] for k in range(size))
+        out = whole[size, as_is] + np.uint16(_start(shape) & 0xFFFF)
+        for k in range(size):
+            if names >> k & 1:
+                out -= placed[as_is][k][k : k + n]
+        yield out
+
+
 def _slot_values(words: list[str], blanks: list[int]) -> list[str]:
     return [_EDGES.sub("", words[k]).lower() for k in blanks]
 
 
-def item_windows(text: str) -> list[tuple[int, int, int, list[str]]]:
-    """(first word, places of names, hash, slot values) of an item's windows that have enough literal words."""
+def item_windows(text: str) -> list[tuple]:
+    """(first word, *shape, hash, slot values) of an item's windows that have enough literal words.
+
+    If none has, all its windows count, by their exact words.
+    """
     words = text.split()
-    hashes, slots = _template([words])
+    if not any(map(str.isalnum, text)):
+        return []
+    exact, template, slots = _template([words])
     name = np.fromiter(map(_is_name, words), bool, len(words)) & ~slots
-    out = []
-    for at in range(len(words) - WINDOW + 1):
-        here = slice(at, at + WINDOW)
-        blanks = np.flatnonzero(name[here] | slots[here]) + at
-        if len(blanks) <= WINDOW - LITERALS:
-            names = sum(1 << int(k) for k in np.flatnonzero(name[here]))
-            value = _window_hashes(hashes[here], names).view(np.int64)[0]
-            out.append((at, names, int(value), _slot_values(words, blanks)))
-    return out
+    size, found = min(WINDOW, len(words)), []
+    for at in range(len(words) - size + 1):
+        blanks = np.flatnonzero((name | slots)[at : at + size]) + at
+        if size - len(blanks) >= min(LITERALS, size):
+            names = sum(1 << int(k) for k in np.flatnonzero(name[at : at + size]))
+            found.append((at, (size, names, False), blanks))
+    found = found or [(at, (size, 0, True), []) for at in range(len(words) - size + 1)]
+    hash_of = lambda at, shape: int(_hashes_at(exact if shape[2] else template, shape, np.array([at])).view(np.int64)[0])
+    return [(at, *shape, hash_of(at, shape), _slot_values(words, blanks)) for at, shape, blanks in found]
+
+
+_SHAPE = ["size", "names", "as_is"]
 
 
 def _item_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shape = [("size", pa.int32()), ("names", pa.int32()), ("as_is", pa.bool_())]
     for batch in batches:
         rows = [(key, *w) for key, text in zip(*(c.to_pylist() for c in batch.columns)) for w in item_windows(text)]
-        yield _batch(rows, [("item_id", pa.int64()), ("at", pa.int32()), ("names", pa.int32()), ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
+        yield _batch(rows, [("item_id", pa.int64()), ("at", pa.int32()), *shape, ("hash", pa.int64()), ("slots", pa.list_(pa.string()))])
 
 
 def _batch(rows: list[tuple], fields: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
@@ -155,29 +191,44 @@ def _some_texts(keys: list, texts: list[str | None]) -> Iterator[tuple[list, lis
         yield some
 
 
-def _document_windows(rows: DataFrame, shapes: list[int], bits: np.ndarray) -> DataFrame:
-    """The windows of (doc_id, text), in any of the shapes that items have, that the filter may hold."""
-    shared = rows.sparkSession.sparkContext.broadcast(bits)
+def _known_endings(items: DataFrame) -> dict[Shape, np.ndarray]:
+    """For each shape that items have, a few hundred at most, which last 16 bits their hashes have: 1,024 words of bits."""
+    word = F.shiftright(F.col("hash").bitwiseAND(F.lit(0xFFFF)), 6).cast("int").alias("word")
+    found = items.groupBy(*_SHAPE, word).agg(F.expr("bit_or(shiftleft(1L, cast(hash & 63 as int)))").alias("bits")).toPandas()
+    out = {}
+    for shape, rows in found.groupby(_SHAPE):
+        bits = out[tuple(x.item() if hasattr(x, "item") else x for x in shape)] = np.zeros(1024, np.uint64)
+        bits[rows["word"].to_numpy()] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return out
+
+
+def _document_windows(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The windows of (doc_id, text) that items may have as well."""
+    shared = rows.sparkSession.sparkContext.broadcast((_known_endings(items), hash_filter(items, "hash")))
     fields = [("doc_id", pa.int64()), ("source", pa.int64()), ("doc_at", pa.int32()), ("hash", pa.int64()), ("doc_slots", pa.list_(pa.string()))]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A small table of the hashes' last 16 bits sorts most windows out.
-        ends = np.unpackbits(np.bitwise_or.reduce(shared.value.reshape(-1, 1024)).view(np.uint8), bitorder="little").astype(bool)
+        endings, bits = shared.value
+        known = {shape: np.unpackbits(b.view(np.uint8), bitorder="little").view(bool) for shape, b in endings.items()}
         for batch in batches:
             out = []
             for keys, texts, words in _some_texts(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, slots = _template(words)
+                exact, template, slots = _template(words)
                 first = np.cumsum([0, *map(len, words)])
-                for names in shapes:
-                    found = _window_hashes(hashes, names)
-                    at = np.flatnonzero(ends[found.astype(np.uint16)])
-                    at = at[may_hold(shared.value, found[at])]
+                for (shape, ends), ending in zip(known.items(), _endings(exact, template, known)):
+                    at = np.flatnonzero(ends.take(ending, mode="wrap"))
+                    if not len(at):
+                        continue
+                    size, names, as_is = shape
+                    found = _hashes_at(exact if as_is else template, shape, at)
+                    held = may_hold(bits, found)
+                    at, found = at[held], found[held].view(np.int64)
                     text = np.searchsorted(first, at, "right") - 1
-                    inside = at + WINDOW <= first[text + 1]
-                    for start, t in zip(at[inside].tolist(), text[inside].tolist()):
-                        blanks = [start + k - int(first[t]) for k in range(WINDOW) if names >> k & 1 or slots[start + k]]
+                    inside = at + size <= first[text + 1]
+                    for start, t, value in zip(at[inside].tolist(), text[inside].tolist(), found[inside].tolist()):
+                        blanks = [start + k - int(first[t]) for k in range(size) if names >> k & 1 or slots[start + k] and not as_is]
                         source = xxhash.xxh64_intdigest(texts[t]) >> 1
-                        out.append((keys[t], source, start - int(first[t]), int(found[start].view(np.int64)), _slot_values(words[t], blanks)))
+                        out.append((keys[t], source, start - int(first[t]), value, _slot_values(words[t], blanks)))
             yield _batch(out, fields)
 
     return rows.mapInArrow(of, "doc_id bigint, source bigint, doc_at int, hash bigint, doc_slots array<string>")
@@ -209,9 +260,8 @@ def contaminated_documents(
     and how many of them stand for several values, all in the item's fullest copy.
     """
     texts = text_rows(benchmark, item_id, item_text).where("text is not null")
-    items = texts.mapInArrow(_item_batches, "item_id bigint, at int, names int, hash bigint, slots array<string>").checkpoint()
-    shapes = sorted(r["names"] for r in items.select("names").distinct().collect())  # 219 at most
-    hits = _document_windows(text_rows(docs, id_col, text_col), shapes, hash_filter(items, "hash")).join(items, "hash")
+    items = texts.mapInArrow(_item_batches, "item_id bigint, at int, size int, names int, as_is boolean, hash bigint, slots array<string>").checkpoint()
+    hits = _document_windows(text_rows(docs, id_col, text_col), items).join(items, "hash")
     pair = ["doc_id", "item_id"]
     copy = [*pair, "copy"]
     hits = hits.select(*pair, "at", "slots", "doc_slots", F.explode(_occurrences()).alias("copy")).checkpoint()

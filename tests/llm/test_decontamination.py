@@ -8,6 +8,7 @@ ITEMS = [
     (1, "A train leaves Paris at 9 and travels 120 km in 2 hours, then another 120 km in 4 hours. How fast was the train?"),
     (2, "Why is the sky blue?"),
     (3, None),
+    (5, "Who wrote Hamlet?"),
     (4, "Tom has 5 apples. Tom buys 3 pears. How many fruits are there?"),
 ]
 
@@ -34,11 +35,16 @@ def test_each_copy_has_values_of_its_own(spark):
 def test_names_may_start_sentences_and_copies_may_change_case(spark):
     texts = [
         "Anna has 5 apples. Anna buys 3 pears. How many fruits are there?", ITEMS[0][1].lower(), f"{prose(7, 20)} {ITEMS[0][1].upper()}",
-        f"They asked: {ITEMS[3][1].lower()}", "Anna has 5 apples. Eve buys 3 pears.", "ANNA HAS 7 APPLES. ANNA BUYS 9 PEARS. HOW MANY FRUITS ARE THERE?",
+        f"They asked: {ITEMS[4][1].lower()}", "Anna has 5 apples. Eve buys 3 pears.", "ANNA HAS 7 APPLES. ANNA BUYS 9 PEARS. HOW MANY FRUITS ARE THERE?",
     ]
     assert found(spark, texts) == {(0, 4), (1, 1), (2, 1), (3, 4), (5, 4)}
 
 
+def test_items_shorter_than_a_window(spark):
+    texts = ["Why is the sky blue?", f"{prose(8, 20)} They ask why is the sky blue and {prose(9, 20)}", "Why is the sky", "blue?", "WHO WROTE HAMLET", "Who wrote Faust?"]
+    assert found(spark, texts) == {(0, 2), (1, 2), (4, 5)}
+
+
 def test_finds_exactly_the_documents_that_hold_an_item(spark, sf1):
     docs = spark.read.parquet(f"{sf1}/documents.parquet").select("doc_id", "text").collect()
     items = spark.read.parquet(f"{sf1}/benchmark.parquet").collect()
