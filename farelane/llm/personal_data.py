@@ -5,7 +5,8 @@ around them can disclose them as well: a term discloses a protected value when
 knowing the term leaves little doubt about the value. That is measured over the
 whole corpus as pointwise mutual information over the value's own information,
 1 if the term determines the value and 0 if it says nothing. Terms above one
-threshold are generalised, above a higher one removed.
+threshold are generalised, above a higher one removed, wherever they stand: also
+far from the value and in texts without it.
 
 Null and empty texts hold nothing. Rows that repeat exactly get the same spans;
 copies of a passage count once as evidence. An empty table gives an empty result.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -145,12 +147,38 @@ def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
     return known.select("value", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE_AT)
 
 
+def term_places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """(key, key2, term, start, end) of every ``term`` of ``terms`` in (key, key2, text), but for those inside protected values."""
+    bits = texts.sparkSession.sparkContext.broadcast(hash_filter(terms.select(F.xxhash64("term").alias("h")), "h"))
+    fields = [("key", pa.int64()), ("key2", pa.int32()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not bits.value.any():
+            return
+        hashes = Memo(lambda w: xxhash.xxh64_intdigest(w.lower(), seed=42))
+        for batch in batches:
+            out = []
+            for key, key2, text in zip(*(c.to_pylist() for c in batch.columns)):
+                words = _TERM.findall(text or "")
+                held = may_hold(bits.value, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+                if held.any():
+                    spans = find_personal(text)
+                    for m in compress(_TERM.finditer(text), held):
+                        if all(m.end() <= a or b <= m.start() for a, _, b in spans):
+                            out.append((key, key2, m[0].lower(), m.start(), m.end()))
+            columns = zip(*out) if out else [[] for _ in fields]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
+
+    found = texts.mapInArrow(places, "key bigint, key2 int, term string, start int, end int")
+    return found.join(terms, "term")  # exact, after the filter
+
+
 def _keys(id_col: Column, text_col: Column) -> list[Column]:
     return [F.xxhash64(id_col, text_col).alias("key"), F.hash(text_col, id_col).alias("key2")]
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, ``spans`` found by form, ``terms`` that disclose them, and two text keys.
+    """One row per document: doc_id, ``spans`` found by form, ``terms`` that disclose any in the corpus, and two text keys.
 
     A span has start, kind (a place in KINDS) and end, in code points; a term also says whether to remove it.
     """
@@ -158,8 +186,9 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = ["key", "key2"]
     found = rows.select("doc_id", *_keys(F.col("doc_id"), F.col("text")), F.arrow_udf(_find_batch, _FOUND).asNondeterministic()("text").alias("f"))
     found = found.select("doc_id", *keys, "f.*").checkpoint()
-    near = found.select(*keys, F.explode("near").alias("n")).select(*keys, "n.*")
-    terms = near.join(disclosing_terms(near, rows.select("text")), ["value", "term"])
+    near = found.select(F.explode("near").alias("n")).select("n.*")
+    disclosing = disclosing_terms(near, rows.select("text")).groupBy("term").agg(F.max("disclosure").alias("disclosure")).checkpoint()
+    terms = term_places(rows.select(*_keys(F.col("doc_id"), F.col("text")), "text"), disclosing)
     span = F.struct("start", F.lit(TERM).alias("kind"), "end", (F.col("disclosure") >= REMOVE_AT).alias("remove"))
     terms = terms.groupBy(*keys).agg(F.sort_array(F.collect_set(span)).alias("terms"))
     return found.drop("near").join(terms, keys, "left")
@@ -183,7 +212,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     """All rows and columns, with personal data replaced by its kind and disclosing terms generalised or removed."""
     keys = ["key", "key2"]
     plain = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"), F.lit(False).alias("remove")))
-    spans = personal_spans(docs, id_col, text_col).where(F.size("spans") > 0)
+    spans = personal_spans(docs, id_col, text_col).where((F.size("spans") > 0) | F.col("terms").isNotNull())
     spans = spans.select(*keys, F.concat(plain, F.coalesce("terms", F.array())).alias("all_spans")).dropDuplicates(keys)
     held = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), *_keys(docs[id_col], docs[text_col]))
     cleaned = F.arrow_udf(_redact_batch, "string")(F.col("row")[text_col], F.col("all_spans"))

@@ -67,6 +67,16 @@ def test_terms_that_give_a_value_away_are_removed(spark):
     assert all(cleaned[k] == texts[k] for k in range(5, len(texts)))
 
 
+def test_disclosing_terms_are_replaced_wherever_they_stand(spark):
+    """The made-up nickname also stands far from the address, and in a text without it."""
+    near = [f"{prose(k, 30)} write to zaphod at z@mail.example or wait, the office {prose(k + 50, 30)}" for k in range(8)]
+    texts = [f"{near[0]} Zaphod left.", "We met ZAPHOD there.", *near[1:]] + [f"the office will write to you or wait at home {prose(k + 100, 40)}" for k in range(300)]
+    cleaned = {r.doc_id: r.text for r in redact(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert not any("zaphod" in text.lower() for text in cleaned.values())
+    assert cleaned[1] in ("We met [TERM] there.", "We met  there.")
+    assert all(cleaned[k] == texts[k] for k in range(9, len(texts)))
+
+
 def test_odd_rows_and_other_columns(spark, odd_docs):
     out = redact(odd_docs)
     assert out.columns == odd_docs.columns
