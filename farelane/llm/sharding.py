@@ -49,7 +49,9 @@ def _round(blocks: DataFrame, quota: list[int]) -> tuple[DataFrame, int]:
     wish = blocks.join(here, [*_GROUP, "shard"]).join(homes, _GROUP)
     choice = F.pmod(F.xxhash64("home"), F.greatest(F.lit(1), F.least("needed", F.size("homes")))).cast("int")
     wish = wish.withColumn("best", F.get("homes", choice))
-    ahead = place < F.col("best")
+    # A group that fits into one shard can't gather in a full one, so its blocks leave it.
+    leaves = ~F.get(room, F.col("shard")) & (F.col("needed") == 1) & F.col("best").isNotNull()
+    ahead = (place < F.col("best")) | leaves
     band = F.pmod(F.xxhash64(*_GROUP, "home"), F.lit(BANDS)).cast("int")
     wish = wish.select(*_GROUP, "home", "n", "shard", F.when(ahead, -F.col("best.s")).alias("target"), band.alias("band"))
     asked = wish.where("target is not null").groupBy("target", "band").agg(F.sum("n").alias("n")).collect()  # SHARDS x BANDS rows

@@ -40,6 +40,18 @@ def test_copies_stay_together_and_a_large_group_fills_few_shards(spark):
     assert len(homes["everywhere"]) <= 14
 
 
+def test_pairs_beside_a_group_that_fills_many_shards(spark):
+    texts = [(k, f"pair {k // 2}") for k in range(1200)] + [(2000 + k, "everywhere") for k in range(2400)] + [(5000 + k, f"single {k}") for k in range(3600)]
+    rows = shard_documents(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    check(rows, texts)
+    homes = defaultdict(set)
+    for r in rows:
+        if r.doc_id < 1200:
+            homes[r.doc_id // 2].add(r.shard)
+    whole = sum(len(v) == 1 for v in homes.values())
+    assert whole > 0.95 * len(homes), whole
+
+
 def test_all_rows_equal(spark):
     texts = [(k, "same") for k in range(100)]
     check(shard_documents(spark.createDataFrame(texts, "doc_id bigint, text string")).collect(), texts)
