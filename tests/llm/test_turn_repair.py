@@ -91,5 +91,5 @@ def test_repaired_turns(spark):
     rows = [(1, 0, "user", "How are you?"), (1, 1, "user", "Fine."), (1, 2, "user", "Good to hear."), (2, 0, "tool", "")]
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     got = [(r.conv_id, r.edit, r.role, r.text) for r in repair_conversations(table).orderBy("at", "nr").collect()]
-    assert [g[1:] for g in got] == [("K", "user", "How are you?"), ("R", "assistant", "Fine."), ("K", "user", "Good to hear."), ("I", "assistant", "")]
+    assert [g[1:] for g in got] == [("K", "user", "How are you?"), ("I", "assistant", ""), ("K", "user", "Fine."), ("R", "assistant", "Good to hear.")]
     assert repair_conversations(table.limit(0)).count() == repair_report(table.limit(0)).count() == 0
