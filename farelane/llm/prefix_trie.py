@@ -140,16 +140,19 @@ def _upper_nodes(tops: DataFrame) -> DataFrame:
     parts = tops.select("*", F.posexplode(keys).alias("d", "node"), keys.alias("keys"))
     at_top = F.col("d") == F.col("depth")
     nodes = parts.groupBy("node", F.col("d").alias("depth")).agg(
-        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.greatest(F.sum("n_leaves"), F.lit(1)).alias("n_leaves"),
-        F.sum("saved_tokens").alias("inner"), F.any_value(F.slice("keys", 1, F.col("d") + 1)).alias("above"),
+        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"), F.sum("n_leaves").alias("leaves"),
+        F.sum("saved_tokens").alias("saved"), F.any_value(F.slice("keys", 1, F.col("d") + 1)).alias("above"),
         (F.sum(F.when(at_top, F.col("n_children")).otherwise(0)) + F.count_distinct(F.get("head", F.col("d")))).alias("n_children"),
         F.any_value(F.coalesce(F.get("words", F.col("d") - 1), F.lit(0))).alias("words"),
     ).checkpoint()
-    own = nodes.select(F.explode("above").alias("node"), ((F.col("n_convs") - 1) * F.col("words")).alias("own"))
+    own = nodes.select(
+        F.explode("above").alias("node"), ((F.col("n_convs") - 1) * F.col("words")).alias("own"), F.when(F.col("n_children") == 0, 1).otherwise(0).alias("leaf")
+    ).groupBy("node").agg(F.sum("own").alias("own"), F.sum("leaf").alias("leaf"))
     parents = nodes.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    whole = nodes.join(own.groupBy("node").agg(F.sum("own").alias("own")), "node").withColumn("parent", F.get("above", F.col("depth") - 1))
+    whole = nodes.join(own, "node").withColumn("parent", F.get("above", F.col("depth") - 1))
     return whole.join(parents, "parent", "left").select(
-        F.col("node").alias("key"), "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", (F.col("inner") + F.col("own")).alias("saved_tokens"),
+        F.col("node").alias("key"), "conv_id", "depth", "parent_conv_id", "n_convs", "n_children",
+        (F.col("leaves") + F.col("leaf")).alias("n_leaves"), (F.col("saved") + F.col("own")).alias("saved_tokens"),
     )
 
 
