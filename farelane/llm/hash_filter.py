@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 FILTER_BITS = 24
 
 
-def hash_filter(hashes: DataFrame, column: str) -> np.ndarray:
-    """Bits, in 64-bit words, of the values of ``column``; at most 2^18 words reach the driver."""
-    slot = F.col(column).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+def hash_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
+    """2^``bits`` bits, in 64-bit words, for the values of ``column``; no more words than that reach the driver."""
+    slot = F.col(column).bitwiseAND(F.lit((1 << bits) - 1))
     words = (
         hashes.where(F.col(column).isNotNull())
         .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits"))
         .toPandas()
     )
-    out = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    out = np.zeros(1 << (bits - 6), np.uint64)
     out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
     return out
 
 
 def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False only where an unsigned 64-bit hash is certainly not among the filter's values."""
-    slot = hashes & np.uint64((1 << FILTER_BITS) - 1)
+    slot = hashes & np.uint64(64 * len(bits) - 1)
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
