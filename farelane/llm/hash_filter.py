@@ -18,10 +18,10 @@ def hash_filter(hashes: DataFrame, column: str, bits: int = FILTER_BITS) -> np.n
         hashes.where(F.col(column).isNotNull())
         .groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
         .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({column} & 63 as int))")).alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     out = np.zeros(1 << (bits - 6), np.uint64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return out
 
 

@@ -3,13 +3,15 @@
 A passage is at least WINDOW words long and may begin anywhere. Words are removed
 where a window of WINDOW words also starts in a document with a smaller id.
 
-1. Each window names the run of ANCHOR words in it with the least hash. Windows whose
-   run lies in one document alone can't recur; that sets most texts aside.
-2. The hashes of the other windows say which of them recur, in which document each
-   stands first, and which shards of documents need that document's passages.
-3. Each shard compiles the passages it was sent into an Aho-Corasick automaton and
-   streams its documents' recurring passages through it. Only this search over the
-   words themselves decides, so equal hashes of different words do no harm.
+1. Of equal texts only the one with the smallest id is searched; the others go whole.
+2. Each window names the run of ANCHOR words in it with the least hash. Windows whose
+   run lies in one document alone can't recur; that sets most texts aside. Neighbouring
+   windows that are left form passages.
+3. The hashes of those windows say in which document each stands first, and which
+   shards of documents need that document's passages.
+4. Each shard compiles the passages it was sent into an Aho-Corasick automaton and
+   streams its documents' passages through it. Only this search over the words
+   themselves decides, so equal hashes of different words do no harm.
 
 A null text has no words. Rows without an id are neither first nor cleaned. Rows with
 the same id are not earlier than each other. Texts shorter than a window are left as
@@ -40,63 +42,62 @@ ANCHOR = 5
 #: Bytes of text in a shard of documents, on average. An automaton takes some 1 KB for each recurring word.
 SHARD_BYTES = 1 << 20
 
-#: Filters of 2^26 bits take 8 MB; values beyond that only let more rows through.
+#: Filters of 2^26 bits take 8 MB; more values than that only let more rows through.
 FILTER_BITS = 26
 
 
-def _windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's anchor, and whether the window lies in one text."""
-    return least_of(words.runs(ANCHOR), WINDOW - ANCHOR + 1), words.whole(WINDOW)
+def _holding(batches: Iterator[pa.RecordBatch], rows: np.ndarray, inside: bool = True) -> Iterator[pa.RecordBatch]:
+    """Only the rows whose ``key`` may be in the filter ``rows``, or else certainly isn't."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_hold(rows, batch["key"].to_numpy().view(np.uint64)) == inside))
+
+
+def _slices(batches: Iterator[pa.RecordBatch], originals: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
+    """The words of the rows in ``originals``, each window's anchor and whether the window lies in one text."""
+    for batch in _holding(batches, originals):
+        for first, words in split_words(batch["text"]):
+            yield batch.slice(first), words, least_of(words.runs(ANCHOR), WINDOW - ANCHOR + 1), words.whole(WINDOW)
 
 
-def _batch(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(ids)], ["h", "doc_id"])
+def _hashes(hashes: np.ndarray, batch: pa.RecordBatch, text: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(text))], ["h", "doc_id"])
 
 
-def _anchors(docs: DataFrame) -> DataFrame:
+def _anchors(docs: DataFrame, originals: np.ndarray) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for first, words in split_words(batch["text"]):
-                least, whole = _windows(words)
-                new = whole.copy()
-                new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1]
-                yield _batch(least[new], ids[first + words.text[: len(new)][new]])
+        for batch, words, least, whole in _slices(batches, originals):
+            new = whole.copy()
+            new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1]
+            yield _hashes(least[new], batch, words.text[: len(new)][new])
 
     return docs.mapInArrow(scan, "h bigint, doc_id bigint")
 
 
-def _candidates(docs: DataFrame, anchors: np.ndarray) -> DataFrame:
+def _windows(docs: DataFrame, originals: np.ndarray, anchors: np.ndarray) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for first, words in split_words(batch["text"]):
-                least, whole = _windows(words)
-                at = np.flatnonzero(whole & may_hold(anchors, least))
-                yield _batch(words.runs(WINDOW)[at], ids[first + words.text[at]])
+        for batch, words, least, whole in _slices(batches, originals):
+            at = np.flatnonzero(whole & may_hold(anchors, least))
+            yield _hashes(words.runs(WINDOW)[at], batch, words.text[at])
 
     return docs.mapInArrow(scan, "h bigint, doc_id bigint")
 
 
-def _passages(docs: DataFrame, windows: np.ndarray) -> DataFrame:
-    """The longest runs of recurring windows: (doc_id, key, start, passage), ``start`` counted in words."""
+def _passages(docs: DataFrame, originals: np.ndarray, anchors: np.ndarray) -> DataFrame:
+    """The longest runs of windows that may recur: (doc_id, key, start, passage), ``start`` counted in words."""
     names = ["doc_id", "key", "start", "passage"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, words in split_words(batch["text"]):
-                found = np.zeros(len(words.text) + 2, np.int8)
-                hashes = words.runs(WINDOW)
-                found[1 : len(hashes) + 1] = words.whole(WINDOW) & may_hold(windows, hashes)
-                turns = np.flatnonzero(found[1:] != found[:-1])
-                begin, end = turns[::2], turns[1::2] + WINDOW - 2
-                # A window of one text and the next text's first one never touch: none crosses the border.
-                text = words.text[begin]
-                before = np.searchsorted(words.text, text)
-                spans = zip(words.starts[begin].tolist(), words.ends[end].tolist())
-                cut = pa.array([words.data[a:b].tobytes() for a, b in spans], pa.binary())
-                rows = pa.array(first + text)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["key"].take(rows), pa.array(begin - before), cut], names)
+        for batch, words, least, whole in _slices(batches, originals):
+            found = np.zeros(len(whole) + 2, np.int8)
+            found[1:-1] = whole & may_hold(anchors, least)
+            edges = np.flatnonzero(found[1:] != found[:-1])  # no run goes on in the next text, as windows across two are not whole
+            begin, end = edges[::2], edges[1::2] + WINDOW - 2
+            spans = zip(words.starts[begin].tolist(), words.ends[end].tolist())
+            cut = pa.array([words.data[a:b].tobytes() for a, b in spans], pa.binary())
+            text = words.text[begin]
+            rows = pa.array(text)
+            start = pa.array(begin - np.searchsorted(words.text, text))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["key"].take(rows), start, cut], names)
 
     return docs.mapInArrow(scan, "doc_id bigint, key bigint, start bigint, passage binary")
 
@@ -159,29 +160,32 @@ def _sharded(doc_id: str, shards: int) -> Column:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """The word spans (doc_id, key, first, last), ``last`` exclusive, to remove from ``docs`` (doc_id, text, key)."""
+    """The word spans (doc_id, key, first, last) to remove from ``docs`` (doc_id, text, key); ``last`` is exclusive, or null for the whole text."""
     known = docs.where("doc_id is not null")
-    size = known.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // SHARD_BYTES + 1
+    ids = known.select("doc_id", "key", F.md5("text").alias("same"), F.octet_length("text").alias("size"))
+    texts = ids.groupBy("same").agg(F.min(F.struct("doc_id", "key")).alias("least"), F.max("size").alias("size")).checkpoint()
+    originals = hash_filter(texts.select("least.key"), "key", FILTER_BITS)
+    shards = (texts.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
+    copies = ids.join(texts, "same").where(F.col("doc_id") > F.col("least.doc_id"))
 
     least = [F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")]
-    anchors = hash_filter(_anchors(known).groupBy("h").agg(*least).where("lo < hi"), "h", FILTER_BITS)
-    seen = _candidates(known, anchors).groupBy("h", _sharded("doc_id", shards)).agg(*least)
+    anchors = hash_filter(_anchors(known, originals).groupBy("h").agg(*least).where("lo < hi"), "h", FILTER_BITS)
+    seen = _windows(known, originals, anchors).groupBy("h", _sharded("doc_id", shards)).agg(*least)
     firsts = seen.groupBy("h").agg(F.min("lo").alias("source"), F.max("hi").alias("end")).where("source < end")
-    needed = seen.join(firsts, "h").where("hi > source").select("h", "shard", "source").checkpoint()
-    passages = _passages(known, hash_filter(needed, "h", FILTER_BITS))
+    sources = seen.join(firsts, "h").where("hi > source").select("shard", F.col("source").alias("doc_id")).distinct()
 
-    sources = needed.select("shard", F.col("source").alias("doc_id")).distinct()
+    passages = _passages(known, originals, anchors)
     sent = passages.join(sources, "doc_id").select("shard", F.lit(False).alias("own"), "doc_id", "key", "start", "passage")
     own = passages.select(_sharded("doc_id", shards), F.lit(True).alias("own"), "doc_id", "key", "start", "passage")
     dealt = sent.unionByName(own).repartition("shard").sortWithinPartitions("shard", "own", "doc_id")
-    return dealt.mapInArrow(_search, "doc_id bigint, key bigint, first bigint, last bigint")
+    found = dealt.mapInArrow(_search, "doc_id bigint, key bigint, first bigint, last bigint")
+    return found.unionByName(copies.select("doc_id", "key", F.lit(0).cast("bigint").alias("first"), F.lit(None).cast("bigint").alias("last")))
 
 
 def kept_words(text: str | None, spans: list[dict] | None) -> tuple[int, list[bytes]]:
     """The number of words of ``text``, and those outside ``spans``."""
     words = (text or "").encode().split()
-    if not spans:
+    if not spans or len(words) < WINDOW:
         return len(words), words
     keep = np.ones(len(words), bool)
     for span in spans:
@@ -190,8 +194,12 @@ def kept_words(text: str | None, spans: list[dict] | None) -> tuple[int, list[by
 
 
 def _with_spans(docs: DataFrame) -> DataFrame:
-    spans = repeated_spans(docs.select("doc_id", "text", "key")).groupBy("doc_id", "key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    return docs.join(spans, ["doc_id", "key"], "left")
+    """``docs`` (doc_id, text, key and others) with a list of spans; only rows that have any are dealt out."""
+    spans = repeated_spans(docs.select("doc_id", "text", "key")).groupBy("doc_id", "key").agg(F.collect_list(F.struct("first", "last")).alias("spans")).checkpoint()
+    touched = hash_filter(spans, "key", FILTER_BITS)
+    rest = docs.mapInArrow(lambda batches: _holding(batches, touched, False), docs.schema)
+    joined = docs.mapInArrow(lambda batches: _holding(batches, touched), docs.schema).join(spans, ["doc_id", "key"], "left")
+    return joined.unionByName(rest, allowMissingColumns=True)
 
 
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -201,7 +209,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([t if not s else b" ".join(kept_words(t, s)[1]).decode() for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
-    held = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("doc_id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("key"))
+    held = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs[id_col].alias("doc_id"), docs[text_col].alias("text"), F.xxhash64(docs[id_col], docs[text_col]).alias("key"))
     cleaned = _with_spans(held).withColumn("text", F.arrow_udf(clean, "string")("text", "spans"))
     return cleaned.select(*[F.col("text").alias(c) if c == text_col else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
 
@@ -216,6 +224,6 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's number of words, how many of them earlier documents hold, and a digest of the rest."""
-    docs = text_rows(read_table(spark, sf_dir, "documents")).withColumn("key", F.xxhash64("text"))
+    docs = text_rows(read_table(spark, sf_dir, "documents")).withColumn("key", F.xxhash64("doc_id", "text"))
     found = _with_spans(docs).select("doc_id", "text", "spans")
     return found.mapInArrow(_count, "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string")
