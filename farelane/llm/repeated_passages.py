@@ -7,11 +7,11 @@ where a window of WINDOW words also starts in a document with a smaller id.
 2. Each window names the run of ANCHOR words in it with the least hash. Windows whose
    run lies in one document alone can't recur; that sets most texts aside. Neighbouring
    windows that are left form passages.
-3. The hashes of those windows say in which document each stands first, and which
-   shards of documents need that document's passages.
-4. Each shard compiles the passages it was sent into an Aho-Corasick automaton and
-   streams its documents' passages through it. Only this search over the words
-   themselves decides, so equal hashes of different words do no harm.
+3. The hashes of those windows say in which document and place each stands first, and
+   which shards of documents hold it again later.
+4. Each shard is sent the passages that its windows first stood in, compiles those
+   windows into an Aho-Corasick automaton and streams its documents' passages through
+   it. Only this search over the words themselves says what is removed.
 
 A null text has no words. Rows without an id are neither first nor cleaned. Rows with
 the same id are not earlier than each other. Texts shorter than a window are left as
@@ -59,8 +59,11 @@ def _slices(batches: Iterator[pa.RecordBatch], originals: np.ndarray) -> Iterato
             yield batch.slice(first), words, least_of(words.runs(ANCHOR), WINDOW - ANCHOR + 1), words.whole(WINDOW)
 
 
-def _hashes(hashes: np.ndarray, batch: pa.RecordBatch, text: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(text))], ["h", "doc_id"])
+def _hashes(hashes: np.ndarray, at: np.ndarray, batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+    """The hashes ``at`` these words, with each one's document and place in it."""
+    text = words.text[at]
+    place = at - np.searchsorted(words.text, text)
+    return pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(place)], ["h", "doc_id", "place"])
 
 
 def _anchors(docs: DataFrame, originals: np.ndarray) -> DataFrame:
@@ -68,23 +71,25 @@ def _anchors(docs: DataFrame, originals: np.ndarray) -> DataFrame:
         for batch, words, least, whole in _slices(batches, originals):
             new = whole.copy()
             new[1:] &= (least[1:] != least[:-1]) | ~whole[:-1]
-            yield _hashes(least[new], batch, words.text[: len(new)][new])
+            yield _hashes(least, np.flatnonzero(new), batch, words)
 
-    return docs.mapInArrow(scan, "h bigint, doc_id bigint")
+    return docs.mapInArrow(scan, "h bigint, doc_id bigint, place bigint")
 
 
 def _windows(docs: DataFrame, originals: np.ndarray, anchors: np.ndarray) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, least, whole in _slices(batches, originals):
-            at = np.flatnonzero(whole & may_hold(anchors, least))
-            yield _hashes(words.runs(WINDOW)[at], batch, words.text[at])
+            yield _hashes(words.runs(WINDOW), np.flatnonzero(whole & may_hold(anchors, least)), batch, words)
 
-    return docs.mapInArrow(scan, "h bigint, doc_id bigint")
+    return docs.mapInArrow(scan, "h bigint, doc_id bigint, place bigint")
 
 
 def _passages(docs: DataFrame, originals: np.ndarray, anchors: np.ndarray) -> DataFrame:
-    """The longest runs of windows that may recur: (doc_id, key, start, passage), ``start`` counted in words."""
-    names = ["doc_id", "key", "start", "passage"]
+    """The longest runs of windows that may recur: (doc_id, key, start, stop, passage).
+
+    Its windows begin at the words ``start`` up to ``stop``, exclusive.
+    """
+    names = ["doc_id", "key", "start", "stop", "passage"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, least, whole in _slices(batches, originals):
@@ -96,10 +101,11 @@ def _passages(docs: DataFrame, originals: np.ndarray, anchors: np.ndarray) -> Da
             cut = pa.array([words.data[a:b].tobytes() for a, b in spans], pa.binary())
             text = words.text[begin]
             rows = pa.array(text)
-            start = pa.array(begin - np.searchsorted(words.text, text))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["key"].take(rows), start, cut], names)
+            before = np.searchsorted(words.text, text)
+            places = pa.array(begin - before), pa.array(edges[1::2] - before)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(rows), batch["key"].take(rows), *places, cut], names)
 
-    return docs.mapInArrow(scan, "doc_id bigint, key bigint, start bigint, passage binary")
+    return docs.mapInArrow(scan, "doc_id bigint, key bigint, start bigint, stop bigint, passage binary")
 
 
 class _Automaton:
@@ -114,12 +120,12 @@ class _Automaton:
         pairs = np.array(ids, np.int64)
         return tuple(np.stack([pairs & 255, 256 + (pairs >> 8)], 1).ravel().tolist())
 
-    def add(self, passage: bytes, doc_id: int) -> None:
-        """Passages come by ascending id, so the first document with a window stays."""
+    def add(self, passage: bytes, windows: list[int], doc_id: int) -> None:
+        """The ``windows`` (first words) of a passage are sought from now on; ``doc_id`` is the first to hold them."""
         symbols = self.symbols(passage)
-        for i in range(0, len(symbols) - 2 * WINDOW + 1, 2):
-            window = symbols[i : i + 2 * WINDOW]
-            if window not in self.found:
+        for i in windows:
+            window = symbols[2 * i : 2 * (i + WINDOW)]
+            if self.found.get(window, doc_id) >= doc_id:
                 self.found.add_word(window, doc_id)
 
     def earlier(self, passage: bytes, doc_id: int) -> list[tuple[int, int]]:
@@ -136,15 +142,15 @@ class _Automaton:
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each shard's sent passages come first, by document id, and then those of its own documents."""
+    """Each shard's sent passages come first, and then those of its own documents."""
     shard, automaton, ready = None, None, False
     for batch in batches:
         out = []
-        for now, own, doc_id, key, start, passage in zip(*(c.to_pylist() for c in batch.columns)):
+        for now, own, doc_id, key, start, passage, windows in zip(*(c.to_pylist() for c in batch.columns)):
             if now != shard:
                 shard, automaton, ready = now, _Automaton(), False
             if not own:
-                automaton.add(passage, doc_id)
+                automaton.add(passage, windows, doc_id)
                 continue
             if not ready:
                 automaton.found.make_automaton()
@@ -170,14 +176,18 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     least = [F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")]
     anchors = hash_filter(_anchors(known, originals).groupBy("h").agg(*least).where("lo < hi"), "h", FILTER_BITS)
-    seen = _windows(known, originals, anchors).groupBy("h", _sharded("doc_id", shards)).agg(*least)
-    firsts = seen.groupBy("h").agg(F.min("lo").alias("source"), F.max("hi").alias("end")).where("source < end")
-    sources = seen.join(firsts, "h").where("hi > source").select("shard", F.col("source").alias("doc_id")).distinct()
+    first = F.min("doc_id").alias("lo"), F.min_by("place", "doc_id").alias("place"), F.max("doc_id").alias("hi")
+    seen = _windows(known, originals, anchors).groupBy("h", _sharded("doc_id", shards)).agg(*first)
+    firsts = seen.groupBy("h").agg(F.min("lo").alias("source"), F.min_by("place", "lo").alias("at"), F.max("hi").alias("end")).where("source < end")
+    again = seen.join(firsts, "h").where("hi > source")
+    wanted = again.groupBy("shard", F.col("source").alias("doc_id")).agg(F.collect_list("at").alias("windows"))
 
     passages = _passages(known, originals, anchors)
-    sent = passages.join(sources, "doc_id").select("shard", F.lit(False).alias("own"), "doc_id", "key", "start", "passage")
-    own = passages.select(_sharded("doc_id", shards), F.lit(True).alias("own"), "doc_id", "key", "start", "passage")
-    dealt = sent.unionByName(own).repartition("shard").sortWithinPartitions("shard", "own", "doc_id")
+    inside = F.transform(F.filter("windows", lambda w: (w >= F.col("start")) & (w < F.col("stop"))), lambda w: w - F.col("start"))
+    sent = passages.join(wanted, "doc_id").withColumn("windows", inside).where(F.size("windows") > 0).withColumn("own", F.lit(False))
+    own = passages.select("*", _sharded("doc_id", shards), F.lit(True).alias("own"), F.lit(None).cast("array<bigint>").alias("windows"))
+    columns = ["shard", "own", "doc_id", "key", "start", "passage", "windows"]
+    dealt = sent.select(columns).unionByName(own.select(columns)).repartition("shard").sortWithinPartitions("shard", "own")
     found = dealt.mapInArrow(_search, "doc_id bigint, key bigint, first bigint, last bigint")
     return found.unionByName(copies.select("doc_id", "key", F.lit(0).cast("bigint").alias("first"), F.lit(None).cast("bigint").alias("last")))
 
