@@ -53,10 +53,11 @@ def _holding(batches: Iterator[pa.RecordBatch], rows: np.ndarray, inside: bool =
 
 
 def _slices(batches: Iterator[pa.RecordBatch], originals: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray]]:
-    """The words of the rows in ``originals``, each window's anchor and whether the window lies in one text."""
+    """The words of the rows in ``originals``, the hash of each window's anchor and whether the window lies in one text."""
     for batch in _holding(batches, originals):
         for first, words in split_words(batch["text"]):
-            yield batch.slice(first), words, least_of(words.runs(ANCHOR), WINDOW - ANCHOR + 1), words.whole(WINDOW)
+            anchors = words.runs(ANCHOR) >> np.uint64(32)  # short hashes do for a filter, and half of each is less to shuffle
+            yield batch.slice(first), words, least_of(anchors, WINDOW - ANCHOR + 1), words.whole(WINDOW)
 
 
 def _hashes(hashes: np.ndarray, at: np.ndarray, batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
@@ -178,9 +179,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     anchors = hash_filter(_anchors(known, originals).groupBy("h").agg(*least).where("lo < hi"), "h", FILTER_BITS)
     first = F.min("doc_id").alias("lo"), F.min_by("place", "doc_id").alias("place"), F.max("doc_id").alias("hi")
     seen = _windows(known, originals, anchors).groupBy("h", _sharded("doc_id", shards)).agg(*first)
-    firsts = seen.groupBy("h").agg(F.min("lo").alias("source"), F.min_by("place", "lo").alias("at"), F.max("hi").alias("end")).where("source < end")
-    again = seen.join(firsts, "h").where("hi > source")
-    wanted = again.groupBy("shard", F.col("source").alias("doc_id")).agg(F.collect_list("at").alias("windows"))
+    held = F.collect_list(F.struct("shard", "hi")).alias("held")  # one for each shard at most
+    firsts = seen.repartition("h").groupBy("h").agg(F.min("lo").alias("doc_id"), F.min_by("place", "lo").alias("at"), held)
+    again = firsts.select("doc_id", "at", F.explode(F.filter("held", lambda x: x["hi"] > F.col("doc_id"))["shard"]).alias("shard"))
+    wanted = again.groupBy("shard", "doc_id").agg(F.collect_list("at").alias("windows"))
 
     passages = _passages(known, originals, anchors)
     inside = F.transform(F.filter("windows", lambda w: (w >= F.col("start")) & (w < F.col("stop"))), lambda w: w - F.col("start"))
