@@ -28,6 +28,7 @@ from farelane.session import checkpoint_root, new_work_dir
 from farelane.sources.messages import CSV_TOPIC, TRIP_FIELD_NAMES, decode_trip_messages
 from farelane.sources.sinks import point_to, pointed_to
 from farelane.sources.tables import read_table, stream_table, table_version
+from farelane.streaming.offsets import first_arrivals
 from farelane.streaming.runner import StreamPaths, drain_append, read_append
 
 LABEL = "total_amount"
@@ -451,6 +452,6 @@ def fare_stream_scoring(spark: SparkSession, root: str, folder: str | None = Non
     model = serving_model(spark, root)
     paths = StreamPaths.under(folder or new_work_dir(spark, "fare_scoring"))
     feed = stream_table(spark, root, "trip_feed").where(F.col("topic") == CSV_TOPIC)
-    trips, _ = decode_trip_messages(feed.dropDuplicates(["topic", "partition", "offset"]))
+    trips, _ = decode_trip_messages(first_arrivals(feed))
     drain_append(score_trips(model, trips), paths)
     return read_append(spark, paths)

@@ -274,17 +274,14 @@ def payer_payments(messages: DataFrame) -> DataFrame:
     )
 
 
-def velocity_alerts(
-    stream: DataFrame, messages: DataFrame, folder: str, n: int = 5, slide: str = "1 minute"
-) -> DataFrame:
+def velocity_alerts(stream: DataFrame, folder: str, n: int = 5, slide: str = "1 minute") -> DataFrame:
     """Payers with more than ``n`` payments within ten minutes, per window; resumable from ``folder``.
 
-    ``messages`` is the stream's input as a table. A message that a producer sent
-    again counts once. Payments are counted per window before they are shuffled,
+    A message that a producer sent again counts once. Payments are counted per window before they are shuffled,
     so a busy payer costs no more than a quiet one.
     """
     found = windows_from_stream(
-        messages.sparkSession, payer_payments(stream), payer_payments(messages), StreamPaths.under(folder),
+        stream.sparkSession, payer_payments(stream), StreamPaths.under(folder),
         ["payer_id"], "event_ts", "amount", VELOCITY_WINDOW, "sliding", VELOCITY_WINDOW, slide,
         copies=["payer_id", "value"], having=F.col("ticks") > n,
     )
@@ -296,8 +293,7 @@ def payment_velocity_alerts(
 ) -> DataFrame:
     """Streaming alerts on payers who pay unusually often within ten minutes."""
     return velocity_alerts(
-        stream_table(spark, root, "payer_payments", max_files), read_table(spark, root, "payer_payments"),
-        folder or new_work_dir(spark, "payment_velocity"), n, slide,
+        stream_table(spark, root, "payer_payments", max_files), folder or new_work_dir(spark, "payment_velocity"), n, slide
     )
 
 

@@ -20,10 +20,8 @@ from farelane.sources.tables import read_table, stream_table
 from farelane.streaming.runner import (
     StreamPaths,
     drain_append,
-    drain_batches,
+    drain_updates,
     read_append,
-    read_complete,
-    read_updates,
 )
 
 CLEAN_POSTS_TOPIC = "clean-posts"
@@ -215,8 +213,7 @@ def _distinct_text_table(
     """
     paths = StreamPaths.under(folder or new_work_dir(spark, job))
     counts = distinct_texts_per_window(with_window(_ko_post_stream(spark, root), WINDOW, slide))
-    drain_batches(counts, paths, "update")
-    return read_updates(spark, paths, ["w_start", "text"]).select("w_start", "w_end", "text", "copies")
+    return drain_updates(counts, paths, ["w_start", "text"]).select("w_start", "w_end", "text", "copies")
 
 
 def window_distinct_posts(
@@ -352,18 +349,18 @@ def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5, folder
     return cumulative_top_words(window_word_counts(distinct).checkpoint(), distinct, k)
 
 
-def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+def stream_word_count(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """All-time counts of single-space tokens over the post stream.
 
-    Complete mode restates the whole count table on every trigger; the
-    aggregation state lives in the checkpoint, so a restart does not count a
+    A trigger writes only the words it changed, and the whole table can be read
+    after each. The counts live in the checkpoint, so a restart does not count a
     message twice.
     """
-    return word_counts_restated(stream_table(spark, root, "posts"), new_work_dir(spark, "stream_word_count"))
+    return word_counts_restated(stream_table(spark, root, "posts"), folder or new_work_dir(spark, "stream_word_count"))
 
 
 def word_counts_restated(messages: DataFrame, folder: str) -> DataFrame:
-    """Drain a post-message stream into all-time token counts (complete mode), resumable from ``folder``."""
+    """Drain a post-message stream into all-time token counts (kept as updates), resumable from ``folder``."""
     spark = messages.sparkSession
     paths = StreamPaths.under(folder)
     posts = posts_of(messages)
@@ -372,8 +369,7 @@ def word_counts_restated(messages: DataFrame, folder: str) -> DataFrame:
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    drain_batches(counts, paths, "complete")
-    return read_complete(spark, paths).select("word", "count")
+    return drain_updates(counts, paths, ["word"]).select("word", "count")
 
 
 # ------------------------------------------------------------- oracle SQL

@@ -2,7 +2,7 @@
 
 The window jobs use :mod:`farelane.streaming.windows` (each window emitted
 once in append mode; windows still open when a bounded replay ends are
-closed from their rows) and the keyed totals :mod:`farelane.streaming.state`.
+read from the stream's state) and the keyed totals :mod:`farelane.streaming.state`.
 """
 
 from __future__ import annotations
@@ -51,7 +51,6 @@ def price_windows(
     return windows_from_stream(
         spark,
         stream_table(spark, root, "price_ticks"),
-        read_table(spark, root, "price_ticks"),
         StreamPaths.under(folder),
         kind,
         size,
@@ -62,7 +61,6 @@ def price_windows(
 def windows_from_stream(
     spark: SparkSession,
     stream: DataFrame,
-    ticks: DataFrame,
     paths: StreamPaths,
     kind: str = "tumbling",
     size: str = "5 seconds",
@@ -70,8 +68,7 @@ def windows_from_stream(
 ) -> DataFrame:
     """Price windows of a tick stream with a 3 s watermark, resumable from ``paths``."""
     return windows.windows_from_stream(
-        spark, valid_ticks(stream), valid_ticks(ticks), paths, ["name"], "ts", "price", DELAY,
-        kind, size, slide,
+        spark, valid_ticks(stream), paths, ["name"], "ts", "price", DELAY, kind, size, slide
     )
 
 

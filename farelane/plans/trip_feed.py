@@ -10,23 +10,12 @@ from farelane.session import new_work_dir
 from farelane.sources.messages import ARRAY_TOPIC, TRIP_FIELD_NAMES, decode_trip_messages, encode_trip_messages
 from farelane.sources.sinks import write_batch
 from farelane.sources.tables import read_table, stream_table
-from farelane.streaming.runner import StreamPaths, drain_append, drain_batches, read_append, read_updates
+from farelane.streaming.offsets import first_arrivals
+from farelane.streaming.runner import StreamPaths, drain_append, drain_batches, drain_updates, read_append
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
-def unique_messages(messages: DataFrame, delay: str | None = None) -> DataFrame:
-    """Drop envelopes landed more than once (same topic, partition and offset).
-
-    Without ``delay`` every key seen is remembered in the stream's state (use
-    the RocksDB state store for large logs). With ``delay`` the state only
-    spans that much append time, bounding it when copies land close together.
-    """
-    if delay is None:
-        return messages.dropDuplicates(MESSAGE_KEY)
-    return messages.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
-
-
 def ingest_batches(trips_path: str, quarantine_path: str):
     """foreachBatch handler writing decoded trips and quarantined envelopes.
 
@@ -44,30 +33,27 @@ def ingest_batches(trips_path: str, quarantine_path: str):
     return handle
 
 
-def ingest_trip_messages(messages: DataFrame, folder: str, dedup_delay: str | None = None) -> DataFrame:
+def ingest_trip_messages(messages: DataFrame, folder: str) -> DataFrame:
     """Drain a trip-message stream into ``folder``/trips and ``folder``/quarantine.
 
     Started again on the same folder, the job resumes from its checkpoint:
-    source progress and the de-duplication state are restored and a replayed
+    source progress and the offsets seen are restored and a replayed
     batch replaces its earlier output.
     """
     spark = messages.sparkSession
     paths = StreamPaths.under(folder)
-    stream = unique_messages(messages, dedup_delay)
-    drain_batches(stream, paths, "append", ingest_batches(f"{folder}/trips", f"{folder}/quarantine"))
+    drain_batches(first_arrivals(messages), paths, "append", ingest_batches(f"{folder}/trips", f"{folder}/quarantine"))
     return spark.read.parquet(f"{folder}/trips").select(*MESSAGE_KEY, *TRIP_FIELD_NAMES)
 
 
-def trip_feed_ingest(spark: SparkSession, root: str, dedup_delay: str | None = None) -> DataFrame:
-    """Decode both trip topics into a trip table, quarantining bad messages."""
-    return ingest_trip_messages(
-        stream_table(spark, root, "trip_feed"), new_work_dir(spark, "trip_feed_ingest"), dedup_delay
-    )
+def trip_feed_ingest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Decode both trip topics into a trip table, quarantining bad messages; goes on from an earlier run's ``folder``."""
+    return ingest_trip_messages(stream_table(spark, root, "trip_feed"), folder or new_work_dir(spark, "trip_feed_ingest"))
 
 
 def _array_trips(spark: SparkSession, root: str) -> DataFrame:
     feed = stream_table(spark, root, "trip_feed").where(F.col("topic") == ARRAY_TOPIC)
-    good, _ = decode_trip_messages(unique_messages(feed))
+    good, _ = decode_trip_messages(first_arrivals(feed))
     return good
 
 
@@ -105,13 +91,12 @@ def zone_revenue_updates(trips: DataFrame, folder: str) -> DataFrame:
     totals = trips.groupBy("PULocationID").agg(
         F.sum("total_amount").alias("revenue"), F.count(F.lit(1)).alias("trips")
     )
-    drain_batches(totals, paths, "update")
-    return read_updates(trips.sparkSession, paths, ["PULocationID"]).select("PULocationID", "revenue", "trips")
+    return drain_updates(totals, paths, ["PULocationID"]).select("PULocationID", "revenue", "trips")
 
 
-def stream_zone_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_zone_revenue(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Running revenue and trip count per pickup location, emitted as updates."""
-    return zone_revenue_updates(stream_table(spark, root, "trips"), new_work_dir(spark, "stream_zone_revenue"))
+    return zone_revenue_updates(stream_table(spark, root, "trips"), folder or new_work_dir(spark, "stream_zone_revenue"))
 
 
 def first_seen_codes(trips: DataFrame, folder: str) -> DataFrame:
@@ -121,9 +106,9 @@ def first_seen_codes(trips: DataFrame, folder: str) -> DataFrame:
     return read_append(trips.sparkSession, paths)
 
 
-def stream_distinct_trip_codes(spark: SparkSession, root: str) -> DataFrame:
+def stream_distinct_trip_codes(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Each (VendorID, payment_type) pair once, the first time it appears."""
-    return first_seen_codes(stream_table(spark, root, "trips"), new_work_dir(spark, "stream_distinct_trip_codes"))
+    return first_seen_codes(stream_table(spark, root, "trips"), folder or new_work_dir(spark, "stream_distinct_trip_codes"))
 
 
 def trip_message_encoding(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:

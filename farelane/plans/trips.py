@@ -15,7 +15,7 @@ from farelane.operators.relational import (
 from farelane.session import new_work_dir
 from farelane.sources.files import stream_trip_csv
 from farelane.sources.tables import read_table
-from farelane.streaming.runner import StreamPaths, drain_batches, read_updates
+from farelane.streaming.runner import StreamPaths, drain_updates
 
 TRIP_COLUMNS = [
     "VendorID",
@@ -385,8 +385,7 @@ def csv_stream_monthly_counts(spark: SparkSession, source: str, folder: str, max
         .groupBy(F.date_trunc("month", "tpep_pickup_datetime").alias("month"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    drain_batches(counts, paths, "update")
-    return read_updates(spark, paths, ["month"]).select("month", "trips")
+    return drain_updates(counts, paths, ["month"]).select("month", "trips")
 
 
 

@@ -6,9 +6,8 @@ continues where it left off and writes nothing twice:
 
 * ``append`` output goes to a Parquet file sink, whose commit log makes it
   exactly-once;
-* ``update`` and ``complete`` output goes through ``foreachBatch`` into one
-  folder per batch id, overwritten when a batch is replayed; readers take the
-  latest version of every key (update) or the last batch (complete).
+* ``update`` output goes through ``foreachBatch`` into an update log, which
+  keeps one row per key and replaces what a replayed batch wrote before.
 """
 
 from __future__ import annotations
@@ -18,9 +17,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from farelane.sources.sinks import latest_per_key, write_batch
+from farelane.sources.sinks import write_batch
+from farelane.streaming.update_log import UpdateLog
 
 
 @dataclass(frozen=True)
@@ -78,18 +79,20 @@ def drain_batches(
     )
 
 
-def last_watermark(spark: SparkSession, paths: StreamPaths) -> int | None:
-    """The watermark (epoch milliseconds) of the stream's last batch, as its checkpoint records it.
+def drain_updates(stream: DataFrame, paths: StreamPaths, keys: Sequence[str]) -> DataFrame:
+    """Process all available input in update mode into a table with one row per key, and return that table."""
+    log = UpdateLog(stream.sparkSession, paths.output, keys)
+    drain_batches(stream, paths, "update", log.write)
+    return log.current()
 
-    It does not depend on this run having processed anything, so a job started
-    again without new input knows which windows it has already written.
-    """
-    key = "batchWatermarkMs"
-    marks = spark.read.text(f"{paths.checkpoint}/offsets").select(F.get_json_object("value", f"$.{key}").cast("long").alias("ms"))
-    return marks.agg(F.max("ms")).first()[0] or None
+
+def window_state(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The windows that a stream still holds open, as its checkpoint records them."""
+    operators = spark.read.format("state-metadata").load(paths.checkpoint).where("operatorName ilike '%statestoresave%'")
+    return spark.read.format("statestore").option("operatorId", operators.first().operatorId).load(paths.checkpoint)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_parquet_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A Parquet folder, or an empty table of ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -100,15 +103,3 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
 def read_append(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Everything an append-mode stream has written so far."""
     return spark.read.parquet(paths.output)
-
-
-def read_updates(spark: SparkSession, paths: StreamPaths, keys: Sequence[str]) -> DataFrame:
-    """The current table behind an update-mode stream: latest row per key."""
-    return latest_per_key(spark.read.parquet(paths.output), keys)
-
-
-def read_complete(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The table restated by the last batch of a complete-mode stream."""
-    log = spark.read.parquet(paths.output)
-    last = log.agg(F.max("batch_id").alias("_last"))
-    return log.join(F.broadcast(last), F.col("batch_id") == F.col("_last")).drop("_last", "batch_id")

@@ -3,10 +3,8 @@
 Windowed aggregations run in append mode: a window is written once, after
 the watermark passes its end, and its state is then dropped. A bounded
 replay never moves the watermark past its last events, so when the
-available input ends :func:`close_open_windows` computes the windows still
-open from the rows that can belong to them (a tail of the input for
-tumbling and sliding windows; the rows after each key's last emitted
-session for session windows).
+available input ends :func:`open_windows` reads the windows still open from
+the stream's state; the input is read once.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.streaming.runner import StreamPaths, drain_append, last_watermark, read_parquet_or_empty
+from farelane.streaming.runner import StreamPaths, drain_append, read_parquet_or_empty, window_state
 
 
 def window_spec(kind: str, ts: str, size: str, slide: str | None = None) -> Column:
@@ -39,51 +37,22 @@ def window_sums(rows: DataFrame, keys: Sequence[str], value: str, window: Column
     )
 
 
-def close_open_windows(
-    rows: DataFrame,
-    emitted: DataFrame,
-    keys: Sequence[str],
-    ts: str,
-    value: str,
-    kind: str,
-    size: str,
-    slide: str | None,
-    watermark_ms: int | None,
-) -> DataFrame:
-    """Windows left open at the final watermark, computed from their rows only.
+def open_windows(spark: SparkSession, paths: StreamPaths, keys: Sequence[str], kind: str) -> DataFrame:
+    """The sums of the windows that :func:`window_sums` left open in the stream's state.
 
-    Tumbling and sliding windows ending after the watermark hold only rows
-    later than ``watermark - size``, a filter the scan can apply. An open
-    session of a key holds only rows later than the end of that key's last
-    emitted session.
+    The state is only read: a job that goes on from the checkpoint adds to it and
+    writes these windows itself.
     """
-    wm = F.timestamp_millis(F.lit(watermark_ms)) if watermark_ms else F.lit("0001-01-01T00:00:00Z").cast("timestamp")
-    spec = window_spec(kind, ts, size, slide)
-    if kind in ("tumbling", "sliding"):
-        tail = rows.where(F.col(ts) > wm - F.expr(f"INTERVAL {size}"))
-        return window_sums(tail, keys, value, spec).where(F.col("w_end") > wm)
-    last_end = emitted.groupBy(*keys).agg(F.max("w_end").alias("_last_end"))
-    rest = rows.join(last_end, list(keys), "left").where(
-        F.col("_last_end").isNull() | (F.col(ts) > F.col("_last_end"))
-    )
-    # A filter on the session's end would be pushed below the aggregation and
-    # applied to single rows, cutting off a session's early rows; filtering on
-    # the aggregated last event time keeps it above the aggregation.
-    sessions = rest.drop("_last_end").groupBy(*keys, spec.alias("w")).agg(
-        F.sum(F.col(value).cast("double")).alias("total"),
-        F.count(F.lit(1)).alias("ticks"),
-        F.max(ts).alias("_last"),
-    )
-    still_open = sessions.where(F.col("_last") + F.expr(f"INTERVAL {size}") > wm)
-    return still_open.select(
-        *keys, F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), "total", "ticks"
+    window = F.col("value.session_window" if kind == "session" else "key.window")
+    return window_state(spark, paths).select(
+        *[F.col(f"key.{k}").alias(k) for k in keys], window["start"].alias("w_start"), window["end"].alias("w_end"),
+        F.col("value.sum").alias("total"), F.col("value.count").alias("ticks"),
     )
 
 
 def windows_from_stream(
     spark: SparkSession,
     stream: DataFrame,
-    rows: DataFrame,
     paths: StreamPaths,
     keys: Sequence[str],
     ts: str,
@@ -97,27 +66,20 @@ def windows_from_stream(
 ) -> DataFrame:
     """Every window of a run: those the stream emitted plus those still open at its end.
 
-    ``rows`` is the same input as a table, read only to close the open
-    windows. Started again on the same ``paths``, the stream resumes from
-    its checkpoint (source position, watermark and window state).
+    Started again on the same ``paths``, the stream resumes from its checkpoint
+    (source position, watermark and window state).
 
     Rows equal in ``copies`` and time count once; they are remembered only until
     the watermark passes them. Windows that fail ``having`` are never written.
     """
-    if having is not None and kind == "session":
-        raise ValueError("sessions are closed by those written before, so all of them must be")
     watermarked = stream.withWatermark(ts, delay)
     if copies:
-        watermarked, rows = watermarked.dropDuplicates([*copies, ts]), rows.dropDuplicates([*copies, ts])
+        watermarked = watermarked.dropDuplicates([*copies, ts])
     having = F.lit(True) if having is None else having
     if kind == "session":  # sessions merge before the shuffle, so a busy key sends few rows
         spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", True)
     drain_append(window_sums(watermarked, keys, value, window_spec(kind, ts, size, slide)).where(having), paths)
-    types = {f.name: f.dataType.simpleString() for f in rows.schema.fields}
-    schema = ", ".join(
-        [f"{k} {types[k]}" for k in keys] + ["w_start timestamp", "w_end timestamp", "total double", "ticks bigint"]
-    )
-    emitted = read_parquet_or_empty(spark, paths.output, schema)
-    still_open = close_open_windows(rows, emitted, keys, ts, value, kind, size, slide, last_watermark(spark, paths))
     columns = [*keys, "w_start", "w_end", "total", "ticks"]
-    return emitted.select(*columns).unionByName(still_open.where(having).select(*columns))
+    still_open = open_windows(spark, paths, keys, kind).where(having).select(columns)
+    emitted = read_parquet_or_empty(spark, paths.output, still_open.schema)
+    return emitted.select(columns).unionByName(still_open)

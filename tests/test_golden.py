@@ -69,7 +69,7 @@ def test_streamed_windows_close_the_last_ones(spark, tmp_path):
     source = str(tmp_path / "source")
     ticks.coalesce(1).write.parquet(source)
     stream = spark.readStream.schema(ticks.schema).parquet(source)
-    out = PR.windows_from_stream(spark, stream, spark.read.parquet(source), StreamPaths.under(str(tmp_path / "job")))
+    out = PR.windows_from_stream(spark, stream, StreamPaths.under(str(tmp_path / "job")))
     assert _as_seconds(out.collect()) == TUMBLING
 
 
@@ -191,7 +191,7 @@ def test_streamed_windows_equal_batch_windows(spark, tmp_path, kind, size, slide
     ticks.coalesce(1).write.parquet(source)
     stream = spark.readStream.schema(ticks.schema).parquet(source)
     out = PR.windows_from_stream(
-        spark, stream, spark.read.parquet(source), StreamPaths.under(str(tmp_path / "job")), kind, size, slide
+        spark, stream, StreamPaths.under(str(tmp_path / "job")), kind, size, slide
     )
     batch = PR.window_sums(ticks, PR.window_spec(kind, size, slide))
     key = lambda r: (r.name, r.w_start, r.w_end, r.ticks, round(r.total, 3))
