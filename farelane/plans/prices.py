@@ -14,11 +14,11 @@ from farelane.operators.running import minute_chunk, running_sum, running_sum_wi
 from farelane.session import new_work_dir
 from farelane.sources.tables import read_table, stream_table
 from farelane.streaming import state, windows
-from farelane.streaming.runner import StreamPaths, drain_append, read_append
+from farelane.streaming.runner import StreamPaths
 
 DELAY = "3 seconds"
 DELAY_SECONDS = 3
-#: Files that a keyed-state job takes in at once, which bounds the rows of one name held together.
+#: Files that a job with running totals takes in at once.
 FILES_PER_TRIGGER = 8
 WINDOW_COLUMNS = ["name", "w_start", "w_end", "total", "ticks"]
 
@@ -108,25 +108,22 @@ def expiring_running_totals(spark: SparkSession, root: str, ttl_seconds: float =
 def stream_running_price_totals(
     spark: SparkSession, root: str, folder: str | None = None, max_files: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Per-name running totals carried across triggers and restarts in keyed state."""
+    """Per-name running totals carried across triggers and restarts."""
     paths = StreamPaths.under(folder or new_work_dir(spark, "stream_running_totals"))
     ticks = valid_ticks(stream_table(spark, root, "price_ticks", max_files))
-    drain_append(state.running_totals(ticks, "name", "ts", "price"), paths)
-    return read_append(spark, paths).select("name", "ts", "price", "running_total")
+    return state.running_totals(ticks, paths, "name", "ts", "price")
 
 
 def stream_expiring_running_totals(
     spark: SparkSession, root: str, ttl_seconds: float = 1.0, folder: str | None = None, max_files: int = FILES_PER_TRIGGER
 ) -> DataFrame:
-    """Keyed streaming totals whose per-name state expires after ``ttl_seconds`` of event time.
+    """Streaming totals per name that start again after ``ttl_seconds`` of event time without a tick.
 
     Ticks up to 3 s late are added in their place in time, whichever trigger brings them.
     """
     paths = StreamPaths.under(folder or new_work_dir(spark, "stream_expiring_totals"))
-    ticks = valid_ticks(stream_table(spark, root, "price_ticks", max_files)).withWatermark("ts", DELAY)
-    columns = ("name", "ts", "price", ttl_seconds)
-    drain_append(state.expiring_running_totals(ticks, *columns), paths)
-    return read_append(spark, paths).unionByName(state.held_back_totals(ticks, paths.checkpoint, *columns))
+    ticks = valid_ticks(stream_table(spark, root, "price_ticks", max_files))
+    return state.expiring_running_totals(ticks, paths, "name", "ts", "price", ttl_seconds, DELAY_SECONDS)
 
 
 # ------------------------------------------------------------- oracle SQL

@@ -1,123 +1,108 @@
-"""Keyed streaming state: running totals per key, optionally expiring.
-
-Each trigger hands every key's new rows to a small pandas function together
-with the key's state. Rows of one trigger are added in (time, value) order;
-the expiring form keeps that order across triggers as well. The
-state is saved in the checkpoint, so totals carry across triggers and
-restarts. Bound each trigger with the source's ``maxFilesPerTrigger`` /
-``maxOffsetsPerTrigger`` so that one busy key's rows per trigger stay bounded.
+"""Running totals per key over a stream, carried from trigger to trigger.
+
+Each trigger sums its rows by key and minute of event time, all of them at once, and
+then carries one small row per minute along the key's order. What a key brings along
+from earlier triggers is one row more, which stands before the others. So no task
+needs all the rows of a busy key, however many come at a time.
+
+The totals of all keys are kept in an update log beside the output. A trigger that
+runs again after a crash finds them as they were, and replaces what it wrote.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterator
-from operator import itemgetter
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-def _output(pdf: pd.DataFrame, key: str, ts: str, value: str, out: str, totals) -> pd.DataFrame:
-    return pd.DataFrame({key: pdf[key], ts: pdf[ts], value: pdf[value], out: totals})
-
-
-def running_totals(stream: DataFrame, key: str, ts: str, value: str, out: str = "running_total") -> DataFrame:
-    """For every incoming row, its key's new running total of ``value``."""
-    schema = stream.select(key, ts, value).schema.simpleString()[len("struct<"):-1].replace(":", " ")
-
-    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total = state.get[0] if state.exists else 0.0
-        pdf = pd.concat(list(batches), ignore_index=True).sort_values([ts, value], kind="stable")
-        sums = total + pdf[value].astype("float64").cumsum()
-        state.update((float(sums.iloc[-1]),))
-        yield _output(pdf, key, ts, value, out, sums.to_numpy())
-
-    return stream.select(key, ts, value).groupBy(key).applyInPandasWithState(
-        step, f"{schema}, {out} double", "total double", "append", GroupStateTimeout.NoTimeout
-    )
+from pyspark.sql.types import DoubleType, StructField, StructType
+
+from farelane.operators.running import minute_chunk, running_sum, running_sum_with_reset
+from farelane.sources.sinks import write_batch
+from farelane.streaming.runner import StreamPaths, drain_batches, read_parquet_or_empty
+from farelane.streaming.update_log import UpdateLog
+
+_OLDEST = -(1 << 62)
+
+
+class _Totals:
+    """The running totals of one job: rows of (key, ts, value) and where they are kept."""
+
+    def __init__(self, stream: DataFrame, paths: StreamPaths, key: str, ts: str, value: str, out: str):
+        self.spark, self.paths, self.names, self.out = stream.sparkSession, paths, (key, ts, value), out
+        fields = [stream.schema[c] for c in self.names]
+        self.rows = StructType([StructField(f.name, f.dataType) for f in fields])
+        self.carried = StructType([self.rows[key], self.rows[ts], StructField(out, DoubleType())])
+        self.log = UpdateLog(self.spark, f"{paths.output}/carried", [key])
+
+    def written(self) -> DataFrame:
+        return read_parquet_or_empty(self.spark, f"{self.paths.output}/rows", StructType([*self.rows, self.carried[self.out]])).select(*self.names, self.out)
+
+    def following(self, rows: DataFrame, carried: DataFrame, gap_seconds: float | None) -> DataFrame:
+        """``rows`` with their totals, which go on from the ``carried`` ones."""
+        key, ts, value = self.names
+        new = rows.select(*self.names, F.col(value).cast("double").alias("_v"), F.lit(1).alias("_new"))
+        old = carried.select(key, ts, F.col(self.out).alias("_v"), F.lit(0).alias("_new"))
+        both = new.unionByName(old, allowMissingColumns=True)
+        if gap_seconds is None:  # late rows count as well, so the carried total goes first whatever its time
+            chunk = F.when(F.col("_new") == 0, _OLDEST).otherwise(minute_chunk(ts))
+            summed = running_sum(both, [key], ["_new", ts, "_v"], "_v", self.out, chunk)
+        else:
+            summed = running_sum_with_reset(both, [key], [ts, "_new", "_v"], ts, "_v", gap_seconds, self.out, minute_chunk(ts))
+        return summed.where("_new = 1").select(*self.names, self.out)
 
+    def write(self, rows: DataFrame, batch_id: int, gap_seconds: float | None = None) -> None:
+        write_batch(self.following(rows, self.log.before(batch_id, self.carried), gap_seconds), f"{self.paths.output}/rows", batch_id)
+        key, ts, value = self.names
+        done = self.spark.read.parquet(f"{self.paths.output}/rows/batch_id={batch_id}")
+        # Of rows with equal time and value, the last one's total is furthest in the value's direction.
+        last = F.struct(ts, value, F.signum(value) * F.col(self.out))
+        self.log.write(done.groupBy(key).agg(F.max(ts).alias(ts), F.max_by(self.out, last).alias(self.out)), batch_id)
 
-#: What the expiring form remembers of a key: the total and time of its last row
-#: put out, and the rows, in order, that an earlier one may still overtake.
-_SPELL_STATE = "total double, last_us long, held_us array<long>, held array<double>"
 
+def running_totals(stream: DataFrame, paths: StreamPaths, key: str, ts: str, value: str, out: str = "running_total") -> DataFrame:
+    """Drain ``stream``; every row with its key's new running total of ``value``.
 
-def _spell_totals(total: float, last_us: int | None, rows: list[tuple[int, float]], ttl_us: int) -> list[tuple[int, float, float]]:
-    """(time, value, running total) of ordered ``rows`` that follow on from ``total``."""
-    out = []
-    for us, value in rows:
-        total = value if last_us is None or us - last_us > ttl_us else total + value
-        last_us = us
-        out.append((us, value, total))
-    return out
+    Rows of one trigger are added in (time, value) order, after all earlier triggers.
+    """
+    totals = _Totals(stream, paths, key, ts, value, out)
+    drain_batches(stream.select(key, ts, value), paths, "append", totals.write)
+    return totals.written()
 
 
-def _typed(totals: DataFrame, stream: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
-    return totals.select(key, F.timestamp_micros("us").alias(ts), F.col("value").cast(stream.schema[value].dataType).alias(value), F.col("total").alias(out))
+def _last_batch(spark: SparkSession, paths: StreamPaths) -> int:
+    """The number of the last batch that the stream finished, or -1."""
+    done = spark.read.text(f"{paths.checkpoint}/commits").select(F.col("_metadata.file_name").cast("bigint").alias("n"))
+    last = done.agg(F.max("n")).first()[0]
+    return -1 if last is None else last
 
 
 def expiring_running_totals(
-    stream: DataFrame, key: str, ts: str, value: str, ttl_seconds: float, out: str = "running_total"
-) -> DataFrame:
-    """Running totals that start again when a key was quiet for more than ``ttl_seconds`` of event time.
-
-    A row is held in the key's state until the watermark (declared on ``stream``)
-    passes it, so late rows take their place in time and the totals do not depend
-    on how the rows fell into triggers. :func:`held_back_totals` gives the rows
-    still held when the input ends. A key idle for longer than ``ttl_seconds``
-    has its state dropped.
-    """
-    ttl_us = int(round(ttl_seconds * 1_000_000))
-    rows = stream.select(key, ts, F.unix_micros(ts).alias("us"), F.col(value).cast("double").alias("value"))
-
-    def step(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        total, last_us, *held = state.get if state.exists else (0.0, None, [], [])
-        waiting = list(zip(*held))
-        if not state.hasTimedOut:
-            for pdf in batches:
-                waiting += zip(pdf["us"].tolist(), pdf["value"].tolist())
-        waiting.sort()
-        passed_ms = state.getCurrentWatermarkMs()
-        n = bisect_right(waiting, passed_ms * 1000, key=itemgetter(0))
-        done, waiting = _spell_totals(total, last_us, waiting[:n], ttl_us), waiting[n:]
-        if done:
-            last_us, _, total = done[-1]
-        if not waiting and last_us + ttl_us < passed_ms * 1000:
-            state.remove()
-        else:
-            state.update((total, last_us, [us for us, _ in waiting], [v for _, v in waiting]))
-            wake_us = waiting[0][0] if waiting else last_us + ttl_us
-            state.setTimeoutTimestamp(max(wake_us // 1000 + 1, passed_ms + 1))
-        if done:
-            yield pd.DataFrame(done, columns=["us", "value", "total"]).assign(**{key: group[0]})[[key, "us", "value", "total"]]
-
-    key_type = stream.schema[key].dataType.simpleString()
-    totals = rows.groupBy(key).applyInPandasWithState(
-        step, f"`{key}` {key_type}, us long, value double, total double", _SPELL_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    return _typed(totals, stream, key, ts, value, out)
-
-
-def held_back_totals(
-    stream: DataFrame, checkpoint: str, key: str, ts: str, value: str, ttl_seconds: float, out: str = "running_total"
+    stream: DataFrame, paths: StreamPaths, key: str, ts: str, value: str, ttl_seconds: float, delay_seconds: float, out: str = "running_total"
 ) -> DataFrame:
-    """The rows that :func:`expiring_running_totals` still holds in the state below ``checkpoint``, with their totals.
+    """Drain ``stream`` into running totals that start again when a key was quiet for over ``ttl_seconds`` of event time.
 
-    The state is only read: a job that goes on from the checkpoint puts these rows out itself.
+    A row waits until one that is ``delay_seconds`` younger has come, so rows up to
+    that late take their place in time and the totals do not depend on how the rows
+    fell into triggers; later ones are dropped. The rows still waiting when the input
+    ends are added to the result, and stay for a job that goes on from here.
     """
-    ttl_us = int(round(ttl_seconds * 1_000_000))
-    state = stream.sparkSession.read.format("statestore").load(checkpoint)
-    held = state.select(F.col(f"key.{key}").alias(key), "value.groupState.*").where(F.size("held_us") > 0)
-
-    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for name, total, last_us, stamps, values in pdf.itertuples(index=False):
-                last = None if pd.isna(last_us) else int(last_us)
-                done = _spell_totals(total, last, list(zip(stamps.tolist(), values.tolist())), ttl_us)
-                yield pd.DataFrame(done, columns=["us", "value", "total"]).assign(**{key: name})
-
-    key_type = stream.schema[key].dataType.simpleString()
-    return _typed(held.mapInPandas(finish, f"`{key}` {key_type}, us long, value double, total double"), stream, key, ts, value, out)
+    totals = _Totals(stream, paths, key, ts, value, out)
+    spark, waiting = totals.spark, f"{paths.output}/waiting"
+
+    def held(batch_id: int) -> DataFrame:
+        return read_parquet_or_empty(spark, f"{waiting}/batch_id={batch_id}", totals.rows)
+
+    def passed(rows: DataFrame):
+        latest = rows.agg((F.unix_micros(F.max(ts)) - int(delay_seconds * 1_000_000)).alias("us")).first().us
+        return F.lit(False) if latest is None else F.unix_micros(ts) <= latest
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        before = held(batch_id - 1)
+        rows = before.unionByName(batch.where(~passed(before))).persist()
+        done = passed(rows)
+        write_batch(rows.where(~done), waiting, batch_id)
+        totals.write(rows.where(done), batch_id, ttl_seconds)
+        rows.unpersist()
+
+    drain_batches(stream.select(key, ts, value), paths, "append", step)
+    last = _last_batch(spark, paths)
+    return totals.written().unionByName(totals.following(held(last), totals.log.before(last + 1, totals.carried), ttl_seconds))

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from farelane.sources.sinks import latest_per_key, write_batch
@@ -48,7 +48,7 @@ class UpdateLog:
         return f"{self.path}/since-{since}"
 
     def _versions(self, schema: StructType | None = None) -> DataFrame | None:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema.add("batch_id", "bigint"))
+        reader = self.spark.read if schema is None else self.spark.read.schema(StructType([*schema, StructField("batch_id", LongType())]))
         try:
             return reader.parquet(self._generation(self.since))
         except AnalysisException:
@@ -56,7 +56,7 @@ class UpdateLog:
 
     def before(self, batch_id: int, schema: StructType) -> DataFrame:
         """The table as it was before a batch; ``schema`` is that of its rows."""
-        versions = self._versions(StructType(list(schema.fields)))
+        versions = self._versions(schema)
         if versions is None:
             return self.spark.createDataFrame([], schema)
         return latest_per_key(versions.where(F.col("batch_id") < batch_id), self.keys).select(schema.names)
