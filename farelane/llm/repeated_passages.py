@@ -42,8 +42,8 @@ ANCHOR = 5
 #: Bytes of text in a shard of documents, on average. An automaton takes some 1 KB for each recurring word.
 SHARD_BYTES = 1 << 20
 
-#: Filters of 2^26 bits take 8 MB; more values than that only let more rows through.
-FILTER_BITS = 26
+#: Filters of 2^27 bits take 16 MB; more values than that only let more rows through.
+FILTER_BITS = 27
 
 
 def _holding(batches: Iterator[pa.RecordBatch], rows: np.ndarray, inside: bool = True) -> Iterator[pa.RecordBatch]:
@@ -178,9 +178,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     least = [F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")]
     anchors = hash_filter(_anchors(known, originals).groupBy("h").agg(*least).where("lo < hi"), "h", FILTER_BITS)
     first = F.min("doc_id").alias("lo"), F.min_by("place", "doc_id").alias("place"), F.max("doc_id").alias("hi")
-    seen = _windows(known, originals, anchors).groupBy("h", _sharded("doc_id", shards)).agg(*first)
+    # Dealt out once, by window: a passage that very many documents share is spread over as many tasks as it has windows.
+    seen = _windows(known, originals, anchors).repartition("h").groupBy("h", _sharded("doc_id", shards)).agg(*first)
     held = F.collect_list(F.struct("shard", "hi")).alias("held")  # one for each shard at most
-    firsts = seen.repartition("h").groupBy("h").agg(F.min("lo").alias("doc_id"), F.min_by("place", "lo").alias("at"), held)
+    firsts = seen.groupBy("h").agg(F.min("lo").alias("doc_id"), F.min_by("place", "lo").alias("at"), held)
     again = firsts.select("doc_id", "at", F.explode(F.filter("held", lambda x: x["hi"] > F.col("doc_id"))["shard"]).alias("shard"))
     wanted = again.groupBy("shard", "doc_id").agg(F.collect_list("at").alias("windows"))
 
