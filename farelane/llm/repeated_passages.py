@@ -80,7 +80,12 @@ def _anchors(docs: DataFrame, originals: np.ndarray) -> DataFrame:
 def _windows(docs: DataFrame, originals: np.ndarray, anchors: np.ndarray) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, words, least, whole in _slices(batches, originals):
-            yield _hashes(words.runs(WINDOW), np.flatnonzero(whole & may_hold(anchors, least)), batch, words)
+            hashes, at = words.runs(WINDOW), np.flatnonzero(whole & may_hold(anchors, least))
+            at = at[np.argsort(hashes[at], kind="stable")]
+            # A text that says the same over and over sends each of its windows once.
+            new = np.ones(len(at), bool)
+            new[1:] = (hashes[at[1:]] != hashes[at[:-1]]) | (words.text[at[1:]] != words.text[at[:-1]])
+            yield _hashes(hashes, at[new], batch, words)
 
     return docs.mapInArrow(scan, "h bigint, doc_id bigint, place bigint")
 
