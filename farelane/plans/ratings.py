@@ -4,12 +4,14 @@ with per-user, per-movie and chosen-user recommendations."""
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.relational import global_rank
 from farelane.plans.classifiers import hash_split
 from farelane.session import checkpoint_root
 from farelane.sources.tables import read_table, table_version
@@ -19,6 +21,21 @@ ALS_REG = 0.1
 ALS_RANK = 10
 ALS_SEED = 24
 
+# Id columns, and the columns of the ints by which the factorisation knows them.
+INT_COLS = {"userId": "user_int", "movieId": "movie_int"}
+
+
+@dataclass(frozen=True)
+class RatingModel:
+    """A fitted factorisation, which takes ints only, and the way from ids to ints and back.
+
+    ``numbers`` has a table of ids and their ints for each column with ids
+    too large for an int; the ids of other columns are their own ints.
+    """
+
+    factors: ALSModel
+    numbers: dict[str, DataFrame]
+
 
 def split_ratings(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Repeatable 80/20 split of rating rows by a hash of each row."""
@@ -32,8 +49,8 @@ def rating_estimator(rank: int = ALS_RANK) -> ALS:
         rank=rank,
         maxIter=ALS_ITERATIONS,
         regParam=ALS_REG,
-        userCol="userId",
-        itemCol="movieId",
+        userCol=INT_COLS["userId"],
+        itemCol=INT_COLS["movieId"],
         ratingCol="rating",
         coldStartStrategy="drop",
         seed=ALS_SEED,
@@ -44,22 +61,51 @@ def _model_dir(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/models/ratings-als-{table_version(spark, root, 'ratings')}"
 
 
-def fitted_rating_model(spark: SparkSession, root: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+def columns_beyond_int(rows: DataFrame) -> list[str]:
+    """The id columns that hold a value too large or too small for an int."""
+    found = rows.agg(*[F.count_if(~F.col(c).between(-(1 << 31), (1 << 31) - 1)).alias(c) for c in INT_COLS]).first()
+    return [c for c in INT_COLS if found[c]]
+
+
+def with_ints(rows: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    """Rows with the int of each id column that they have; rows with an id that has no int drop out."""
+    for c in [c for c in INT_COLS if c in rows.columns]:
+        if c in numbers:
+            rows = rows.join(numbers[c], c)
+        else:
+            rows = rows.withColumn(INT_COLS[c], F.col(c).try_cast("int")).where(F.col(INT_COLS[c]).isNotNull())
+    return rows
+
+
+def with_ids(rows: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
+    """Rows of ints with the user and movie ids that these stand for."""
+    for c, n in INT_COLS.items():
+        rows = rows.join(numbers[c], n) if c in numbers else rows.withColumn(c, F.col(n).cast("long"))
+    return rows
+
+
+def fitted_rating_model(spark: SparkSession, root: str) -> tuple[RatingModel, DataFrame, DataFrame]:
     """The factorisation fitted on the training split, saved once and reused.
 
     Returns (model, train rows, test rows). The saved model lives below the
     checkpoint root, keyed by the input, so the recommendation queries share
-    one fit.
+    one fit. Ids too large for an int are numbered, and their numbers are
+    saved beside the model before it.
     """
     ratings = read_table(spark, root, "ratings").select("userId", "movieId", "rating", "timestamp")
     train, test = split_ratings(ratings)
     path = _model_dir(spark, root)
+    number_paths = {c: f"{path}-numbers/{c}" for c in columns_beyond_int(train)}
     try:
-        model = ALSModel.load(path)
+        factors = ALSModel.load(path)
+        numbers = {c: spark.read.parquet(p) for c, p in number_paths.items()}
     except Exception:
-        model = rating_estimator().fit(train)
-        model.write().overwrite().save(path)
-    return model, train, test
+        for c, p in number_paths.items():
+            global_rank(train.select(c).distinct(), [F.col(c)], INT_COLS[c]).write.mode("overwrite").parquet(p)
+        numbers = {c: spark.read.parquet(p) for c, p in number_paths.items()}
+        factors = rating_estimator().fit(with_ints(train, numbers))
+        factors.write().overwrite().save(path)
+    return RatingModel(factors, numbers), train, test
 
 
 def rmse(df: DataFrame) -> float:
@@ -67,13 +113,15 @@ def rmse(df: DataFrame) -> float:
     return RegressionEvaluator(metricName="rmse", labelCol="rating", predictionCol="prediction").evaluate(df)
 
 
-def _explode_recs(recs: DataFrame, owner: str, items_col: str, item: str) -> DataFrame:
-    return recs.select(owner, F.posexplode(items_col).alias("pos", "r")).select(
-        owner,
+def _ranked_recs(model: RatingModel, recs: DataFrame, owner: str, item: str) -> DataFrame:
+    """One row per owner and recommended item, with its rank and score."""
+    ranked = recs.select(INT_COLS[owner], F.posexplode("recommendations").alias("pos", "r")).select(
+        INT_COLS[owner],
         (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("r.rating").cast("double").alias("score"),
-        F.col(f"r.{item}").cast("long").alias(item),
+        F.col(f"r.{INT_COLS[item]}"),
     )
+    return with_ids(ranked, model.numbers).select(owner, "rank", "score", item)
 
 
 # ------------------------------------------------------------------- queries
@@ -113,7 +161,7 @@ def movie_rating_model(spark: SparkSession, root: str) -> DataFrame:
     The test RMSE is written next to the saved model as a one-row table.
     """
     model, _, test = fitted_rating_model(spark, root)
-    predictions = model.transform(test).select(
+    predictions = model.factors.transform(with_ints(test, model.numbers)).select(
         F.col("userId").cast("long"), F.col("movieId").cast("long"), "rating",
         F.col("prediction").cast("double"),
     )
@@ -126,17 +174,13 @@ def movie_rating_model(spark: SparkSession, root: str) -> DataFrame:
 def top_movies_per_user(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k best-scored training movies of every training user (rated movies included)."""
     model, _, _ = fitted_rating_model(spark, root)
-    return _explode_recs(model.recommendForAllUsers(k), "userId", "recommendations", "movieId").select(
-        F.col("userId").cast("long"), "rank", "score", "movieId"
-    )
+    return _ranked_recs(model, model.factors.recommendForAllUsers(k), "userId", "movieId")
 
 
 def top_users_per_movie(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k training users with the highest predicted rating for every training movie."""
     model, _, _ = fitted_rating_model(spark, root)
-    return _explode_recs(model.recommendForAllItems(k), "movieId", "recommendations", "userId").select(
-        F.col("movieId").cast("long"), "rank", "score", "userId"
-    )
+    return _ranked_recs(model, model.factors.recommendForAllItems(k), "movieId", "userId")
 
 
 def most_active_users(ratings: DataFrame, n: int = 5) -> DataFrame:
@@ -154,10 +198,8 @@ def recommendations_for_chosen_users(
         chosen = most_active_users(train)
     else:
         chosen = spark.createDataFrame([(int(u),) for u in set(users)], "userId bigint")
-    recs = model.recommendForUserSubset(chosen.select(F.col("userId").cast("int")).distinct(), k)
-    return _explode_recs(recs, "userId", "recommendations", "movieId").select(
-        F.col("userId").cast("long"), "rank", "score", "movieId"
-    )
+    chosen = with_ints(chosen, model.numbers).select(INT_COLS["userId"]).distinct()
+    return _ranked_recs(model, model.factors.recommendForUserSubset(chosen, k), "userId", "movieId")
 
 
 def recommendations_with_titles(

@@ -136,3 +136,29 @@ def test_recommendation_laws(spark, sf001):
     assert {r.userId for r in chosen} == {list(by_user)[0]}
     titled = R.recommendations_with_titles(spark, sf001, users=[list(by_user)[0]], k=5).collect()
     assert [(r.userId, r["rank"], r.movieId) for r in titled] == [(r.userId, r["rank"], r.movieId) for r in sorted(chosen, key=lambda r: r["rank"])]
+
+
+@pytest.fixture(scope="module")
+def large_ids(tmp_path_factory, spark) -> str:
+    """Ratings made up for the test: 40 users and 30 movies, whose ids no int holds."""
+    root = str(tmp_path_factory.mktemp("large_ids"))
+    pairs = spark.range(40 * 30).select(
+        (F.lit(3_000_000_000) + F.expr("id div 30") * 1_000_000_007).alias("userId"),
+        (F.lit(-5_000_000_000) + F.expr("id % 30") * 4_294_967_296).alias("movieId"),
+        (F.lit(1.0) + F.expr("(id div 30) % 3") + F.expr("id % 30 % 2")).cast("double").alias("rating"),
+        (F.lit(1_500_000_000) + F.col("id")).alias("timestamp"),
+    )
+    pairs.write.parquet(f"{root}/ratings.parquet")
+    pairs.select("movieId", F.lit("Made up (2000)").alias("title"), F.lit("Drama").alias("genres")).distinct().write.parquet(
+        f"{root}/movies.parquet"
+    )
+    return root
+
+
+def test_rating_model_keeps_ids_beyond_int(spark, large_ids):
+    predicted = R.movie_rating_model(spark, large_ids).collect()
+    _, train, test = R.fitted_rating_model(spark, large_ids)
+    assert sorted((r.userId, r.movieId, r.rating) for r in predicted) == sorted(
+        (r.userId, r.movieId, r.rating) for r in test.collect()
+    )
+    assert all(abs(r.prediction - r.rating) < 0.6 for r in predicted)
