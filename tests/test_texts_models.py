@@ -162,3 +162,17 @@ def test_rating_model_keeps_ids_beyond_int(spark, large_ids):
         (r.userId, r.movieId, r.rating) for r in test.collect()
     )
     assert all(abs(r.prediction - r.rating) < 0.6 for r in predicted)
+
+
+def test_chosen_users_keep_ids_beyond_int(spark, large_ids):
+    predicted = {(r.userId, r.movieId): r.prediction for r in R.movie_rating_model(spark, large_ids).collect()}
+    user = min(u for u, _ in predicted)
+    rows = R.recommendations_for_chosen_users(spark, large_ids, users=[user, 7, 1 << 40], k=30).collect()
+    scores = {(r.userId, r.movieId): r.score for r in rows}
+    assert len(scores) == len(rows) == 30
+    held_out = {pair: score for pair, score in predicted.items() if pair[0] == user}
+    assert {pair: scores[pair] for pair in held_out} == pytest.approx(held_out, abs=1e-5)
+
+
+def test_chosen_user_beyond_int_is_unknown_to_small_ids(spark, sf001):
+    assert R.recommendations_for_chosen_users(spark, sf001, users=[1 << 40]).count() == 0
