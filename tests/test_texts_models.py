@@ -176,3 +176,9 @@ def test_chosen_users_keep_ids_beyond_int(spark, large_ids):
 
 def test_chosen_user_beyond_int_is_unknown_to_small_ids(spark, sf001):
     assert R.recommendations_for_chosen_users(spark, sf001, users=[1 << 40]).count() == 0
+
+
+def test_titles_join_ids_beyond_int(spark, large_ids):
+    titled = R.recommendations_with_titles(spark, large_ids, k=4).collect()
+    assert len(titled) == 5 * 4
+    assert {r.title for r in titled} == {"Made up (2000)"}
