@@ -182,3 +182,11 @@ def test_titles_join_ids_beyond_int(spark, large_ids):
     titled = R.recommendations_with_titles(spark, large_ids, k=4).collect()
     assert len(titled) == 5 * 4
     assert {r.title for r in titled} == {"Made up (2000)"}
+
+
+def test_top_movies_keep_ids_beyond_int(spark, large_ids):
+    predicted = {(r.userId, r.movieId): r.prediction for r in R.movie_rating_model(spark, large_ids).collect()}
+    rows = R.top_movies_per_user(spark, large_ids, k=30).collect()
+    scores = {(r.userId, r.movieId): r.score for r in rows}
+    assert len(scores) == len(rows) == 40 * 30
+    assert {pair: scores[pair] for pair in predicted} == pytest.approx(predicted, abs=1e-5)
