@@ -190,3 +190,11 @@ def test_top_movies_keep_ids_beyond_int(spark, large_ids):
     scores = {(r.userId, r.movieId): r.score for r in rows}
     assert len(scores) == len(rows) == 40 * 30
     assert {pair: scores[pair] for pair in predicted} == pytest.approx(predicted, abs=1e-5)
+
+
+def test_top_users_keep_ids_beyond_int(spark, large_ids):
+    predicted = {(r.userId, r.movieId): r.prediction for r in R.movie_rating_model(spark, large_ids).collect()}
+    rows = R.top_users_per_movie(spark, large_ids, k=40).collect()
+    scores = {(r.userId, r.movieId): r.score for r in rows}
+    assert len(scores) == len(rows) == 40 * 30
+    assert {pair: scores[pair] for pair in predicted} == pytest.approx(predicted, abs=1e-5)
