@@ -97,7 +97,9 @@ def fitted_rating_model(spark: SparkSession, root: str) -> tuple[RatingModel, Da
     path = _model_dir(spark, root)
     number_paths = {c: f"{path}-numbers/{c}" for c in columns_beyond_int(train)}
     try:
-        factors = ALSModel.load(path)
+        saved = ALSModel.load(path)
+        # A saved model keeps the column names of its fit, which may have been others.
+        factors = saved.copy({saved.userCol: INT_COLS["userId"], saved.itemCol: INT_COLS["movieId"]})
         numbers = {c: spark.read.parquet(p) for c, p in number_paths.items()}
     except Exception:
         for c, p in number_paths.items():

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from farelane.plans import classifiers as C
@@ -198,3 +199,35 @@ def test_top_users_keep_ids_beyond_int(spark, large_ids):
     scores = {(r.userId, r.movieId): r.score for r in rows}
     assert len(scores) == len(rows) == 40 * 30
     assert {pair: scores[pair] for pair in predicted} == pytest.approx(predicted, abs=1e-5)
+
+
+@pytest.fixture(scope="module")
+def earlier_model(tmp_path_factory, spark) -> tuple[str, ALSModel]:
+    """Ratings made up for the test, with a saved model whose columns have the names of the ids."""
+    root = str(tmp_path_factory.mktemp("earlier_model"))
+    pairs = spark.range(40 * 30).select(
+        F.expr("id div 30").alias("userId"),
+        F.expr("id % 30").alias("movieId"),
+        (F.lit(1.0) + F.expr("(id div 30) % 3") + F.expr("id % 30 % 2")).cast("double").alias("rating"),
+        (F.lit(1_500_000_000) + F.col("id")).alias("timestamp"),
+    )
+    pairs.write.parquet(f"{root}/ratings.parquet")
+    pairs.select("movieId", F.lit("Made up (2000)").alias("title"), F.lit("Drama").alias("genres")).distinct().write.parquet(
+        f"{root}/movies.parquet"
+    )
+    train, _ = R.split_ratings(spark.read.parquet(f"{root}/ratings.parquet"))
+    model = R.rating_estimator().setUserCol("userId").setItemCol("movieId").fit(train)
+    model.save(R._model_dir(spark, root))
+    return root, model
+
+
+def scores_of(recs, owner: str, item: str) -> dict:
+    """Score by owner and item of a model's own lists."""
+    return {(r[owner], x[item]): x["rating"] for r in recs.collect() for x in r.recommendations}
+
+
+def test_chosen_users_take_an_earlier_model(spark, earlier_model):
+    root, model = earlier_model
+    rows = R.recommendations_for_chosen_users(spark, root, users=[3, 4], k=30).collect()
+    own = scores_of(model.recommendForAllUsers(30), "userId", "movieId")
+    assert {(r.userId, r.movieId): r.score for r in rows} == pytest.approx({p: s for p, s in own.items() if p[0] in (3, 4)})
