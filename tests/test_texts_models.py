@@ -231,3 +231,11 @@ def test_chosen_users_take_an_earlier_model(spark, earlier_model):
     rows = R.recommendations_for_chosen_users(spark, root, users=[3, 4], k=30).collect()
     own = scores_of(model.recommendForAllUsers(30), "userId", "movieId")
     assert {(r.userId, r.movieId): r.score for r in rows} == pytest.approx({p: s for p, s in own.items() if p[0] in (3, 4)})
+
+
+def test_titles_take_an_earlier_model(spark, earlier_model):
+    root, model = earlier_model
+    rows = R.recommendations_with_titles(spark, root, users=[5], k=30).collect()
+    own = scores_of(model.recommendForAllUsers(30), "userId", "movieId")
+    assert {(r.userId, r.movieId): r.score for r in rows} == pytest.approx({p: s for p, s in own.items() if p[0] == 5})
+    assert {r.title for r in rows} == {"Made up (2000)"}
