@@ -239,3 +239,10 @@ def test_titles_take_an_earlier_model(spark, earlier_model):
     own = scores_of(model.recommendForAllUsers(30), "userId", "movieId")
     assert {(r.userId, r.movieId): r.score for r in rows} == pytest.approx({p: s for p, s in own.items() if p[0] == 5})
     assert {r.title for r in rows} == {"Made up (2000)"}
+
+
+def test_top_movies_take_an_earlier_model(spark, earlier_model):
+    root, model = earlier_model
+    rows = R.top_movies_per_user(spark, root, k=30).collect()
+    own = scores_of(model.recommendForAllUsers(30), "userId", "movieId")
+    assert {(r.userId, r.movieId): r.score for r in rows} == pytest.approx(own)
