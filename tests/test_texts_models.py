@@ -246,3 +246,10 @@ def test_top_movies_take_an_earlier_model(spark, earlier_model):
     rows = R.top_movies_per_user(spark, root, k=30).collect()
     own = scores_of(model.recommendForAllUsers(30), "userId", "movieId")
     assert {(r.userId, r.movieId): r.score for r in rows} == pytest.approx(own)
+
+
+def test_top_users_take_an_earlier_model(spark, earlier_model):
+    root, model = earlier_model
+    rows = R.top_users_per_movie(spark, root, k=40).collect()
+    own = scores_of(model.recommendForAllItems(40), "movieId", "userId")
+    assert {(r.movieId, r.userId): r.score for r in rows} == pytest.approx(own)
