@@ -3,9 +3,11 @@ with per-user, per-movie and chosen-user recommendations."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,30 +86,55 @@ def with_ids(rows: DataFrame, numbers: dict[str, DataFrame]) -> DataFrame:
     return rows
 
 
+def _finished_fits(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the completely saved fits, oldest layout (the model at ``path`` itself) last."""
+    try:
+        marks = spark.read.schema("folder string").option("recursiveFileLookup", True).parquet(f"{path}-finished")
+        return [*sorted(r.folder for r in marks.collect()), path]
+    except AnalysisException:  # no fit has finished yet
+        return [path]
+
+
+def _load_fit(spark: SparkSession, folder: str, numbered: list[str]) -> RatingModel:
+    saved = ALSModel.load(folder)
+    # A saved model keeps the column names of its fit, which may have been others.
+    factors = saved.copy({saved.userCol: INT_COLS["userId"], saved.itemCol: INT_COLS["movieId"]})
+    return RatingModel(factors, {c: spark.read.parquet(f"{folder}-numbers/{c}") for c in numbered})
+
+
+def _fit_and_save(spark: SparkSession, path: str, train: DataFrame, numbered: list[str]) -> RatingModel:
+    """Fit in a folder of its own, and mark it as finished once all of it is saved."""
+    fit = uuid.uuid4().hex
+    folder = f"{path}-fits/{fit}"
+    for c in numbered:
+        ranked = global_rank(train.select(c).distinct(), [F.col(c)], INT_COLS[c])
+        ranked.write.parquet(f"{folder}-numbers/{c}")
+    numbers = {c: spark.read.parquet(f"{folder}-numbers/{c}") for c in numbered}
+    factors = rating_estimator().fit(with_ints(train, numbers))
+    factors.save(folder)
+    spark.range(1).select(F.lit(folder).alias("folder")).write.parquet(f"{path}-finished/{fit}")
+    return RatingModel(factors, numbers)
+
+
 def fitted_rating_model(spark: SparkSession, root: str) -> tuple[RatingModel, DataFrame, DataFrame]:
     """The factorisation fitted on the training split, saved once and reused.
 
     Returns (model, train rows, test rows). The saved model lives below the
     checkpoint root, keyed by the input, so the recommendation queries share
-    one fit. Ids too large for an int are numbered, and their numbers are
-    saved beside the model before it.
+    one fit. Queries that start together before any fit has finished make one
+    each; no fit touches the files of another. Ids too large for an int are
+    numbered, and their numbers are saved beside the model.
     """
     ratings = read_table(spark, root, "ratings").select("userId", "movieId", "rating", "timestamp")
     train, test = split_ratings(ratings)
     path = _model_dir(spark, root)
-    number_paths = {c: f"{path}-numbers/{c}" for c in columns_beyond_int(train)}
-    try:
-        saved = ALSModel.load(path)
-        # A saved model keeps the column names of its fit, which may have been others.
-        factors = saved.copy({saved.userCol: INT_COLS["userId"], saved.itemCol: INT_COLS["movieId"]})
-        numbers = {c: spark.read.parquet(p) for c, p in number_paths.items()}
-    except Exception:
-        for c, p in number_paths.items():
-            global_rank(train.select(c).distinct(), [F.col(c)], INT_COLS[c]).write.mode("overwrite").parquet(p)
-        numbers = {c: spark.read.parquet(p) for c, p in number_paths.items()}
-        factors = rating_estimator().fit(with_ints(train, numbers))
-        factors.write().overwrite().save(path)
-    return RatingModel(factors, numbers), train, test
+    numbered = columns_beyond_int(train)
+    for folder in _finished_fits(spark, path):
+        try:
+            return _load_fit(spark, folder, numbered), train, test
+        except Exception:  # not there, or no longer whole
+            continue
+    return _fit_and_save(spark, path, train, numbered), train, test
 
 
 def rmse(df: DataFrame) -> float:

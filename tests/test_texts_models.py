@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.ml.recommendation import ALSModel
@@ -253,3 +255,35 @@ def test_top_users_take_an_earlier_model(spark, earlier_model):
     rows = R.top_users_per_movie(spark, root, k=40).collect()
     own = scores_of(model.recommendForAllItems(40), "movieId", "userId")
     assert {(r.movieId, r.userId): r.score for r in rows} == pytest.approx(own)
+
+
+def run_together(spark, monkeypatch, root: str, query, times: int = 4) -> list[list]:
+    """Rows of a query run several times at once over ratings made up for the test, every run with a fit of its own."""
+    pairs = spark.range(40 * 30).select(
+        F.expr("id div 30").alias("userId"),
+        F.expr("5000000000 + id % 30").alias("movieId"),
+        (F.lit(1.0) + F.expr("(id div 30) % 3") + F.expr("id % 30 % 2")).cast("double").alias("rating"),
+        (F.lit(1_500_000_000) + F.col("id")).alias("timestamp"),
+    )
+    pairs.write.parquet(f"{root}/ratings.parquet")
+    pairs.select("movieId", F.lit("Made up (2000)").alias("title"), F.lit("Drama").alias("genres")).distinct().write.parquet(
+        f"{root}/movies.parquet"
+    )
+    all_started, estimator = Barrier(times, timeout=120), R.rating_estimator
+
+    def fit_with_the_others():
+        all_started.wait()
+        return estimator()
+
+    monkeypatch.setattr(R, "rating_estimator", fit_with_the_others)
+    with ThreadPoolExecutor(times) as pool:
+        found = list(pool.map(lambda _: query(spark, root).collect(), range(times)))
+    # A later run takes a saved fit; a new one would wait for the others in vain.
+    all_started.abort()
+    return [*found, query(spark, root).collect()]
+
+
+def test_titles_run_together(spark, monkeypatch, tmp_path):
+    for rows in run_together(spark, monkeypatch, str(tmp_path), R.recommendations_with_titles):
+        assert len(rows) == 5 * 5
+        assert {r.title for r in rows} == {"Made up (2000)"}
