@@ -287,3 +287,8 @@ def test_titles_run_together(spark, monkeypatch, tmp_path):
     for rows in run_together(spark, monkeypatch, str(tmp_path), R.recommendations_with_titles):
         assert len(rows) == 5 * 5
         assert {r.title for r in rows} == {"Made up (2000)"}
+
+
+def test_top_movies_run_together(spark, monkeypatch, tmp_path):
+    for rows in run_together(spark, monkeypatch, str(tmp_path), R.top_movies_per_user):
+        assert len({(r.userId, r["rank"]) for r in rows}) == len(rows) == 40 * 3
