@@ -292,3 +292,8 @@ def test_titles_run_together(spark, monkeypatch, tmp_path):
 def test_top_movies_run_together(spark, monkeypatch, tmp_path):
     for rows in run_together(spark, monkeypatch, str(tmp_path), R.top_movies_per_user):
         assert len({(r.userId, r["rank"]) for r in rows}) == len(rows) == 40 * 3
+
+
+def test_top_users_run_together(spark, monkeypatch, tmp_path):
+    for rows in run_together(spark, monkeypatch, str(tmp_path), R.top_users_per_movie):
+        assert len({(r.movieId, r["rank"]) for r in rows}) == len(rows) == 30 * 3
