@@ -278,11 +278,13 @@ def velocity_alerts(stream: DataFrame, folder: str, n: int = 5, slide: str = "1
     """Payers with more than ``n`` payments within ten minutes, per window; resumable from ``folder``.
 
     A message that a producer sent again counts once. Payments are counted per window before they are shuffled,
-    so a busy payer costs no more than a quiet one.
+    so a busy payer costs no more than a quiet one. Only their number matters, so each is summed as 1 and no
+    amount is carried along.
     """
+    payments = payer_payments(stream).withColumn("one", F.lit(1))
     found = windows_from_stream(
-        stream.sparkSession, payer_payments(stream), StreamPaths.under(folder),
-        ["payer_id"], "event_ts", "amount", VELOCITY_WINDOW, "sliding", VELOCITY_WINDOW, slide,
+        stream.sparkSession, payments, StreamPaths.under(folder),
+        ["payer_id"], "event_ts", "one", VELOCITY_WINDOW, "sliding", VELOCITY_WINDOW, slide,
         copies=["payer_id", "value"], having=F.col("ticks") > n,
     )
     return found.select("payer_id", "w_start", "w_end", F.col("ticks").alias("payments"))

@@ -51,6 +51,15 @@ def test_velocity_alerts_restart(spark, tmp_path):
         assert len({(r.payer_id, r.w_start) for r in got}) == 20
 
 
+def test_velocity_alerts_carry_no_amounts(spark, tmp_path):
+    root, folder = str(tmp_path), str(tmp_path / "job")
+    _payments(spark, f"{root}/payer_payments.parquet", [(None, "10:05:00")] * 6 + [(1, f"10:05:{s:02}") for s in range(6)], 0)
+    _payments(spark, f"{root}/payer_payments.parquet", [(2, "12:05:00")], 1)
+    assert {(r.payer_id, r.payments) for r in P.payment_velocity_alerts(spark, root, folder=folder).collect()} == {(1, 6)}
+    written = spark.read.parquet(f"{folder}/output").collect()
+    assert len(written) == 10 and all(r.total == r.ticks == 6 for r in written)
+
+
 def test_asset_versions_return_and_nulls(spark):
     # Made-up replies: a name changes, comes back, is lost, and becomes empty text.
     names = ["a", "a", "b", "a", None, None, ""]
