trending_words_cumulative: count only contending words per window

Symptom: The job shuffles 135 MB and reads back 157 MB for 20 MB of posts.
Evidence: All 1,470,160 counts of a word in a window were shuffled three times to count, total and rank them, though only 243,209 of them belong to words that could be among the top five.
Fix: Words are counted per day first; a word that ends a day below what five words had before it isn't counted per window on that day, and its occurrences join its later totals as one row.
Effect: at 1 GB of input CPU 547 -> 417 s, shuffle 1.31 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 237 -> 118 MB; at 6 GB of input CPU 1638 -> 866 s, shuffle 6.77 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 805 -> 202 MB; with hot keys, at 1 GB of input CPU 558 -> 487 s, shuffle 1.31 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 237 -> 118 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions import local_time_text, words_whitespace
@@ -238,6 +238,11 @@ def trending_words_per_window(spark: SparkSession, root: str, k: int = 5, folder
 # updated words; windows are grouped into daily blocks; a fold over the
 # blocks' summaries (k rows per day of event time) gives each block's
 # starting standing, and every block then folds its own windows in parallel.
+#
+# Few words can reach the top at all. When k words had n occurrences or more
+# before a block began, a word with fewer than n at the block's end was never
+# among the top k in it. Words are therefore counted per block first, and per
+# window only in the blocks where they contend.
 
 BLOCK_SECONDS = 86_400
 
@@ -250,10 +255,67 @@ def _merge_top(rows: list[tuple[str, int]], k: int) -> list[tuple[str, int]]:
     return sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
 
 
+def _block(block_seconds: int) -> Column:
+    return F.floor(F.unix_seconds("w_start") / F.lit(block_seconds)).cast("long")
+
+
+def contending_words(distinct_texts: DataFrame, k: int = 5, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """The words that can be among the top k since the start, for each block of time where they occur.
+
+    ``skipped`` counts a word's occurrences in the blocks since it last contended,
+    and ``previous`` is the last block before this one that has any words.
+    """
+    start = _block(block_seconds) * block_seconds
+    whole_blocks = distinct_texts.withColumns(
+        {"w_start": F.timestamp_seconds(start), "w_end": F.timestamp_seconds(start + block_seconds)}
+    )
+    of_word = Window.partitionBy("word").orderBy("block")
+    totals = (
+        window_word_counts(whole_blocks)
+        .select(_block(block_seconds).alias("block"), "word", "count")
+        .withColumn("total", F.sum("count").over(of_word))
+    )
+    best = ranked_top_k_per_group(totals, ["block"], [F.col("total").desc(), F.col("word").asc()], k)
+    # From here on one row per block. The bar is the highest k-th best total of the blocks before,
+    # but a block's best word always contends, so that every block has a word to state its standings from.
+    tops = best.groupBy("block").agg(
+        F.max("total").alias("first"), F.max(F.when(F.col("rank") == k, F.col("total"))).alias("kth")
+    )
+    by_block = Window.orderBy("block")
+    before = F.max("kth").over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    bars = tops.select(
+        "block", F.lag("block").over(by_block).alias("previous"), F.when(before.isNotNull(), F.least(before, "first")).alias("bar")
+    )
+    contends = F.coalesce(F.col("total") >= F.col("bar"), F.lit(True))
+    skipped = F.coalesce(F.sum(F.when(~contends, F.col("count"))).over(of_word), F.lit(0))
+    return (
+        totals.join(F.broadcast(bars), "block")
+        .select("block", "word", "previous", contends.alias("contends"), skipped.alias("skipped"))
+        .where("contends")
+        .select("block", "word", "previous", (F.col("skipped") - F.lag("skipped", 1, 0).over(of_word)).alias("skipped"))
+    )
+
+
+def contending_word_counts(
+    distinct_texts: DataFrame, contenders: DataFrame, block_seconds: int = BLOCK_SECONDS
+) -> DataFrame:
+    """Word occurrences per window in the blocks where a word contends.
+
+    What was skipped before such a block comes as one row at the end of the block
+    previous to it, so that running totals are those of all occurrences.
+    """
+    counts = window_word_counts(distinct_texts).withColumn("block", _block(block_seconds))
+    kept = counts.join(contenders, ["block", "word"], "left_semi").select("w_start", "w_end", "word", "count")
+    end = F.timestamp_micros((F.col("previous") + 1) * block_seconds * 1_000_000 - 1)
+    skipped = contenders.where("skipped > 0").select(
+        end.alias("w_start"), end.alias("w_end"), "word", F.col("skipped").alias("count")
+    )
+    return kept.unionByName(skipped)
+
+
 def cumulative_word_totals(window_counts: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Each word's total over this and all earlier windows, for the windows where it occurs."""
-    chunk = F.floor(F.unix_seconds("w_start") / F.lit(block_seconds)).cast("long")
-    return running_sum(window_counts, ["word"], ["w_start"], "count", "total", chunk).withColumn(
+    return running_sum(window_counts, ["word"], ["w_start"], "count", "total", _block(block_seconds)).withColumn(
         "total", F.col("total").cast("long")
     )
 
@@ -266,7 +328,7 @@ def cumulative_top_words(
     updated_top = ranked_top_k_per_group(
         totals, ["w_start"], [F.col("total").desc(), F.col("word").asc()], k
     ).select("w_start", "word", "total")
-    block = F.floor(F.unix_seconds("w_start") / F.lit(block_seconds)).cast("long").alias("block")
+    block = _block(block_seconds).alias("block")
     cands = updated_top.select(block, "w_start", "word", "total")
 
     block_summary = cands.groupBy("block").applyInPandas(
@@ -346,7 +408,11 @@ def trending_words_cumulative(spark: SparkSession, root: str, k: int = 5, folder
     stream's folder; resumed on the same ``folder``, totals continue from it.
     """
     distinct = _distinct_text_table(spark, root, None, "trending_cumulative", folder).checkpoint()
-    return cumulative_top_words(window_word_counts(distinct).checkpoint(), distinct, k)
+    # Spark knows the size of what it reads from files, and filters words before it counts them if the contenders are few.
+    contenders = new_work_dir(spark, "trending_contenders")
+    contending_words(distinct, k).write.parquet(contenders)
+    counts = contending_word_counts(distinct, spark.read.parquet(contenders)).checkpoint()
+    return cumulative_top_words(counts, distinct, k)
 
 
 def stream_word_count(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

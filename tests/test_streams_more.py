@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
 import re
 from collections import Counter
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.plans import assets as AS
 from farelane.plans import payments as P
@@ -80,6 +82,52 @@ def test_cumulative_trending_brute_force(spark, request, folder):
     assert got == want
 
 
+def _window_texts(spark, texts):
+    # Made-up posts: (second, text) pairs in windows of ten seconds.
+    rows = [(second // 10 * 10, text) for second, text in texts]
+    df = spark.createDataFrame(rows, "second long, text string").distinct()
+    start = F.timestamp_seconds("second")
+    return df.select(start.alias("w_start"), (start + F.expr("interval 10 seconds")).alias("w_end"), "text")
+
+
+def _contending(spark, texts, k, block_seconds, path):
+    PO.contending_words(texts, k, block_seconds).write.parquet(path)
+    return PO.contending_word_counts(texts, spark.read.parquet(path), block_seconds)
+
+
+def test_contending_words_keep_the_standings(spark, tmp_path):
+    rng = random.Random(5)
+    # Words fall behind, come back blocks later and tie; the times begin before 1970, and some blocks are empty.
+    favour = [rng.sample("abcdefghijklmnop", 5) for _ in range(12)]
+    texts = _window_texts(spark, [
+        (second, " ".join(rng.choices(favour[second // 60 % 12], k=4) + rng.choices("abcdefghijklmnopqrstuvwxyz", k=2)))
+        for second in [*range(-300, 640, 4), *range(900, 1500, 4)]
+    ])
+    every = PO.window_word_counts(texts)
+    for k in (1, 3, 40):
+        counts = _contending(spark, texts, k, 60, str(tmp_path / str(k)))
+        want = PO.cumulative_top_words(every, texts, k, 60).collect()
+        assert sorted(PO.cumulative_top_words(counts, texts, k, 60).collect()) == sorted(want) and want
+        assert counts.count() < every.count() or k == 40
+
+
+def test_words_without_a_chance_are_dropped_before_counting(spark, tmp_path):
+    texts = _window_texts(spark, [(0, "a a a b"), (10, "a b c"), (70, "c d"), (80, "a d"), (130, "c c c c"), (190, "d e")])
+    counts = _contending(spark, texts, 1, 60, str(tmp_path / "few"))
+    rows = {tuple(r) for r in counts.select(F.unix_seconds("w_start"), "word", "count").collect()}
+    # c has 2 occurrences by the end of the second block, too few against the 4 that a had before it, and 6 by that of the third.
+    # d is the best word of the last block, so it stays.
+    assert rows == {(0, "a", 3), (0, "b", 1), (10, "a", 1), (10, "b", 1), (10, "c", 1), (80, "a", 1), (119, "c", 1), (130, "c", 4), (179, "d", 2), (190, "d", 1)}
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join LeftSemi")
+
+
+def test_cumulative_trending_without_posts(spark, tmp_path):
+    empty = spark.createDataFrame([], "topic string, partition int, offset bigint, timestamp timestamp, value binary")
+    empty.write.parquet(str(tmp_path / "posts.parquet"))
+    assert PO.trending_words_cumulative(spark, str(tmp_path)).collect() == []
+
+
 def test_asset_load_rules(spark, tmp_path):
     from datetime import datetime as dt
 
